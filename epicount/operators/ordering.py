@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,20 +16,23 @@ def number_rows(df: DataFrame, key: str, position: str = "position") -> DataFram
     case and a leading blank before letters. ``key`` must be unique.
 
     The rows are range-partitioned and sorted in parallel, then written to
-    the checkpoint folder so that the layout is fixed. Each partition's row
+    the checkpoint folder so that the layout is fixed (kept in memory while
+    it is written, so the input is computed once). Each partition's row
     count (one small row per partition) gives its offset, and a row's
     position is its offset plus its place inside the partition. No step puts
     all rows in one task.
     """
     ensure_checkpoint_dir(df.sparkSession)
     cols = df.columns
-    laid_out = (
+    sorted_rows = (
         df.repartitionByRange(key)
         .sortWithinPartitions(key)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    laid_out = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     per_part = laid_out.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_part.select(
         "_part",

@@ -15,6 +15,7 @@ from epicount.operators import (
     exclude_aggregates,
     exclude_year,
     filter_date_range,
+    number_rows,
     range_rule_violation,
     sum_counts,
     sum_rates,
@@ -53,6 +54,19 @@ def total_cases_with_aggregates_from_tables(spark: SparkSession, tables_dir: str
     return total_cases(daily_reports(spark, tables_dir), include_aggregates=True)
 
 
+def order_results_by_location(totals: DataFrame, key: str = "location") -> DataFrame:
+    """Number result rows from 1 in ascending byte order of ``key``.
+
+    Columns: position, then the input columns unchanged.
+    """
+    return number_rows(totals, key)
+
+
+def order_results_by_location_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """total_cases over ``daily_reports`` with its position in byte order."""
+    return order_results_by_location(total_cases(daily_reports(spark, tables_dir)))
+
+
 def deaths_in_range(reports: DataFrame, start: object = DEFAULT_START, end: object = DEFAULT_END) -> DataFrame:
     """Total new deaths per location over report dates in ``[start, end]``.
 
@@ -251,3 +265,7 @@ SELECT location, SUM(v) AS sum_new_cases FROM (
   SELECT location, {sql_number('new_cases')} AS v
   FROM daily_reports WHERE {NOT_HEADER}
 ) WHERE location IS NOT NULL AND v IS NOT NULL GROUP BY location"""
+
+ORDER_RESULTS_BY_LOCATION_SQL = f"""
+SELECT row_number() OVER (ORDER BY encode(location)) AS position, location, total_cases
+FROM ({TOTAL_CASES_SQL})"""

@@ -49,9 +49,11 @@ def read_latest(
 ) -> DataFrame | None:
     """The latest complete version as a DataFrame, or None if there is none.
 
-    With ``schema``, an absent table reads as an empty DataFrame instead.
+    With ``schema``, an absent table reads as an empty DataFrame instead, and
+    a present one is read without inferring its schema from the files.
     """
     v = latest_version(spark, table_dir, before)
     if v is None:
         return spark.createDataFrame([], schema) if schema else None
-    return spark.read.parquet(_version_path(table_dir, v))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(_version_path(table_dir, v))
