@@ -5,6 +5,7 @@ from epicount.functions.parsing import (
     HEADER_LOCATION,
     count_value,
     has_label,
+    in_year,
     is_header,
     number_value,
     strict_date,
@@ -18,6 +19,7 @@ __all__ = [
     "HEADER_LOCATION",
     "count_value",
     "has_label",
+    "in_year",
     "is_header",
     "number_value",
     "rate_per",

@@ -44,9 +44,7 @@ def strict_date(text: str | Column) -> Column:
 
 
 def _trim_blanks(c: Column, extra: str = "") -> Column:
-    if not extra:
-        return F.trim(c)
-    return F.regexp_replace(c, f"^[ {extra}]+|[ {extra}]+\\z", "")
+    return F.btrim(c, F.lit(" " + extra)) if extra else F.trim(c)
 
 
 def count_value(text: str | Column, *, strip_cr: bool = False) -> Column:
@@ -56,7 +54,7 @@ def count_value(text: str | Column, *, strip_cr: bool = False) -> Column:
     value outside BIGINT. With ``strip_cr`` carriage returns are trimmed too,
     as raw text lines may still carry them.
     """
-    t = _trim_blanks(_col(text), "\\r" if strip_cr else "")
+    t = _trim_blanks(_col(text), "\r" if strip_cr else "")
     return F.when(t.rlike(COUNT_PATTERN), t.try_cast("bigint"))
 
 
@@ -66,11 +64,22 @@ def number_value(text: str | Column, *, strip_cr: bool = False) -> Column:
     Accepts a sign, a fraction and an exponent (``12.5``, `` 12``, ``-1e3``);
     rejects junk, empty text and values too large to be finite.
     """
-    t = _trim_blanks(_col(text), "\\r" if strip_cr else "")
+    t = _trim_blanks(_col(text), "\r" if strip_cr else "")
     v = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 
+def in_year(text: str | Column, year: int) -> Column:
+    """True when the text is a real ``yyyy-MM-dd`` day in ``year``, else False.
+
+    Only texts starting with the year are parsed, so rows of other years
+    cost a prefix test.
+    """
+    c = _col(text)
+    prefix = F.lit(f"{year:04d}-")
+    return F.coalesce(c.startswith(prefix) & strict_date(c).isNotNull(), F.lit(False))
+
+
 def is_header(location: str | Column = "location") -> Column:
     """True for a landed header row: location is exactly ``location``.
 

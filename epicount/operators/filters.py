@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicount.functions import AGGREGATE_LABELS, has_label, is_header, strict_date
+from epicount.functions import AGGREGATE_LABELS, has_label, in_year, is_header, strict_date
 
 # The window of report dates a date-range query may ask for, inclusive.
 EARLIEST_DATE = dt.date(2019, 12, 31)
@@ -86,8 +86,7 @@ def exclude_year(df: DataFrame, year: int = 2019, date: str = "report_date") ->
 
     Rows with an unreadable date stay, as does every other year.
     """
-    in_year = F.year(strict_date(date)) == F.lit(year)
-    return df.where(~F.coalesce(in_year, F.lit(False)))
+    return df.where(~in_year(date, year))
 
 
 def exclude_aggregates(

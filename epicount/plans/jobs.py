@@ -29,6 +29,7 @@ from epicount.functions import (
     HEADER_LOCATION,
     count_value,
     has_label,
+    in_year,
     number_value,
     rate_per,
     strict_date,
@@ -164,9 +165,7 @@ def total_cases_job(
     """
     step = after_step or (lambda name: None)
     step("validate")
-    rows = report_rows(lines)
-    in_year = F.coalesce(F.year("report_date") == F.lit(year), F.lit(False))
-    rows = rows.where(~in_year)
+    rows = report_rows(lines).where(~in_year("date_text", year))
     if not include_aggregates:
         rows = rows.where(~has_label("location", labels))
     reason = _first_reason(

@@ -37,7 +37,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _strip_final_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def non_blank_lines(df: DataFrame, line: str = "line") -> DataFrame:
@@ -46,17 +46,24 @@ def non_blank_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
 
 def split_csv_line(line: str | Column) -> Column:
-    """ARRAY<STRING> of the raw (still quoted) fields of a line."""
-    c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(_strip_final_cr(c), F.lit(FIELD_PATTERN), 1)
+    """ARRAY<STRING> of the raw (still quoted) fields of a line.
+
+    A line without a double quote is split on every comma by ``split``
+    (no regular expression engine for a one-character separator); only a
+    line holding a quote goes through the quote-aware pattern. Both give the
+    same fields on a line without quotes.
+    """
+    c = _strip_final_cr(F.col(line) if isinstance(line, str) else line)
+    return F.when(c.contains('"'), F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)).otherwise(
+        F.split(c, ",", -1)
+    )
 
 
 def unquote(field: Column) -> Column:
     """Remove the quotes of a quoted field; other fields are unchanged."""
     inner = F.regexp_extract(field, r'(?s)^"(.*)"\z', 1)
-    return F.when(
-        field.rlike(QUOTED_PATTERN), F.replace(inner, F.lit('""'), F.lit('"'))
-    ).otherwise(field)
+    quoted = field.startswith('"') & field.rlike(QUOTED_PATTERN)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def field(fields: str | Column, index: int) -> Column:
