@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicount.functions import HEADER_LOCATION, count_value, number_value, strict_date, utc_day
-from epicount.plans.totals import total_cases
+from epicount.operators import drop_headers, exclude_aggregates, exclude_year
 from epicount.sinks import latest_version, publish_version, read_latest
 from epicount.sources import daily_reports, populations, report_fields, report_lines
 from epicount.workspace import work_dir
@@ -103,41 +103,77 @@ def landing_reports_to_table_from_tables(spark: SparkSession, tables_dir: str) -
 TOTALS_STORE_SCHEMA = "kind STRING, location STRING, total_cases BIGINT, source_file STRING"
 
 
-def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: str) -> int:
-    """Fold one batch of landed report rows into stored per-location totals.
+def file_contributions(batch: DataFrame) -> DataFrame:
+    """What each landed file adds to the per-location case totals.
 
-    Files already recorded as merged are skipped, so merging a batch again
-    after a failure counts nothing twice; within the batch a line landed
-    twice counts once. Returns the version published.
+    Copies of a line landed twice count once. Every file of the batch gets
+    one row with a NULL location, so files without a counted line are still
+    recorded as merged. Columns: source_file, location, total_cases.
+    """
+    lines = batch.dropDuplicates(KEY)
+    per_file = (
+        _counted_rows(lines, keep=("source_file",))
+        .groupBy("source_file", "location")
+        .agg(F.sum("_v").alias("total_cases"))
+    )
+    files = lines.select("source_file").distinct().select(
+        "source_file", F.lit(None).cast("string").alias("location"), F.lit(None).cast("bigint").alias("total_cases")
+    )
+    return per_file.unionByName(files)
+
+
+def _counted_rows(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """Rows that count towards total_cases, with their typed new_cases ``_v``."""
+    rows = exclude_aggregates(exclude_year(drop_headers(df)))
+    v = count_value("new_cases")
+    return rows.select(*keep, "location", v.alias("_v")).where(
+        F.col("location").isNotNull() & F.col("_v").isNotNull()
+    )
+
+
+def merge_contributions(spark: SparkSession, contributions: DataFrame, store_dir: str) -> int:
+    """Fold file contributions into the stored totals and ledger of files.
+
+    Files already in the ledger are skipped, so merging the same batch again
+    (a retry after a failure) adds nothing. The new ledger is the old one
+    plus the batch's file rows (one per file, so no deduplication pass);
+    only the totals need a shuffle. Returns the version published.
     """
     current = latest_version(spark, store_dir)
     store = read_latest(spark, store_dir, TOTALS_STORE_SCHEMA)
     merged_files = store.where(F.col("kind") == F.lit("file")).select("source_file")
-    fresh = batch.join(merged_files, "source_file", "left_anti").dropDuplicates(KEY)
-    partial = total_cases(fresh)
+    fresh = contributions.join(merged_files, "source_file", "left_anti")
     totals = (
         store.where(F.col("kind") == F.lit("total"))
         .select("location", "total_cases")
-        .unionByName(partial)
+        .unionByName(fresh.where(F.col("location").isNotNull()).select("location", "total_cases"))
         .groupBy("location")
         .agg(F.sum("total_cases").alias("total_cases"))
-    )
-    files = merged_files.unionByName(fresh.select("source_file")).distinct()
-    new_store = totals.select(
-        F.lit("total").alias("kind"), "location", "total_cases", F.lit(None).cast("string").alias("source_file")
-    ).unionByName(
-        files.select(
-            F.lit("file").alias("kind"),
-            F.lit(None).cast("string").alias("location"),
-            F.lit(None).cast("bigint").alias("total_cases"),
-            "source_file",
+        .select(
+            F.lit("total").alias("kind"), "location", "total_cases",
+            F.lit(None).cast("string").alias("source_file"),
         )
     )
+    new_files = fresh.where(F.col("location").isNull()).select(
+        F.lit("file").alias("kind"), "location", "total_cases", "source_file"
+    )
+    old_files = store.where(F.col("kind") == F.lit("file"))
     version = (current or 0) + 1
-    publish_version(new_store.coalesce(1), store_dir, version)
+    publish_version(totals.unionByName(old_files).unionByName(new_files), store_dir, version)
     return version
 
 
+def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: str) -> int:
+    """Fold one batch of landed report rows into stored per-location totals.
+
+    Rows count as in :func:`~epicount.plans.totals.total_cases`; files
+    already recorded as merged are skipped, so merging a batch again after a
+    failure counts nothing twice, and within the batch a line landed twice
+    counts once. Returns the version published.
+    """
+    return merge_contributions(spark, file_contributions(batch), store_dir)
+
+
 def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current stored totals: location, total_cases."""
     store = read_latest(spark, store_dir, TOTALS_STORE_SCHEMA)
@@ -161,19 +197,52 @@ def batch_of_day(reports: DataFrame, day: dt.date) -> DataFrame:
     return reports.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
 
 
+def replay_load_days(spark: SparkSession, reports: DataFrame, store_dir: str, retry_first: bool = False) -> None:
+    """Merge a whole report table into the store, one load day at a time.
+
+    The file contributions of every day are computed in one distributed pass
+    and checkpointed; each day's merge then reads only that day's small
+    contribution rows instead of rescanning the table. With
+    ``retry_first`` the first day is merged twice, as after a failed run.
+    """
+    from epicount.workspace import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    by_day = (
+        reports.withColumn("_load_day", utc_day("loaded_at"))
+        .transform(lambda df: _day_contributions(df))
+        .checkpoint(eager=True)
+    )
+    days = [r["_load_day"] for r in by_day.select("_load_day").distinct().orderBy("_load_day").collect()]
+    for i, day in enumerate(days):
+        today = by_day.where(F.col("_load_day") == F.lit(day)).drop("_load_day")
+        merge_contributions(spark, today, store_dir)
+        if retry_first and i == 0:
+            merge_contributions(spark, today, store_dir)
+
+
+def _day_contributions(df: DataFrame) -> DataFrame:
+    lines = df.dropDuplicates(KEY)
+    per_file = (
+        _counted_rows(lines, keep=("_load_day", "source_file"))
+        .groupBy("_load_day", "source_file", "location")
+        .agg(F.sum("_v").alias("total_cases"))
+    )
+    files = lines.select("_load_day", "source_file").distinct().select(
+        "_load_day", "source_file",
+        F.lit(None).cast("string").alias("location"), F.lit(None).cast("bigint").alias("total_cases"),
+    )
+    return per_file.unionByName(files)
+
+
 def incremental_total_cases_merge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge ``daily_reports`` into stored totals one load day at a time.
 
     Batches are merged in load order; the first batch is merged a second
     time, as a retry after a failure would, to show that it counts once.
     """
-    reports = daily_reports(spark, tables_dir)
     store = work_dir(spark, "total_cases_store")
-    days = load_days(reports)
-    for i, day in enumerate(days):
-        merge_total_cases_batch(spark, batch_of_day(reports, day), store)
-        if i == 0:
-            merge_total_cases_batch(spark, batch_of_day(reports, day), store)
+    replay_load_days(spark, daily_reports(spark, tables_dir), store, retry_first=True)
     return stored_totals(spark, store)
 
 

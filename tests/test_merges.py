@@ -19,7 +19,9 @@ def test_merging_batches_twice_counts_each_line_once(spark, odd, tmp_path):
         batch = reports.where(F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400)).isin(chunk))
         landing.merge_total_cases_batch(spark, batch, store)
         landing.merge_total_cases_batch(spark, batch, store)
-    expected = landing.total_cases(reports.dropDuplicates(["source_file", "line_no"]))
+    from epicount.plans.totals import total_cases
+
+    expected = total_cases(reports.dropDuplicates(["source_file", "line_no"]))
     assert_same_rows(landing.stored_totals(spark, store).toPandas(), expected.toPandas())
 
 
@@ -37,3 +39,13 @@ def test_stopped_merge_leaves_previous_version(spark, sf0001, tmp_path):
 def test_population_updates_equal_latest_rows(spark, odd):
     got = landing.merge_population_updates_from_tables(spark, odd, n_batches=3)
     assert_same_rows(got.toPandas(), latest_population_per_location_from_tables(spark, odd).toPandas())
+
+
+def test_replay_equals_total_over_distinct_lines(spark, odd, tmp_path):
+    from epicount.plans.totals import total_cases
+
+    reports = daily_reports(spark, odd)
+    store = str(tmp_path / "store")
+    landing.replay_load_days(spark, reports, store, retry_first=True)
+    expected = total_cases(reports.dropDuplicates(["source_file", "line_no"]))
+    assert_same_rows(landing.stored_totals(spark, store).toPandas(), expected.toPandas())
