@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame building blocks shared by the queries."""
 
-from epicount.operators.aggregates import sum_counts, sum_rates
+from epicount.operators.aggregates import project_measure, sum_counts, sum_rates
 from epicount.operators.filters import (
     DEFAULT_END,
     DEFAULT_START,
@@ -16,12 +16,15 @@ from epicount.operators.filters import (
 from epicount.operators.malformed import (
     defect_flags,
     fail_on_null,
+    first_failed_check,
     quarantine_reports,
+    split_malformed,
 )
 from epicount.operators.ordering import number_rows
 from epicount.operators.populations import (
     DEFAULT_BROADCAST_ROWS,
     attach_population,
+    drop_incomplete,
     latest_population,
     small_enough_to_broadcast,
 )
@@ -35,15 +38,19 @@ __all__ = [
     "attach_population",
     "defect_flags",
     "drop_headers",
+    "drop_incomplete",
     "exclude_aggregates",
     "exclude_year",
     "fail_on_null",
     "filter_date_range",
+    "first_failed_check",
     "latest_population",
     "number_rows",
+    "project_measure",
     "quarantine_reports",
     "range_rule_violation",
     "small_enough_to_broadcast",
+    "split_malformed",
     "sum_counts",
     "sum_rates",
     "validate_date_range",

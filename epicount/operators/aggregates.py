@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epicount.functions import count_value, number_value
 
 
+def project_measure(df: DataFrame, measure: str | Column, out: str, key: str = "location") -> DataFrame:
+    """Reduce each row to its key and one measure (named ``out``)."""
+    m = F.col(measure) if isinstance(measure, str) else measure
+    return df.select(F.col(key), m.alias(out))
+
+
 def sum_counts(df: DataFrame, measure: str, out: str, key: str = "location") -> DataFrame:
     """Sum the integer measure per key over rows with a key and a valid count.
 
@@ -15,9 +21,8 @@ def sum_counts(df: DataFrame, measure: str, out: str, key: str = "location") ->
     zero is present with 0; a key without valid rows is absent. Spark adds a
     map-side partial sum, so a hot key never gathers its raw rows in one task.
     """
-    v = count_value(measure)
     return (
-        df.select(F.col(key), v.alias("_v"))
+        project_measure(df, count_value(measure), "_v", key)
         .where(F.col(key).isNotNull() & F.col("_v").isNotNull())
         .groupBy(key)
         .agg(F.sum("_v").alias(out))
@@ -26,9 +31,8 @@ def sum_counts(df: DataFrame, measure: str, out: str, key: str = "location") ->
 
 def sum_rates(df: DataFrame, measure: str, out: str, key: str = "location") -> DataFrame:
     """Sum the measure read as a double, fractions allowed, per key."""
-    v = number_value(measure)
     return (
-        df.select(F.col(key), v.alias("_v"))
+        project_measure(df, number_value(measure), "_v", key)
         .where(F.col(key).isNotNull() & F.col("_v").isNotNull())
         .groupBy(key)
         .agg(F.sum("_v").alias(out))

@@ -12,6 +12,18 @@ from epicount.functions import number_value
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
+def drop_incomplete(population_rows: DataFrame) -> DataFrame:
+    """Keep split population lines with five or more fields and a non-blank value.
+
+    Expects ``n_fields`` and ``population`` as made by
+    :func:`epicount.sources.population_fields`; an empty population followed
+    by an extra field is dropped too.
+    """
+    return population_rows.where(
+        (F.col("n_fields") >= 5) & (F.trim(F.col("population")) != F.lit(""))
+    )
+
+
 def latest_population(
     populations: DataFrame,
     location: str = "location",

@@ -39,8 +39,10 @@ from epicount.operators import (
     DEFAULT_END,
     DEFAULT_START,
     attach_population,
+    drop_incomplete,
     fail_on_null,
     number_rows,
+    split_malformed,
     validate_date_range,
 )
 from epicount.sinks import write_sorted_tsv, write_tuples
@@ -75,27 +77,16 @@ def population_winners_from_lines(lines: DataFrame) -> DataFrame:
     location are ignored; per location the highest ``seq`` wins. Columns:
     location, population (text), population_value (DOUBLE or NULL).
     """
-    fields = population_fields(lines).where(
-        (F.col("n_fields") >= 5)
-        & (F.trim(F.col("population")) != F.lit(""))
-        & ~F.col("location").eqNullSafe(F.lit(HEADER_LOCATION))
+    fields = drop_incomplete(population_fields(lines)).where(
+        ~F.col("location").eqNullSafe(F.lit(HEADER_LOCATION))
     )
     winner = fields.groupBy("location").agg(F.max_by("population", "seq").alias("population"))
     return winner.withColumn("population_value", number_value("population", strip_cr=True))
 
 
-def _first_reason(*checks: tuple[Column, str]) -> Column:
-    expr = None
-    for bad, reason in checks:
-        expr = F.when(bad, F.lit(reason)) if expr is None else expr.when(bad, F.lit(reason))
-    return expr
-
-
-def _quarantine_columns(df: DataFrame, reason: Column) -> DataFrame:
-    return df.select(
-        "source_file", "line_no", "date_text", "location", "new_cases_text", "new_deaths_text",
-        reason.alias("reason"),
-    )
+def _quarantine_columns(rejected: DataFrame) -> DataFrame:
+    ids = [c for c in ("source_file", "line_no") if c in rejected.columns]
+    return rejected.select(*ids, "date_text", "location", "new_cases_text", "new_deaths_text", "reason")
 
 
 def publish_once(
@@ -168,15 +159,13 @@ def total_cases_job(
     rows = report_rows(lines).where(~in_year("date_text", year))
     if not include_aggregates:
         rows = rows.where(~has_label("location", labels))
-    reason = _first_reason(
-        (F.col("location").isNull(), "missing_location"), (F.col("cases").isNull(), "bad_new_cases")
+    good, rejected = split_malformed(
+        rows, [(F.col("location").isNull(), "missing_location"), (F.col("cases").isNull(), "bad_new_cases")]
     )
     fp = _fingerprint("total_cases", source=source, include_aggregates=include_aggregates, year=year)
-    _publish_quarantine(spark, _quarantine_columns(rows.where(reason.isNotNull()), reason), quarantine, fp)
+    _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
     step("quarantine")
-    totals = (
-        rows.where(reason.isNull()).groupBy("location").agg(F.sum("cases").alias("total_cases"))
-    )
+    totals = good.groupBy("location").agg(F.sum("cases").alias("total_cases"))
     published = publish_once(
         spark, output, fp, lambda staging: write_sorted_tsv(totals, staging, "location", "total_cases")
     )
@@ -206,13 +195,13 @@ def deaths_in_range_job(
     and quarantined. Writes sorted ``location<TAB>total_deaths`` lines.
     """
     validate_date_range(start, end)
-    rows = _deaths_rows(lines, start, end)
-    reason = _first_reason(
-        (F.col("location").isNull(), "missing_location"), (F.col("deaths").isNull(), "bad_new_deaths")
+    good, rejected = split_malformed(
+        _deaths_rows(lines, start, end),
+        [(F.col("location").isNull(), "missing_location"), (F.col("deaths").isNull(), "bad_new_deaths")],
     )
     fp = _fingerprint("deaths_in_range", source=source, start=start, end=end)
-    _publish_quarantine(spark, _quarantine_columns(rows.where(reason.isNotNull()), reason), quarantine, fp)
-    totals = rows.where(reason.isNull()).groupBy("location").agg(F.sum("deaths").alias("total_deaths"))
+    _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
+    totals = good.groupBy("location").agg(F.sum("deaths").alias("total_deaths"))
     return publish_once(
         spark, output, fp, lambda staging: write_sorted_tsv(totals, staging, "location", "total_deaths")
     )
@@ -248,8 +237,10 @@ def deaths_in_range_failfast_job(
 def _matched_rate_rows(
     lines: DataFrame, pop_lines: DataFrame, max_broadcast_rows: int | None
 ) -> DataFrame:
-    facts = report_rows(lines).select(
-        "source_file", "line_no", "date_text", "location", "new_cases_text", "new_deaths_text", "cases_number"
+    rows = report_rows(lines)
+    ids = [c for c in ("source_file", "line_no") if c in rows.columns]
+    facts = rows.select(
+        *ids, "date_text", "location", "new_cases_text", "new_deaths_text", "cases_number"
     )
     winners = population_winners_from_lines(pop_lines).select("location", "population_value")
     return attach_population(facts, winners, max_broadcast_rows=max_broadcast_rows)
@@ -272,16 +263,14 @@ def cases_per_million_job(
     a non-numeric population is skipped and quarantined. Writes sorted
     ``location<TAB>cases_per_million`` lines.
     """
-    rows = _matched_rate_rows(lines, pop_lines, max_broadcast_rows)
-    reason = _first_reason(
-        (F.col("cases_number").isNull(), "bad_new_cases"),
-        (F.col("population_value").isNull(), "bad_population"),
+    good, rejected = split_malformed(
+        _matched_rate_rows(lines, pop_lines, max_broadcast_rows),
+        [(F.col("cases_number").isNull(), "bad_new_cases"), (F.col("population_value").isNull(), "bad_population")],
     )
     fp = _fingerprint("cases_per_million", source=source)
-    _publish_quarantine(spark, _quarantine_columns(rows.where(reason.isNotNull()), reason), quarantine, fp)
+    _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
     sums = (
-        rows.where(reason.isNull())
-        .select("location", rate_per("cases_number", "population_value").alias("rate"))
+        good.select("location", rate_per("cases_number", "population_value").alias("rate"))
         .groupBy("location")
         .agg(F.sum("rate").alias("cases_per_million"))
     )

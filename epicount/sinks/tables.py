@@ -1,46 +1,51 @@
 """Tables published as numbered, immutable versions.
 
-A table folder holds ``v=<n>`` subfolders; version ``n`` is complete once
-its ``_SUCCESS`` file exists (Spark's committer writes it last). Readers take
-the highest complete version, so a writer stopped half-way is never seen and
-the version before it stays readable. Writing version ``n`` again replaces
-it with the same content, which makes a replayed batch harmless.
+A table folder holds ``v=<n>-<attempt>`` subfolders. Version ``n`` is
+complete once one of its attempts has a ``_SUCCESS`` file (Spark's committer
+writes it last); readers take the highest complete version, so a writer
+stopped half-way is never seen and the version before it stays readable.
+Writing version ``n`` again (a replayed batch) adds a new attempt folder with
+the same content instead of touching the earlier one, so nothing is ever
+deleted or overwritten.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epicount.workspace import list_children, path_exists
 
-_VERSION = re.compile(r"v=(\d+)")
+_VERSION = re.compile(r"v=(\d+)-([0-9a-f]+)")
 
 
-def _version_path(table_dir: str, version: int) -> str:
-    return f"{table_dir.rstrip('/')}/v={version:010d}"
-
-
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
-    """Highest complete version number (below ``before`` if given), or None."""
-    found = []
-    for name in list_children(spark, table_dir):
+def _complete_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    found: dict[int, str] = {}
+    for name in sorted(list_children(spark, table_dir)):
         m = _VERSION.fullmatch(name)
         if not m:
             continue
         n = int(m.group(1))
-        if before is not None and n >= before:
+        if n in found:
             continue
-        if path_exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS"):
-            found.append(n)
-    return max(found) if found else None
+        path = f"{table_dir.rstrip('/')}/{name}"
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            found[n] = path
+    return found
+
+
+def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
+    """Highest complete version number (below ``before`` if given), or None."""
+    versions = [n for n in _complete_versions(spark, table_dir) if before is None or n < before]
+    return max(versions) if versions else None
 
 
 def publish_version(df: DataFrame, table_dir: str, version: int) -> str:
-    """Write ``df`` as version ``version`` of the table; returns its path."""
-    path = _version_path(table_dir, version)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new attempt at version ``version``; returns its path."""
+    path = f"{table_dir.rstrip('/')}/v={version:010d}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -52,8 +57,8 @@ def read_latest(
     With ``schema``, an absent table reads as an empty DataFrame instead, and
     a present one is read without inferring its schema from the files.
     """
-    v = latest_version(spark, table_dir, before)
-    if v is None:
+    versions = {n: p for n, p in _complete_versions(spark, table_dir).items() if before is None or n < before}
+    if not versions:
         return spark.createDataFrame([], schema) if schema else None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(_version_path(table_dir, v))
+    return reader.parquet(versions[max(versions)])

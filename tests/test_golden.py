@@ -130,3 +130,16 @@ def test_rate_job_over_lines(spark, tmp_path):
     assert got.keys() == EXPECTED_RATES.keys()
     for k, v in EXPECTED_RATES.items():
         assert got[k] == pytest.approx(v, rel=1e-9)
+
+
+def test_jobs_read_text_files_directly(spark, tmp_path):
+    from epicount.sources import read_text_lines
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a.csv").write_text("\n".join(REPORT_LINES[:7]) + "\n")
+    (feed / "b.csv").write_text("\n".join([REPORT_LINES[0]] + REPORT_LINES[7:]) + "\r\n")
+    out = str(tmp_path / "cases")
+    jobs.total_cases_job(spark, read_text_lines(spark, str(feed)), out, quarantine=out + "-q")
+    got = {r["location"]: r["total_cases"] for r in jobs.read_tsv_result(spark, out, "total_cases", "bigint").collect()}
+    assert got == EXPECTED_WITHOUT

@@ -31,7 +31,7 @@ def test_stopped_merge_leaves_previous_version(spark, sf0001, tmp_path):
     reports = daily_reports(spark, sf0001)
     store = str(tmp_path / "store")
     landing.merge_total_cases_batch(spark, reports.limit(0), store)
-    (tmp_path / "store" / "v=0000000002").mkdir()  # a version whose writer stopped before committing
+    (tmp_path / "store" / "v=0000000002-0abc").mkdir()  # a version whose writer stopped before committing
     assert latest_version(spark, store) == 1
     assert landing.stored_totals(spark, store).count() == 0
 
