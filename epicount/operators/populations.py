@@ -66,6 +66,7 @@ def attach_population(
     winners: DataFrame,
     on: str = "location",
     max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    bounded_by: DataFrame | None = None,
 ) -> DataFrame:
     """Inner many-to-one join of fact rows with one dimension row per key.
 
@@ -75,7 +76,15 @@ def attach_population(
     join is left to the planner (a shuffled join, with adaptive execution
     splitting skewed keys). ``None`` skips the check and leaves the choice to
     the planner.
+
+    ``bounded_by`` is a table with at least as many rows as ``winners`` (the
+    raw dimension they are computed from). Counting it needs no column
+    decoding or aggregation, so it is tried first; the winners themselves
+    are only counted when that bound is too large.
     """
-    if max_broadcast_rows is not None and small_enough_to_broadcast(winners, max_broadcast_rows):
+    if max_broadcast_rows is not None and (
+        (bounded_by is not None and small_enough_to_broadcast(bounded_by, max_broadcast_rows))
+        or small_enough_to_broadcast(winners, max_broadcast_rows)
+    ):
         return facts.join(F.broadcast(winners), on, "inner")
     return facts.join(winners, on, "inner")

@@ -243,7 +243,7 @@ def _matched_rate_rows(
         *ids, "date_text", "location", "new_cases_text", "new_deaths_text", "cases_number"
     )
     winners = population_winners_from_lines(pop_lines).select("location", "population_value")
-    return attach_population(facts, winners, max_broadcast_rows=max_broadcast_rows)
+    return attach_population(facts, winners, max_broadcast_rows=max_broadcast_rows, bounded_by=pop_lines)
 
 
 def cases_per_million_job(

@@ -47,7 +47,9 @@ def rate_rows(
     """
     facts = drop_headers(reports).select(*keep, "location", number_value(measure).alias("_v"))
     facts = facts.where(F.col("_v").isNotNull())
-    joined = attach_population(facts, numeric_winners(pops), max_broadcast_rows=max_broadcast_rows)
+    joined = attach_population(
+        facts, numeric_winners(pops), max_broadcast_rows=max_broadcast_rows, bounded_by=pops
+    )
     return joined.select(*keep, "location", rate_per("_v", "population_value").alias("rate"))
 
 
@@ -143,7 +145,7 @@ def lookup_population(reports: DataFrame, pops: DataFrame) -> DataFrame:
     """
     winners = latest_population(pops).select("location", "population")
     facts = drop_headers(reports).select("source_file", "line_no", "location", "new_cases")
-    return attach_population(facts, winners).select(
+    return attach_population(facts, winners, bounded_by=pops).select(
         "source_file", "line_no", "location", "new_cases", "population"
     )
 
