@@ -72,6 +72,17 @@ def field(fields: str | Column, index: int) -> Column:
     return unquote(F.get(arr, index))
 
 
+def _fields_once(df: DataFrame, keep: list[str], named_fields: list[Column]) -> DataFrame:
+    """Project the named fields of ``_fields`` through a one-row generator.
+
+    Filters on the fields (header, date, label and count checks) would be
+    pushed below a plain projection and each would re-split the line;
+    Catalyst does not push them through a generator, so every line is split
+    once and the filters read the finished columns.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*named_fields))))
+
+
 def report_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Report lines as positional text fields; blank lines dropped.
 
@@ -80,13 +91,16 @@ def report_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     header is recognised later by its location field.
     """
     split = non_blank_lines(lines, line).withColumn("_fields", split_csv_line(line))
-    return split.select(
-        *[c for c in lines.columns if c != line],
-        field("_fields", 0).alias("date_text"),
-        field("_fields", 1).alias("location"),
-        field("_fields", 2).alias("new_cases_text"),
-        field("_fields", 3).alias("new_deaths_text"),
-        field("_fields", 4).alias("total_cases_text"),
+    return _fields_once(
+        split,
+        [c for c in lines.columns if c != line],
+        [
+            field("_fields", 0).alias("date_text"),
+            field("_fields", 1).alias("location"),
+            field("_fields", 2).alias("new_cases_text"),
+            field("_fields", 3).alias("new_deaths_text"),
+            field("_fields", 4).alias("total_cases_text"),
+        ],
     )
 
 
@@ -97,9 +111,12 @@ def population_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     columns (``seq``) are kept.
     """
     split = non_blank_lines(lines, line).withColumn("_fields", split_csv_line(line))
-    return split.select(
-        *[c for c in lines.columns if c != line],
-        field("_fields", 1).alias("location"),
-        field("_fields", 4).alias("population"),
-        F.size("_fields").alias("n_fields"),
+    return _fields_once(
+        split,
+        [c for c in lines.columns if c != line],
+        [
+            field("_fields", 1).alias("location"),
+            field("_fields", 4).alias("population"),
+            F.size("_fields").alias("n_fields"),
+        ],
     )
