@@ -50,6 +50,36 @@ from epicount.sources import population_fields, population_lines, report_fields,
 from epicount.workspace import path_exists, read_marker, rename, work_dir, write_marker
 
 
+def skipped_report_lines(lines: DataFrame, start: object = DEFAULT_START, end: object = DEFAULT_END) -> DataFrame:
+    """Every line a skipping text job leaves out as malformed, with the job and reason.
+
+    One row per (job, line): ``total_cases`` skips lines outside 2019 and the
+    aggregate labels that lack a location or a valid new_cases;
+    ``deaths_in_range`` skips lines in ``[start, end]`` that lack a location
+    or a valid new_deaths. Lines a job filters out on purpose (another year,
+    a label, out of range) are not listed. Columns: job, source_file,
+    line_no, date_text, location, new_cases_text, new_deaths_text, reason.
+    """
+    s, e = validate_date_range(start, end)
+    rows = report_rows(lines)
+    _, cases_rejected = split_malformed(
+        rows.where(~in_year("date_text", 2019) & ~has_label("location")),
+        [(F.col("location").isNull(), "missing_location"), (F.col("cases").isNull(), "bad_new_cases")],
+    )
+    _, deaths_rejected = split_malformed(
+        rows.where(F.col("report_date").between(F.lit(s), F.lit(e))),
+        [(F.col("location").isNull(), "missing_location"), (F.col("deaths").isNull(), "bad_new_deaths")],
+    )
+    return _quarantine_columns(cases_rejected).select(F.lit("total_cases").alias("job"), "*").unionByName(
+        _quarantine_columns(deaths_rejected).select(F.lit("deaths_in_range").alias("job"), "*")
+    )
+
+
+def quarantine_report_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`skipped_report_lines` over ``report_lines``, default range."""
+    return skipped_report_lines(report_lines(spark, tables_dir))
+
+
 def report_rows(lines: DataFrame) -> DataFrame:
     """Report lines split and typed on use; blank and header lines dropped.
 

@@ -104,6 +104,22 @@ def cases_per_million_in_range_from_tables(spark: SparkSession, tables_dir: str)
     return cases_per_million_in_range(daily_reports(spark, tables_dir), populations(spark, tables_dir))
 
 
+def deaths_per_million_in_range(
+    reports: DataFrame, pops: DataFrame, start: object = DEFAULT_START, end: object = DEFAULT_END
+) -> DataFrame:
+    """Deaths per million inhabitants per location over report dates in ``[start, end]``.
+
+    The range is validated first; the rest is :func:`deaths_per_million` over
+    the rows in range. Columns: location, deaths_per_million.
+    """
+    return deaths_per_million(filter_date_range(reports, start, end), pops)
+
+
+def deaths_per_million_in_range_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`deaths_per_million_in_range` with the default range."""
+    return deaths_per_million_in_range(daily_reports(spark, tables_dir), populations(spark, tables_dir))
+
+
 def rate_per_million(reports: DataFrame, pops: DataFrame) -> DataFrame:
     """Per report row, new cases per million of its location, before summing.
 
@@ -234,6 +250,10 @@ CASES_PER_MILLION_IN_RANGE_SQL = f"""
 SELECT location, SUM(rate) AS cases_per_million FROM ({_RATE_ROWS})
 WHERE v IS NOT NULL AND d BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}' GROUP BY location"""
 
+DEATHS_PER_MILLION_IN_RANGE_SQL = f"""
+SELECT location, SUM(rate_d) AS deaths_per_million FROM ({_RATE_ROWS})
+WHERE vd IS NOT NULL AND d BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}' GROUP BY location"""
+
 RATE_PER_MILLION_SQL = f"""
 SELECT source_file, line_no, location, rate FROM ({_RATE_ROWS}) WHERE v IS NOT NULL"""
 

@@ -136,3 +136,18 @@ def test_landing_grown_input_keeps_one_row_per_line(spark, sf0001, tmp_path):
     grown = landing.landing_reports_to_table(spark, lines, table)
     assert grown.count() == grown.select("source_file", "line_no").distinct().count()
     assert grown.count() == len(bruteforce.landed(_lines(sf0001)))
+
+
+def test_skipped_lines_match_the_jobs_quarantine(spark, tables, tmp_path):
+    lines = report_lines(spark, tables)
+    skipped = jobs.skipped_report_lines(lines)
+    out = str(tmp_path / "cases")
+    jobs.total_cases_job(spark, lines, out, quarantine=out + "-q")
+    dout = str(tmp_path / "deaths")
+    jobs.deaths_in_range_job(spark, lines, dout, quarantine=dout + "-q")
+
+    def keyed(df):
+        return sorted((r["source_file"], r["line_no"], r["reason"]) for r in df.collect())
+
+    assert keyed(skipped.where("job = 'total_cases'")) == keyed(spark.read.parquet(out + "-q"))
+    assert keyed(skipped.where("job = 'deaths_in_range'")) == keyed(spark.read.parquet(dout + "-q"))
