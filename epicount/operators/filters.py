@@ -1,4 +1,4 @@
-"""Row filters on report rows and the date-range parameter contract."""
+"""Row filters on report rows and the rules a requested date range must meet."""
 
 from __future__ import annotations
 

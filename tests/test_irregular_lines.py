@@ -1,7 +1,7 @@
 """One-line feeds with a single defect each, through every query family.
 
 Each line is its own feed; the population lines and the date range are
-those of the golden fixture. Expected cells are, in order: total cases
+those of the golden feed. Expected cells are, in order: total cases
 (skipping), deaths in range (skipping), deaths in range (failing fast),
 cases per million (skipping), cases per million (failing fast). ``None``
 is no output row and ``"fail"`` a failed job.
