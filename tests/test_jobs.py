@@ -151,3 +151,38 @@ def test_skipped_lines_match_the_jobs_quarantine(spark, tables, tmp_path):
 
     assert keyed(skipped.where("job = 'total_cases'")) == keyed(spark.read.parquet(out + "-q"))
     assert keyed(skipped.where("job = 'deaths_in_range'")) == keyed(spark.read.parquet(dout + "-q"))
+
+
+def test_population_line_queries_match_python(spark, tables):
+    from epicount.plans.rows import drop_incomplete_populations, ingest_population_lines
+
+    raw = population_lines(spark, tables)
+    split = {seq: bruteforce.split_fields(line) for seq, line in _pop_lines(tables) if not bruteforce.is_blank(line)}
+    got = sorted(tuple(r) for r in ingest_population_lines(raw).collect())
+    assert got == sorted((seq, bruteforce.field(f, 1), bruteforce.field(f, 4)) for seq, f in split.items())
+    kept = sorted(tuple(r) for r in drop_incomplete_populations(raw).collect())
+    assert kept == sorted(
+        (seq, f[1], f[4]) for seq, f in split.items() if len(f) >= 5 and f[4].strip(" ") != ""
+    )
+
+
+def test_sorted_tsv_lines_follow_byte_order_of_totals(spark, sf0001):
+    from epicount.plans.totals import total_cases_from_tables
+
+    written = jobs.write_tsv_results_from_tables(spark, sf0001).orderBy("position").collect()
+    totals = total_cases_from_tables(spark, sf0001).collect()
+    expected = [f"{r['location']}\t{r['total_cases']}" for r in sorted(totals, key=lambda r: r["location"].encode())]
+    assert [r["line"] for r in written] == expected
+    assert [r["position"] for r in written] == list(range(1, len(expected) + 1))
+
+
+def test_fail_on_malformed_passes_clean_rows_typed(spark):
+    from epicount.plans.rows import fail_on_malformed_reports
+    from tests.helpers import reports_df
+
+    clean = reports_df(spark, [("2020-03-10", "A", "1", " 2"), ("2020-01-01", None, "x", "n/a"), ("2020-03-1x", "B", "1", "y")])
+    got = [(r["location"], r["new_deaths"]) for r in fail_on_malformed_reports(clean).collect()]
+    assert got == [("A", 2)]
+    bad = reports_df(spark, [("2020-03-10", "A", "1", "2"), ("2020-03-11", "A", "1", "2.0")])
+    with pytest.raises(Exception, match="malformed"):
+        fail_on_malformed_reports(bad).collect()
