@@ -25,7 +25,9 @@ from epicount.operators.populations import (
     DEFAULT_BROADCAST_ROWS,
     attach_population,
     drop_incomplete,
+    hot_keys,
     latest_population,
+    salted_join,
     small_enough_to_broadcast,
 )
 
@@ -44,11 +46,13 @@ __all__ = [
     "fail_on_null",
     "filter_date_range",
     "first_failed_check",
+    "hot_keys",
     "latest_population",
     "number_rows",
     "project_measure",
     "quarantine_reports",
     "range_rule_violation",
+    "salted_join",
     "small_enough_to_broadcast",
     "split_malformed",
     "sum_counts",

@@ -83,3 +83,17 @@ def test_number_rows_orders_by_bytes_across_partitions(spark):
     assert got == sorted(names, key=lambda s: s.encode("utf-8"))
     positions = [r["position"] for r in number_rows(df, "location").collect()]
     assert sorted(positions) == list(range(1, len(names) + 1))
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from epicount.operators import hot_keys, salted_join
+
+    facts = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [("cold", 1), ("cold", 2), ("none", 3)], "location STRING, v INT"
+    )
+    dim = spark.createDataFrame([("hot", 1.0), ("cold", 2.0), ("unused", 3.0)], "location STRING, p DOUBLE")
+    assert [r["location"] for r in hot_keys(facts, "location", 0.5).collect()] == ["hot"]
+    got = sorted(tuple(r) for r in salted_join(facts, dim, "location", buckets=4, share=0.5).collect())
+    assert got == sorted(tuple(r) for r in facts.join(dim, "location").collect())
+    plan = salted_join(facts, dim, "location", buckets=4, share=0.5)
+    assert "_salt" not in plan.columns
