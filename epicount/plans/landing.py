@@ -141,7 +141,9 @@ def merge_contributions(spark: SparkSession, contributions: DataFrame, store_dir
     """
     current = latest_version(spark, store_dir)
     store = read_latest(spark, store_dir, TOTALS_STORE_SCHEMA)
-    merged_files = store.where(F.col("kind") == F.lit("file")).select("source_file")
+    # A sort-merge join needs no separate broadcast job per merge and holds
+    # for a ledger of any size.
+    merged_files = store.where(F.col("kind") == F.lit("file")).select("source_file").hint("merge")
     fresh = contributions.join(merged_files, "source_file", "left_anti")
     totals = (
         store.where(F.col("kind") == F.lit("total"))

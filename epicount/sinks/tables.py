@@ -21,25 +21,28 @@ from epicount.workspace import list_children, path_exists
 _VERSION = re.compile(r"v=(\d+)-([0-9a-f]+)")
 
 
-def _complete_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    found: dict[int, str] = {}
-    for name in sorted(list_children(spark, table_dir)):
+def _latest_complete(spark: SparkSession, table_dir: str, before: int | None) -> tuple[int, str] | None:
+    """(version, path) of the newest complete attempt below ``before``, or None.
+
+    One listing, then ``_SUCCESS`` checks from the newest version down; the
+    first complete attempt found ends the search.
+    """
+    attempts = []
+    for name in list_children(spark, table_dir):
         m = _VERSION.fullmatch(name)
-        if not m:
-            continue
-        n = int(m.group(1))
-        if n in found:
-            continue
+        if m and (before is None or int(m.group(1)) < before):
+            attempts.append((int(m.group(1)), name))
+    for n, name in sorted(attempts, reverse=True):
         path = f"{table_dir.rstrip('/')}/{name}"
         if path_exists(spark, f"{path}/_SUCCESS"):
-            found[n] = path
-    return found
+            return n, path
+    return None
 
 
 def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> int | None:
     """Highest complete version number (below ``before`` if given), or None."""
-    versions = [n for n in _complete_versions(spark, table_dir) if before is None or n < before]
-    return max(versions) if versions else None
+    found = _latest_complete(spark, table_dir, before)
+    return found[0] if found else None
 
 
 def publish_version(df: DataFrame, table_dir: str, version: int) -> str:
@@ -57,8 +60,8 @@ def read_latest(
     With ``schema``, an absent table reads as an empty DataFrame instead, and
     a present one is read without inferring its schema from the files.
     """
-    versions = {n: p for n, p in _complete_versions(spark, table_dir).items() if before is None or n < before}
-    if not versions:
+    found = _latest_complete(spark, table_dir, before)
+    if found is None:
         return spark.createDataFrame([], schema) if schema else None
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(versions[max(versions)])
+    return reader.parquet(found[1])
