@@ -14,7 +14,7 @@ so it runs inside the scan stage on every executor and never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # One field per match: either a quoted field followed by a comma or the end of
@@ -25,14 +25,36 @@ FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
 QUOTED_PATTERN = r'^"(?:[^"]|"")*"\z'
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file, folder or glob of text files as ``source_file, line``.
+def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
+    """Read a file, folder or glob of text files as ``source_file, line_no, line``.
 
     Spark splits large files across tasks; ``source_file`` comes from the
-    file metadata so each line keeps its origin.
+    file metadata so each line keeps its origin. ``line_no`` (1-based, per
+    file) is computed without gathering a file in one task: row ids grow
+    along each split, so one small row per split (its first id and line
+    count) gives every split's offset within its file, and a line's number
+    is its split's offset plus its place in the split. The file scan is
+    read twice and must see the same files both times.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line")
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    if not line_numbers:
+        return raw.select("source_file", "line")
+    splits = raw.groupBy("source_file", "_block").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
+    )
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    return raw.join(offsets, ["source_file", "_block"]).select(
+        "source_file",
+        (F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1)).alias("line_no"),
+        "line",
     )
 
 

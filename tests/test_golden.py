@@ -138,8 +138,42 @@ def test_jobs_read_text_files_directly(spark, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
     (feed / "a.csv").write_text("\n".join(REPORT_LINES[:7]) + "\n")
-    (feed / "b.csv").write_text("\n".join([REPORT_LINES[0]] + REPORT_LINES[7:]) + "\r\n")
+    (feed / "b.csv").write_text("\r\n".join([REPORT_LINES[0]] + REPORT_LINES[7:]) + "\r\n")
     out = str(tmp_path / "cases")
     jobs.total_cases_job(spark, read_text_lines(spark, str(feed)), out, quarantine=out + "-q")
     got = {r["location"]: r["total_cases"] for r in jobs.read_tsv_result(spark, out, "total_cases", "bigint").collect()}
     assert got == EXPECTED_WITHOUT
+
+
+def test_text_lines_are_numbered_per_file_across_splits(spark, tmp_path):
+    from epicount.sources import read_text_lines
+
+    feed = tmp_path / "numbered"
+    feed.mkdir()
+    for name, n in (("a.csv", 3000), ("b.csv", 1700)):
+        (feed / name).write_text("".join(f"{name},{i:06d},{'x' * (i % 37)}\n" for i in range(1, n + 1)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        rows = read_text_lines(spark, str(feed)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(rows) == 4700
+    for r in rows:
+        name, number, _ = r["line"].split(",")
+        assert r["source_file"].endswith(name) and r["line_no"] == int(number)
+
+
+def test_landing_from_text_files_twice_keeps_one_row_per_line(spark, tmp_path):
+    from epicount.plans.landing import landing_reports_to_table
+    from epicount.sources import read_text_lines
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "day1.csv").write_text("\n".join(REPORT_LINES) + "\n")
+    table = str(tmp_path / "landed")
+    landing_reports_to_table(spark, read_text_lines(spark, str(feed)), table)
+    (feed / "day2.csv").write_text("\n".join(REPORT_LINES[:4]) + "\n")
+    landed = landing_reports_to_table(spark, read_text_lines(spark, str(feed)), table)
+    assert landed.count() == (len(REPORT_LINES) - 1) + 3
+    assert landed.where("problem IS NULL").count() == landed.count()
