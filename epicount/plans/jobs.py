@@ -47,16 +47,16 @@ from epicount.operators import (
 )
 from epicount.sinks import write_sorted_tsv, write_tuples
 from epicount.sources import population_fields, population_lines, report_fields, report_lines
-from epicount.workspace import path_exists, read_marker, rename, work_dir, write_marker
+from epicount.workspace import path_exists, read_marker, remove_own_folder, rename, work_dir, write_marker
 
 
 def skipped_report_lines(lines: DataFrame, start: object = DEFAULT_START, end: object = DEFAULT_END) -> DataFrame:
     """Every line a skipping text job leaves out as malformed, with the job and reason.
 
-    One row per (job, line): ``total_cases`` skips lines outside 2019 and the
-    aggregate labels that lack a location or a valid new_cases;
-    ``deaths_in_range`` skips lines in ``[start, end]`` that lack a location
-    or a valid new_deaths. Lines a job filters out on purpose (another year,
+    One row per (job, line). ``total_cases`` skips, among lines not dated in
+    2019 and without an aggregate label, those lacking a location or a valid
+    new_cases; ``deaths_in_range`` skips, among lines dated in
+    ``[start, end]``, those lacking a location or a valid new_deaths. Lines a job filters out on purpose (another year,
     a label, out of range) are not listed. Columns: job, source_file,
     line_no, date_text, location, new_cases_text, new_deaths_text, reason.
     """
@@ -138,20 +138,12 @@ def publish_once(
         write(staging)
         write_marker(spark, f"{staging}/_JOB", fingerprint)
     except BaseException:
-        _remove_own_folder(spark, staging)
+        remove_own_folder(spark, staging)
         raise
     rename(spark, staging, final)
     return True
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def _fingerprint(job: str, **args: object) -> str:
     return json.dumps({"job": job, **{k: str(v) for k, v in args.items()}}, sort_keys=True)
 

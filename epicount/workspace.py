@@ -71,6 +71,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created in the same run (a failed staging folder).
+
+    Never call it on a path that came from an argument, a setting or the data.
+    """
+    p, fs = _jvm_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under folder ``path`` (empty if none)."""
     p, fs = _jvm_path(spark, path)
