@@ -19,8 +19,9 @@ from epicount.sources import daily_reports
 # Relative standard deviation asked of the distinct-count sketch; the error
 # stays well inside 5% of the exact count.
 DISTINCT_RSD = 0.01
-# Accuracy of the quantile sketch: the rank error is at most 1/accuracy of n.
-QUANTILE_ACCURACY = 10000
+# Accuracy of the quantile sketch: the rank error is at most 1/accuracy of n,
+# ten times inside a 1% rank bound while keeping each location's sketch small.
+QUANTILE_ACCURACY = 1000
 
 
 def dated_rows(reports: DataFrame) -> DataFrame:
