@@ -78,9 +78,9 @@ def attach_population(
     ``winners`` must hold at most one row per key, so no fact row is
     multiplied. When its size is proven below ``max_broadcast_rows`` it is
     broadcast and the facts are never shuffled for the join; otherwise the
-    join is left to the planner (a shuffled join, with adaptive execution
-    splitting skewed keys). ``None`` skips the check and leaves the choice to
-    the planner.
+    join is shuffled with hot keys salted (:func:`salted_join`), or for a
+    stream a plain stream-static join. ``None`` skips the check and leaves
+    the choice to the planner.
 
     ``bounded_by`` is a table with at least as many rows as ``winners`` (the
     raw dimension they are computed from). Counting it needs no column
@@ -93,6 +93,9 @@ def attach_population(
         small_enough_to_broadcast(winners, max_broadcast_rows)
     ):
         return facts.join(F.broadcast(winners), on, "inner")
+    if facts.isStreaming:
+        # A stream cannot be counted ahead of time to find its hot keys.
+        return facts.join(winners, on, "inner")
     return salted_join(facts, winners, on)
 
 
