@@ -50,3 +50,27 @@ def sql_winners() -> str:
       FROM populations
       WHERE population IS NOT NULL AND trim(population) <> ''
     ) WHERE rn = 1"""
+
+
+def sql_unquote(c: str) -> str:
+    """A quoted field without its quotes (``""`` read as one quote)."""
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '\"(?:[^\"]|\"\")*\"') "
+        f"THEN replace(substr({c}, 2, length({c}) - 2), '\"\"', '\"') ELSE {c} END)"
+    )
+
+
+def sql_split_lines(table: str, keep: str) -> str:
+    """Non-blank lines of ``table`` with their raw fields as list ``fs`` (1-based).
+
+    A final carriage return is removed first; quote-free lines split on every
+    comma, others by the quote-aware pattern.
+    """
+    return f"""
+    SELECT {keep}, CASE WHEN contains(t, '"')
+                       THEN regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)
+                       ELSE string_split(t, ',') END AS fs
+    FROM (SELECT {keep}, CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1)
+                              ELSE line END AS t
+          FROM {table})
+    WHERE NOT regexp_full_match(t, '\\s*')"""
