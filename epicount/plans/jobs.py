@@ -45,6 +45,7 @@ from epicount.operators import (
     split_malformed,
     validate_date_range,
 )
+from epicount.plans.sqltext import sql_has_label, sql_population_line_winners, sql_report_line_rows
 from epicount.sinks import write_sorted_tsv, write_tuples
 from epicount.sources import population_fields, population_lines, report_fields, report_lines
 from epicount.workspace import path_exists, read_marker, remove_own_folder, rename, work_dir, write_marker
@@ -469,3 +470,28 @@ def write_tuple_results_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     out = work_dir(spark, "deaths_in_range_tuples")
     write_tuples(deaths_in_range(daily_reports(spark, tables_dir)), out, "location", "total_deaths")
     return spark.read.text(out).select(F.col("value").alias("line"))
+
+
+_NOT_2019 = "coalesce(year(report_date) <> 2019, true)"
+
+TOTAL_CASES_JOB_SQL = f"""
+SELECT location, CAST(SUM(cases) AS BIGINT) AS total_cases FROM ({sql_report_line_rows()})
+WHERE {_NOT_2019} AND NOT {sql_has_label()} AND location IS NOT NULL AND cases IS NOT NULL
+GROUP BY location"""
+
+TOTAL_CASES_WITH_AGGREGATES_JOB_SQL = f"""
+SELECT location, CAST(SUM(cases) AS BIGINT) AS total_cases FROM ({sql_report_line_rows()})
+WHERE {_NOT_2019} AND location IS NOT NULL AND cases IS NOT NULL
+GROUP BY location"""
+
+DEATHS_IN_RANGE_JOB_SQL = f"""
+SELECT location, CAST(SUM(deaths) AS BIGINT) AS total_deaths FROM ({sql_report_line_rows()})
+WHERE report_date BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}'
+  AND location IS NOT NULL AND deaths IS NOT NULL
+GROUP BY location"""
+
+CASES_PER_MILLION_JOB_SQL = f"""
+SELECT r.location, SUM(r.cases_number / NULLIF(w.population_value, 0) * 1000000) AS cases_per_million
+FROM ({sql_report_line_rows()}) r JOIN ({sql_population_line_winners()}) w ON r.location = w.location
+WHERE r.cases_number IS NOT NULL AND w.population_value IS NOT NULL
+GROUP BY r.location"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from epicount.functions import HEADER_LOCATION, count_value, number_value, strict_date, utc_day
 from epicount.operators import drop_headers, exclude_aggregates, exclude_year
+from epicount.plans.sqltext import sql_report_line_rows
 from epicount.sinks import latest_version, publish_version, read_latest
 from epicount.sources import daily_reports, populations, report_fields, report_lines
 from epicount.workspace import work_dir
@@ -311,3 +312,13 @@ SELECT location, CAST(SUM(v) AS BIGINT) AS total_cases FROM (
     AND NOT coalesce(contains(location, 'World') OR contains(location, 'International'), false)
 ) WHERE location IS NOT NULL AND v IS NOT NULL AND coalesce(year(d) <> 2019, true)
 GROUP BY location"""
+
+
+LANDING_REPORTS_TO_TABLE_SQL = f"""
+SELECT DISTINCT source_file, line_no, report_date, location, cases AS new_cases, deaths AS new_deaths,
+       NULLIF(concat_ws(';',
+         CASE WHEN report_date IS NULL THEN 'bad_date' END,
+         CASE WHEN location IS NULL OR trim(location) = '' THEN 'missing_location' END,
+         CASE WHEN cases IS NULL THEN 'bad_new_cases' END,
+         CASE WHEN deaths IS NULL THEN 'bad_new_deaths' END), '') AS problem
+FROM ({sql_report_line_rows()})"""

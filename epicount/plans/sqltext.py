@@ -74,3 +74,41 @@ def sql_split_lines(table: str, keep: str) -> str:
                               ELSE line END AS t
           FROM {table})
     WHERE NOT regexp_full_match(t, '\\s*')"""
+
+
+def sql_count_cr(c: str) -> str:
+    """Like :func:`sql_count`, trimming carriage returns as well as blanks."""
+    t = f"trim({c}, ' ' || chr(13))"
+    return f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END)"
+
+
+def sql_number_cr(c: str) -> str:
+    """Like :func:`sql_number`, trimming carriage returns as well as blanks."""
+    t = f"trim({c}, ' ' || chr(13))"
+    pattern = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    return (
+        f"(CASE WHEN regexp_full_match({t}, '{pattern}') "
+        f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END)"
+    )
+
+
+def sql_report_line_rows() -> str:
+    """Non-blank, non-header report lines as typed rows."""
+    return f"""
+    SELECT source_file, line_no, {sql_date('d_text')} AS report_date, location,
+           {sql_count_cr('nc')} AS cases, {sql_count_cr('nd')} AS deaths, {sql_number_cr('nc')} AS cases_number
+    FROM (SELECT source_file, line_no, {sql_unquote('fs[1]')} AS d_text, {sql_unquote('fs[2]')} AS location,
+                 {sql_unquote('fs[3]')} AS nc, {sql_unquote('fs[4]')} AS nd
+          FROM ({sql_split_lines('report_lines', 'source_file, line_no')}))
+    WHERE location IS DISTINCT FROM 'location'"""
+
+
+def sql_population_line_winners() -> str:
+    """Per location, the highest-seq usable population line, as a number."""
+    return f"""
+    SELECT location, {sql_number_cr('population')} AS population_value FROM (
+      SELECT location, population, row_number() OVER (PARTITION BY location ORDER BY seq DESC) AS rn
+      FROM (SELECT seq, len(fs) AS n, {sql_unquote('fs[2]')} AS location, {sql_unquote('fs[5]')} AS population
+            FROM ({sql_split_lines('population_lines', 'seq')}))
+      WHERE n >= 5 AND trim(population) <> '' AND location IS DISTINCT FROM 'location')
+    WHERE rn = 1"""
