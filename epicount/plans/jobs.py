@@ -45,7 +45,16 @@ from epicount.operators import (
     split_malformed,
     validate_date_range,
 )
-from epicount.plans.sqltext import sql_has_label, sql_population_line_winners, sql_report_line_rows
+from epicount.plans.sqltext import (
+    sql_count_cr,
+    sql_date,
+    sql_has_label,
+    sql_population_line_winners,
+    sql_report_line_rows,
+    sql_split_lines,
+    sql_unquote,
+)
+from epicount.plans.totals import DEATHS_IN_RANGE_SQL, TOTAL_CASES_SQL
 from epicount.sinks import write_sorted_tsv, write_tuples
 from epicount.sources import population_fields, population_lines, report_fields, report_lines
 from epicount.workspace import path_exists, read_marker, remove_own_folder, rename, work_dir, write_marker
@@ -495,3 +504,34 @@ SELECT r.location, SUM(r.cases_number / NULLIF(w.population_value, 0) * 1000000)
 FROM ({sql_report_line_rows()}) r JOIN ({sql_population_line_winners()}) w ON r.location = w.location
 WHERE r.cases_number IS NOT NULL AND w.population_value IS NOT NULL
 GROUP BY r.location"""
+
+WRITE_TSV_RESULTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY encode(location)) AS position,
+       location || chr(9) || CAST(total_cases AS VARCHAR) AS line
+FROM ({TOTAL_CASES_SQL})"""
+
+WRITE_TUPLE_RESULTS_SQL = f"""
+SELECT '(' || location || ',' || CAST(total_deaths AS VARCHAR) || ')' AS line
+FROM ({DEATHS_IN_RANGE_SQL})"""
+
+_RAW_LINE_FIELDS = """
+    SELECT source_file, line_no, {d} AS date_text, {l} AS location, {c} AS new_cases_text, {n} AS new_deaths_text
+    FROM ({split})"""
+
+QUARANTINE_REPORT_LINES_SQL = f"""
+WITH raw AS ({_RAW_LINE_FIELDS.format(
+    d=sql_unquote('fs[1]'), l=sql_unquote('fs[2]'), c=sql_unquote('fs[3]'), n=sql_unquote('fs[4]'),
+    split=sql_split_lines('report_lines', 'source_file, line_no'))}),
+typed AS (
+  SELECT *, {sql_date('date_text')} AS d, {sql_count_cr('new_cases_text')} AS c,
+         {sql_count_cr('new_deaths_text')} AS k
+  FROM raw WHERE location IS DISTINCT FROM 'location')
+SELECT 'total_cases' AS job, source_file, line_no, date_text, location, new_cases_text, new_deaths_text,
+       CASE WHEN location IS NULL THEN 'missing_location' ELSE 'bad_new_cases' END AS reason
+FROM typed
+WHERE coalesce(year(d) <> 2019, true) AND NOT {sql_has_label()} AND (location IS NULL OR c IS NULL)
+UNION ALL
+SELECT 'deaths_in_range', source_file, line_no, date_text, location, new_cases_text, new_deaths_text,
+       CASE WHEN location IS NULL THEN 'missing_location' ELSE 'bad_new_deaths' END
+FROM typed
+WHERE d BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}' AND (location IS NULL OR k IS NULL)"""
