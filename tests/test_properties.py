@@ -146,9 +146,7 @@ def test_name_variants_match_python_normalisation(spark, odd):
         groups[norm].add(loc)
         rows[norm] += 1
     expected = {k: (sorted(v, key=lambda s: s.encode()), rows[k]) for k, v in groups.items() if len(v) >= 2}
-    got = {
-        r["normalized"]: (list(r["variants"]), r["n_rows"])
-        for r in quality.location_name_variants(daily_reports(spark, odd)).collect()
-    }
+    rows = quality.location_name_variants(daily_reports(spark, odd)).collect()
+    got = {r["normalized"]: (list(r["variants"]), r["n_rows"]) for r in rows}
     assert got == expected
-    assert all(n == len(v) for (v, _), n in zip(got.values(), [len(v) for v, _ in got.values()]))
+    assert all(r["n_variants"] == len(r["variants"]) for r in rows)
