@@ -14,8 +14,9 @@ from epicount.operators import (
     drop_headers,
     filter_date_range,
     latest_population,
+    sum_counts,
 )
-from epicount.plans.sqltext import NOT_HEADER, sql_date, sql_number, sql_winners
+from epicount.plans.sqltext import NOT_HEADER, sql_count, sql_date, sql_number, sql_winners
 from epicount.sources import daily_reports, populations
 
 
@@ -154,6 +155,39 @@ def top_locations_by_cases_per_million_from_tables(spark: SparkSession, tables_d
     return top_locations_by_cases_per_million(daily_reports(spark, tables_dir), populations(spark, tables_dir))
 
 
+def cases_per_region(reports: DataFrame, pops: DataFrame) -> DataFrame:
+    """New cases and cases per million rolled up to the region of each location.
+
+    Cases are summed per location first (valid counts, headers dropped, map-
+    side combined), then joined to the winning population row, whose
+    region_name and numeric population place the location in its region. A
+    region's cases_per_million is its cases over the summed population of
+    its reporting locations, times a million (NULL when that is 0).
+    Columns: region_name, n_locations, total_cases, population,
+    cases_per_million.
+    """
+    per_location = sum_counts(drop_headers(reports), "new_cases", "total_cases")
+    winners = latest_population(pops).where(F.col("population_value").isNotNull())
+    regions = winners.join(
+        pops.select("location", "seq", "region_name"), ["location", "seq"]
+    ).select("location", "region_name", "population_value")
+    joined = per_location.join(regions, "location")
+    return (
+        joined.groupBy("region_name")
+        .agg(
+            F.count(F.lit(1)).alias("n_locations"),
+            F.sum("total_cases").alias("total_cases"),
+            F.sum("population_value").alias("population"),
+        )
+        .withColumn("cases_per_million", rate_per("total_cases", "population"))
+    )
+
+
+def cases_per_region_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`cases_per_region` over ``daily_reports`` and ``populations``."""
+    return cases_per_region(daily_reports(spark, tables_dir), populations(spark, tables_dir))
+
+
 def lookup_population(reports: DataFrame, pops: DataFrame) -> DataFrame:
     """Attach the winning population text to each report row with one.
 
@@ -287,3 +321,19 @@ SELECT location, COUNT(*) AS n_rows, COUNT(DISTINCT trim(population)) AS n_value
        arg_max(population, seq) AS winner
 FROM populations WHERE population IS NOT NULL AND trim(population) <> ''
 GROUP BY location HAVING COUNT(DISTINCT trim(population)) >= 2"""
+
+CASES_PER_REGION_SQL = f"""
+WITH per_loc AS (
+  SELECT location, CAST(SUM(v) AS BIGINT) AS total_cases
+  FROM (SELECT location, {sql_count('new_cases')} AS v FROM daily_reports WHERE {NOT_HEADER})
+  WHERE location IS NOT NULL AND v IS NOT NULL GROUP BY location
+), regions AS (
+  SELECT w.location, p.region_name, w.population_value
+  FROM ({sql_winners()}) w JOIN populations p ON p.location = w.location AND p.seq = w.seq
+  WHERE w.population_value IS NOT NULL
+)
+SELECT region_name, COUNT(*) AS n_locations, CAST(SUM(total_cases) AS BIGINT) AS total_cases,
+       SUM(population_value) AS population,
+       CAST(SUM(total_cases) AS DOUBLE) / NULLIF(SUM(population_value), 0) * 1000000 AS cases_per_million
+FROM per_loc JOIN regions USING (location)
+GROUP BY region_name"""
