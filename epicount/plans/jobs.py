@@ -124,6 +124,27 @@ def population_winners_from_lines(lines: DataFrame) -> DataFrame:
     return winner.withColumn("population_value", number_value("population", strip_cr=True))
 
 
+def _surely_clean(measure_field: int) -> str:
+    """Pattern of a quote-free line whose location is present and whose field
+    ``measure_field`` is a signed run of at most 18 digits (so within BIGINT).
+
+    Such a line can never be skipped for a missing location or a malformed
+    measure, so a quarantine pass need not split and type it.
+    """
+    before = "[^,\"]*," * measure_field
+    return f"^{before}[ \\r]*[+-]?[0-9]{{1,18}}[ \\r]*(,[^\"]*)?\\z"
+
+
+def _suspect_lines(lines: DataFrame, measure_field: int) -> DataFrame:
+    """Lines that might be skipped as malformed: all but the surely clean ones.
+
+    One pattern test per line in the scan replaces the full split for the
+    (usually few) lines that are clean, so writing the quarantine costs far
+    less than a second full parse.
+    """
+    return lines.where(~F.col("line").rlike(_surely_clean(measure_field)))
+
+
 def _quarantine_columns(rejected: DataFrame) -> DataFrame:
     ids = [c for c in ("source_file", "line_no") if c in rejected.columns]
     return rejected.select(*ids, "date_text", "location", "new_cases_text", "new_deaths_text", "reason")
@@ -188,12 +209,14 @@ def total_cases_job(
     """
     step = after_step or (lambda name: None)
     step("validate")
-    rows = report_rows(lines).where(~in_year("date_text", year))
-    if not include_aggregates:
-        rows = rows.where(~has_label("location", labels))
-    good, rejected = split_malformed(
-        rows, [(F.col("location").isNull(), "missing_location"), (F.col("cases").isNull(), "bad_new_cases")]
-    )
+    checks = [(F.col("location").isNull(), "missing_location"), (F.col("cases").isNull(), "bad_new_cases")]
+
+    def kept(some_lines: DataFrame) -> DataFrame:
+        rows = report_rows(some_lines).where(~in_year("date_text", year))
+        return rows if include_aggregates else rows.where(~has_label("location", labels))
+
+    good, _ = split_malformed(kept(lines), checks)
+    _, rejected = split_malformed(kept(_suspect_lines(lines, 2)), checks)
     fp = _fingerprint("total_cases", source=source, include_aggregates=include_aggregates, year=year)
     _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
     step("quarantine")
@@ -227,10 +250,9 @@ def deaths_in_range_job(
     and quarantined. Writes sorted ``location<TAB>total_deaths`` lines.
     """
     validate_date_range(start, end)
-    good, rejected = split_malformed(
-        _deaths_rows(lines, start, end),
-        [(F.col("location").isNull(), "missing_location"), (F.col("deaths").isNull(), "bad_new_deaths")],
-    )
+    checks = [(F.col("location").isNull(), "missing_location"), (F.col("deaths").isNull(), "bad_new_deaths")]
+    good, _ = split_malformed(_deaths_rows(lines, start, end), checks)
+    _, rejected = split_malformed(_deaths_rows(_suspect_lines(lines, 3), start, end), checks)
     fp = _fingerprint("deaths_in_range", source=source, start=start, end=end)
     _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
     totals = good.groupBy("location").agg(F.sum("deaths").alias("total_deaths"))
