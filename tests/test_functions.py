@@ -61,6 +61,7 @@ def test_utc_day_ignores_session_time_zone(spark):
 
 
 def test_report_fields_split_quotes_and_missing_fields(spark):
+    # Made-up lines for the test: quoting, a BOM, short, blank and junk lines.
     lines = [
         "﻿date,location,new_cases,new_deaths,total_cases,total_deaths",
         '2020-03-10,"Alder, North",8,1,80,10',

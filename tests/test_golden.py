@@ -18,6 +18,7 @@ from epicount.plans.totals import deaths_in_range, total_cases
 from epicount.sources import report_fields
 from tests.helpers import lines_df, population_lines_df
 
+# A made-up feed for the test; locations and counts are invented.
 REPORT_LINES = [
     "date,location,new_cases,new_deaths",
     "2019-12-31,Alpha,5,1",
@@ -35,6 +36,7 @@ REPORT_LINES = [
     "2020-03-10,World,100,10",
 ]
 
+# Made-up population lines for the test.
 POPULATION_LINES = [
     "c0,location,c2,c3,population",
     "x,Alpha,x,x,4000000",

@@ -19,6 +19,7 @@ from tests.test_golden import POPULATION_LINES
 
 FAIL = "fail"
 
+# Made-up report lines for the test, each with one deliberate defect.
 CASES = [
     ("", (None, None, None, None, None)),
     ("2020-03-10,Alpha,n/a,2", (None, 2, 2, None, FAIL)),
@@ -36,6 +37,7 @@ CASES = [
     ("2020-03-10,New World,8,1", (None, 1, 1, None, None)),
 ]
 
+# Made-up population lines for the test, appended one at a time.
 POPULATION_CASES = [
     ("x,Alpha,x,x,many", (None, FAIL)),
     ("x,Alpha,x,x,0", ("null", "null")),

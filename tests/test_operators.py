@@ -18,6 +18,7 @@ from epicount.operators import (
 )
 from tests.helpers import reports_df
 
+# Made-up report rows for the test, including malformed ones.
 ROWS = [
     ("2019-12-31", "Alpha", "5", "1"),
     ("2019-12-3x", "Alpha", "6", "0"),
