@@ -147,6 +147,34 @@ def weekly_new_cases_per_location_from_tables(spark: SparkSession, tables_dir: s
     return weekly_new_cases_per_location(daily_reports(spark, tables_dir))
 
 
+def weekly_deaths_per_case(reports: DataFrame) -> DataFrame:
+    """Deaths over cases per location and Monday-based week.
+
+    Rows need a real date, a location and both counts valid (as for
+    deaths_per_case); deaths_per_case is NULL when the week's cases are zero
+    or negative. Columns: week_start, location, new_cases, new_deaths,
+    deaths_per_case.
+    """
+    rows = dated_rows(reports).where(F.col("new_cases").isNotNull() & F.col("new_deaths").isNotNull())
+    weekly = (
+        rows.withColumn("week_start", week_start("report_date"))
+        .groupBy("week_start", "location")
+        .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+    )
+    return weekly.withColumn(
+        "deaths_per_case",
+        F.when(
+            F.col("new_cases") > 0,
+            F.try_divide(F.col("new_deaths").cast("double"), F.col("new_cases").cast("double")),
+        ),
+    )
+
+
+def weekly_deaths_per_case_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`weekly_deaths_per_case` over ``daily_reports``."""
+    return weekly_deaths_per_case(daily_reports(spark, tables_dir))
+
+
 def peak_day_per_location(reports: DataFrame) -> DataFrame:
     """Each location's day with the most new cases (earliest on ties).
 
@@ -253,3 +281,11 @@ SELECT location, report_date AS peak_date, daily_cases AS peak_cases, n_days FRO
          COUNT(*) OVER (PARTITION BY location) AS n_days
   FROM ({_DAILY_CASES})
 ) WHERE rn = 1"""
+
+WEEKLY_DEATHS_PER_CASE_SQL = f"""
+SELECT week_start, location, new_cases, new_deaths,
+       CASE WHEN new_cases > 0 THEN CAST(new_deaths AS DOUBLE) / CAST(new_cases AS DOUBLE) END AS deaths_per_case
+FROM (
+  SELECT CAST(date_trunc('week', report_date) AS DATE) AS week_start, location,
+         CAST(SUM(c) AS BIGINT) AS new_cases, CAST(SUM(d) AS BIGINT) AS new_deaths
+  FROM ({_DATED_ROWS}) WHERE c IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2)"""
