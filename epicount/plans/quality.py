@@ -306,3 +306,13 @@ SELECT source_file, line_no, bad_date, bad_location, bad_new_cases, bad_new_deat
          {sql_count('new_deaths')} IS NULL AS bad_new_deaths
   FROM daily_reports WHERE {NOT_HEADER})
 WHERE bad_date OR bad_location OR bad_new_cases OR bad_new_deaths"""
+
+# DuckDB's trim removes spaces only, where the query strips all outer white
+# space; the two agree on feeds whose outer blanks are spaces.
+LOCATION_NAME_VARIANTS_SQL = f"""
+SELECT normalized, COUNT(*) AS n_variants, list_sort(list(location)) AS variants, SUM(n) AS n_rows
+FROM (
+  SELECT location, lower(trim(nfc_normalize(location))) AS normalized, COUNT(*) AS n
+  FROM daily_reports WHERE {NOT_HEADER} AND location IS NOT NULL
+  GROUP BY location)
+GROUP BY normalized HAVING COUNT(*) >= 2"""
