@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from epicount.functions import HEADER_LOCATION, count_value, number_value, strict_date, utc_day
 from epicount.operators import drop_headers, exclude_aggregates, exclude_year
 from epicount.plans.sqltext import sql_report_line_rows
-from epicount.sinks import latest_version, publish_version, read_latest
+from epicount.sinks import publish_version, read_latest, read_latest_versioned
 from epicount.sources import daily_reports, populations, report_fields, report_lines
 from epicount.workspace import work_dir
 
@@ -84,8 +84,7 @@ def landing_reports_to_table(spark: SparkSession, lines: DataFrame, table_dir: s
     Returns the new current version of the table.
     """
     incoming = land_report_lines(lines)
-    current = latest_version(spark, table_dir)
-    existing = read_latest(spark, table_dir, LANDED_SCHEMA)
+    current, existing = read_latest_versioned(spark, table_dir, LANDED_SCHEMA)
     merged = upsert_by_key(existing.select(*incoming.columns), incoming, KEY)
     publish_version(merged, table_dir, (current or 0) + 1)
     return read_latest(spark, table_dir)
@@ -140,8 +139,7 @@ def merge_contributions(spark: SparkSession, contributions: DataFrame, store_dir
     plus the batch's file rows (one per file, so no deduplication pass);
     only the totals need a shuffle. Returns the version published.
     """
-    current = latest_version(spark, store_dir)
-    store = read_latest(spark, store_dir, TOTALS_STORE_SCHEMA)
+    current, store = read_latest_versioned(spark, store_dir, TOTALS_STORE_SCHEMA)
     # A sort-merge join needs no separate broadcast job per merge and holds
     # for a ledger of any size.
     merged_files = store.where(F.col("kind") == F.lit("file")).select("source_file").hint("merge")
@@ -259,8 +257,8 @@ def merge_population_batch(spark: SparkSession, rows: DataFrame, table_dir: str)
     the highest seq per location wins, whether it is stored or new, so
     applying a batch again changes nothing. Returns the version published.
     """
-    current = latest_version(spark, table_dir)
-    stored = read_latest(spark, table_dir, POPULATION_TABLE_SCHEMA).select("location", "seq", "population")
+    current, stored = read_latest_versioned(spark, table_dir, POPULATION_TABLE_SCHEMA)
+    stored = stored.select("location", "seq", "population")
     usable = rows.where(F.col("population").isNotNull() & (F.trim("population") != F.lit(""))).select(
         "location", "seq", "population"
     )

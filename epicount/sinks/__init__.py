@@ -1,6 +1,6 @@
 """Writing results: text lines, and tables published atomically by version."""
 
-from epicount.sinks.tables import latest_version, publish_version, read_latest
+from epicount.sinks.tables import latest_version, publish_version, read_latest, read_latest_versioned
 from epicount.sinks.text import (
     commit_output,
     read_text_output,
@@ -15,6 +15,7 @@ __all__ = [
     "latest_version",
     "publish_version",
     "read_latest",
+    "read_latest_versioned",
     "read_text_output",
     "tsv_line",
     "tuple_line",

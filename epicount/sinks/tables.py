@@ -52,6 +52,19 @@ def publish_version(df: DataFrame, table_dir: str, version: int) -> str:
     return path
 
 
+def read_latest_versioned(
+    spark: SparkSession, table_dir: str, schema: str, before: int | None = None
+) -> tuple[int | None, DataFrame]:
+    """(latest complete version or None, its content) from one listing.
+
+    An absent table reads as an empty DataFrame of ``schema``.
+    """
+    found = _latest_complete(spark, table_dir, before)
+    if found is None:
+        return None, spark.createDataFrame([], schema)
+    return found[0], spark.read.schema(schema).parquet(found[1])
+
+
 def read_latest(
     spark: SparkSession, table_dir: str, schema: str | None = None, before: int | None = None
 ) -> DataFrame | None:
