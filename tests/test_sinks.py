@@ -42,3 +42,21 @@ def test_publish_once_leaves_nothing_when_the_write_fails(spark, tmp_path):
     with pytest.raises(RuntimeError):
         publish_once(spark, out, "run", failing)
     assert list(tmp_path.iterdir()) == []
+
+
+def test_keyed_upsert_replayed_batch_counts_once(spark, tmp_path):
+    from epicount.streaming import KeyedUpsert, read_upserted
+
+    schema = "location STRING, total_cases BIGINT"
+    table = str(tmp_path / "totals")
+    sink = KeyedUpsert(table, ["location"], schema)
+    first = spark.createDataFrame([("A", 5), ("B", 1)], schema)
+    second = spark.createDataFrame([("A", 7), ("C", 2)], schema)
+    sink(first, 0)
+    sink(second, 1)
+    sink(second, 1)  # the same micro-batch again, as after a failure before its commit
+    got = {r["location"]: r["total_cases"] for r in read_upserted(spark, table, schema).collect()}
+    assert got == {"A": 7, "B": 1, "C": 2}
+    sink(first, 0)  # a replay of an old batch writes its own version, never the current one
+    got = {r["location"]: r["total_cases"] for r in read_upserted(spark, table, schema).collect()}
+    assert got == {"A": 7, "B": 1, "C": 2}
