@@ -60,3 +60,13 @@ def test_keyed_upsert_replayed_batch_counts_once(spark, tmp_path):
     sink(first, 0)  # a replay of an old batch writes its own version, never the current one
     got = {r["location"]: r["total_cases"] for r in read_upserted(spark, table, schema).collect()}
     assert got == {"A": 7, "B": 1, "C": 2}
+
+
+def test_work_folders_live_under_the_session_checkpoint_dir(spark):
+    from epicount.workspace import ensure_checkpoint_dir, path_exists, work_dir
+
+    base = ensure_checkpoint_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir()
+    a, b = work_dir(spark, "job"), work_dir(spark, "job")
+    assert a != b and a.startswith(base.rstrip("/") + "/") and b.startswith(base.rstrip("/") + "/")
+    assert not path_exists(spark, a)
