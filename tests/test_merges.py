@@ -49,3 +49,18 @@ def test_replay_equals_total_over_distinct_lines(spark, odd, tmp_path):
     landing.replay_load_days(spark, reports, store, retry_first=True)
     expected = total_cases(reports.dropDuplicates(["source_file", "line_no"]))
     assert_same_rows(landing.stored_totals(spark, store).toPandas(), expected.toPandas())
+
+
+def test_daily_merges_of_single_load_days(spark, sf0001, tmp_path):
+    from epicount.plans.totals import total_cases
+
+    reports = daily_reports(spark, sf0001)
+    days = landing.load_days(reports)[:3]
+    store = str(tmp_path / "store")
+    for day in days:
+        landing.merge_total_cases_batch(spark, landing.batch_of_day(reports, day), store)
+    landing.merge_total_cases_batch(spark, landing.batch_of_day(reports, days[-1]), store)
+    picked = reports.where(
+        F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400)).isin(days)
+    ).dropDuplicates(["source_file", "line_no"])
+    assert_same_rows(landing.stored_totals(spark, store).toPandas(), total_cases(picked).toPandas())
