@@ -98,3 +98,20 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
     assert got == sorted(tuple(r) for r in facts.join(dim, "location").collect())
     plan = salted_join(facts, dim, "location", buckets=4, share=0.5)
     assert "_salt" not in plan.columns
+
+
+def test_number_rows_of_nothing_is_empty(spark):
+    empty = spark.createDataFrame([], "location STRING, total_cases BIGINT")
+    out = number_rows(empty, "location")
+    assert out.columns == ["position", "location", "total_cases"]
+    assert out.count() == 0
+
+
+def test_sorted_tsv_of_nothing_is_one_empty_file(spark, tmp_path):
+    from epicount.sinks import write_sorted_tsv
+
+    empty = spark.createDataFrame([], "location STRING, total_cases BIGINT")
+    out = tmp_path / "empty"
+    write_sorted_tsv(empty, str(out), "location", "total_cases")
+    parts = [p for p in out.iterdir() if p.name.startswith("part-")]
+    assert len(parts) <= 1 and all(p.read_text() == "" for p in parts)
