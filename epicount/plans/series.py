@@ -123,6 +123,30 @@ def rolling_7day_average_cases_from_tables(spark: SparkSession, tables_dir: str)
     return rolling_7day_average_cases(daily_reports(spark, tables_dir))
 
 
+def growth_7day_per_location(reports: DataFrame) -> DataFrame:
+    """Week-over-week growth of each location's seven-day average of new cases.
+
+    For a day with reports, avg_7d covers that day and the six before it and
+    prev_avg_7d the seven days before those (days without rows count as 0);
+    growth is avg_7d / prev_avg_7d - 1, NULL where prev_avg_7d is 0. Both
+    averages are range windows over the daily sums, one row per day and
+    location. Columns: report_date, location, avg_7d, prev_avg_7d, growth.
+    """
+    daily = daily_case_sums(reports).withColumn("_day", F.unix_date("report_date"))
+    by_day = Window.partitionBy("location").orderBy("_day")
+    cur = F.sum("daily_cases").over(by_day.rangeBetween(-6, 0)) / F.lit(7.0)
+    prev = F.coalesce(F.sum("daily_cases").over(by_day.rangeBetween(-13, -7)), F.lit(0)) / F.lit(7.0)
+    averaged = daily.select("report_date", "location", cur.alias("avg_7d"), prev.alias("prev_avg_7d"))
+    return averaged.withColumn(
+        "growth", F.when(F.col("prev_avg_7d") != 0, F.col("avg_7d") / F.col("prev_avg_7d") - F.lit(1.0))
+    )
+
+
+def growth_7day_per_location_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`growth_7day_per_location` over ``daily_reports``."""
+    return growth_7day_per_location(daily_reports(spark, tables_dir))
+
+
 def week_start(date: str | Column) -> Column:
     """The Monday on or before a date."""
     d = F.col(date) if isinstance(date, str) else date
@@ -289,3 +313,14 @@ FROM (
   SELECT CAST(date_trunc('week', report_date) AS DATE) AS week_start, location,
          CAST(SUM(c) AS BIGINT) AS new_cases, CAST(SUM(d) AS BIGINT) AS new_deaths
   FROM ({_DATED_ROWS}) WHERE c IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2)"""
+
+GROWTH_7DAY_PER_LOCATION_SQL = f"""
+SELECT report_date, location, avg_7d, prev_avg_7d,
+       CASE WHEN prev_avg_7d <> 0 THEN avg_7d / prev_avg_7d - 1 END AS growth
+FROM (
+  SELECT a.report_date, a.location,
+         SUM(CASE WHEN b.report_date >= a.report_date - 6 THEN b.daily_cases ELSE 0 END) / 7.0 AS avg_7d,
+         SUM(CASE WHEN b.report_date < a.report_date - 6 THEN b.daily_cases ELSE 0 END) / 7.0 AS prev_avg_7d
+  FROM ({_DAILY_CASES}) a JOIN ({_DAILY_CASES}) b
+    ON a.location = b.location AND b.report_date BETWEEN a.report_date - 13 AND a.report_date
+  GROUP BY a.report_date, a.location)"""
