@@ -158,8 +158,11 @@ def probabilities(net: Network, texts: list[bytes]) -> np.ndarray:
     return total / np.maximum(sizes, 1)[:, None]
 
 
-def language(text: Column, net: Network) -> Column:
-    """Struct of lang_pred and score: the most probable language and its probability."""
+def language(text: Column, net: Network | None) -> Column:
+    """Struct of lang_pred and score: the most probable language and its probability.
+
+    Without a network texts with a letter get a null language.
+    """
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
@@ -169,7 +172,9 @@ def language(text: Column, net: Network) -> Column:
                 "lang_pred": np.array(net.languages, object)[best], "score": np.minimum(p[np.arange(len(p)), best], 1.0)
             })
 
-    known = F.pandas_udf(predict, "lang_pred string, score double")(text)
+    known = F.lit(None).cast("struct<lang_pred:string,score:double>")
+    if net is not None:
+        known = F.pandas_udf(predict, "lang_pred string, score double")(text)
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), known).otherwise(
         F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     )
@@ -180,12 +185,13 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
-def fitted(docs: DataFrame, per_language: int = 400, most: int = 20_000) -> Network:
+def fitted(docs: DataFrame, per_language: int = 400, most: int = 20_000) -> Network | None:
     """Train on documents that are not held out and have a language and a letter.
 
     The sample is bounded: about ``per_language`` documents of each language,
     chosen by a hash of the id, at most ``most`` in all, and of each at most
-    2,000 characters from a place that the hash chooses.
+    2,000 characters from a place that the hash chooses. Without any such
+    document there is no network.
     """
     usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").count()
@@ -196,25 +202,22 @@ def fitted(docs: DataFrame, per_language: int = 400, most: int = 20_000) -> Netw
         .select("lang", F.substring("text", place, F.lit(2000)).alias("part")).limit(most).collect()
     )
     rows = sorted((r.lang, r.part.encode("utf-8")) for r in sample if r.part)
-    if not rows:
-        raise ValueError("no labelled text to learn from")
-    return train([t for _, t in rows], [la for la, _ in rows])
+    return train([t for _, t in rows], [la for la, _ in rows]) if rows else None
 
 
 def identified(docs: DataFrame, net: Network | None = None) -> DataFrame:
     """``docs`` with the predicted language ``lang_pred`` and its probability ``score``.
 
     The prediction uses the text alone. Null texts and texts without a letter
-    get ``und`` with score 0. Without ``net`` one is trained on ``docs``. Input
-    columns of the two names are replaced. An empty table gives an empty result.
+    get ``und`` with score 0. Without ``net`` one is trained on ``docs``; if
+    these have no labelled text, other texts get a null language with score 0.
+    Input columns of the two names are replaced. An empty table gives an empty
+    result.
     """
-    if net is None:
-        if docs.isEmpty():
-            return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-        net = fitted(docs)
+    net = net or fitted(docs)
     found = spare_name(docs, "found")
     return docs.withColumn(found, language(F.col("text"), net)).withColumns(
-        {"lang_pred": F.col(found).lang_pred, "score": F.col(found).score}
+        {"lang_pred": F.col(found).lang_pred, "score": F.coalesce(F.col(found).score, F.lit(0.0))}
     ).drop(found)
 
 
