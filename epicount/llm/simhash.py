@@ -30,6 +30,7 @@ from epicount.sources.tables import read_table
 
 SEED = 42
 BITS = 64
+LEAST_WIDTH = 12  # bits of the shortest beginnings that variants are matched by
 BLOCK = 1 << 16  # shingles hashed at a time, which bounds memory for long texts
 
 
@@ -64,7 +65,7 @@ def fingerprint(text: Column, shingle: int = 4) -> Column:
 
 
 def near_duplicates(
-    spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4, group_rows: int = 8192
+    spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4, group_rows: int = 32768
 ) -> DataFrame:
     """Group documents whose fingerprints link at ``max_bits`` or fewer differing bits.
 
@@ -115,8 +116,9 @@ def links(spark: SparkSession, prints: DataFrame, max_bits: int, group_rows: int
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be even and not negative")
     radius = max_bits // 2
-    n, width = prints.count(), 4
-    while width < 24 and n * _ball(width, radius) > group_rows * 2**width:
+    # Beginnings are long enough for groups to have a quarter of that on average.
+    n, width = prints.count(), LEAST_WIDTH
+    while width < 24 and 4 * n * _ball(width, radius) > group_rows * 2**width:
         width += 1
     rows = prints.select("simhash", F.lit(0).cast("long").alias("start"), F.lit(radius).alias("flips"))
     rows, edges = _lengthen(rows, 0, width, radius), None
