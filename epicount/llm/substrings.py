@@ -130,14 +130,16 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     paths = stored(
         spark, docs.where("doc_id is not null").select("doc_id", "content", F.inline(split("text"))), "paths"
     )
+    # Grouped tables are written before they are joined: Spark can split the
+    # rows of a very frequent key only in a join of its own.
     anchors = paths.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
         (F.min("path") < F.max("path")).alias("branches"),
     )
-    shared = stored(
-        spark, paths.join(anchors.where("first_id < last_id").drop("last_id"), "anchor"), "shared-paths"
-    )
+    anchors = stored(spark, anchors.where("first_id < last_id").drop("last_id"), "anchors")
+    shared = stored(spark, paths.join(anchors, "anchor"), "shared-paths")
     heads = shared.where("branches").groupBy("anchor", "path").agg(F.min("doc_id").alias("head_id"))
+    heads = stored(spark, heads, "heads")
     forks = stored(spark, shared.where("branches").join(heads, ["anchor", "path"]), "forks")
     whole = shared.where("not branches and doc_id > first_id").union(
         forks.where("doc_id > head_id").select(shared.columns)
@@ -154,7 +156,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
         "edges",
     )
     earliest = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    single = edges.join(earliest.where("first_id < last_id"), ["anchor", "edge"]).where("doc_id > first_id")
+    earliest = stored(spark, earliest.where("first_id < last_id"), "earliest")
+    single = edges.join(earliest, ["anchor", "edge"]).where("doc_id > first_id")
     return whole.select("doc_id", "content", "start", "length").union(
         single.select("doc_id", "content", "start", F.lit(1).alias("length"))
     )
