@@ -34,7 +34,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How a byte is written as a character: letters without any special meaning to
 # SentencePiece.
 CHARACTERS = [chr(0x4E00 + byte) for byte in range(256)]
-REMEMBERED = 300_000  # pre-tokens whose ids a worker keeps
+REMEMBERED = 200_000  # pre-tokens whose ids a worker keeps
 # Field values of the SentencePiece model format.
 PIECE_NORMAL, PIECE_UNKNOWN, MODEL_BPE = 1, 2, 2
 
@@ -138,9 +138,11 @@ def encode(text: Column, codec: Codec) -> Column:
     """ARRAY<INT> of the token ids of a text."""
 
     def ids(texts: pa.Array) -> pa.Array:
-        rows = [codec.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, rows)], dtype=np.int64) // 4
-        return pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(rows), np.int32))
+        packed, ends = bytearray(), [0]
+        for text in texts:
+            packed += codec.encode(text.as_py())
+            ends.append(len(packed) // 4)
+        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(packed, np.int32))
 
     # Marked as not deterministic so that Spark runs it once per row even where
     # the ids are used twice.
