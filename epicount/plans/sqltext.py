@@ -68,7 +68,7 @@ def sql_split_lines(table: str, keep: str) -> str:
     """
     return f"""
     SELECT {keep}, CASE WHEN contains(t, '"')
-                       THEN regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1)
+                       THEN regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1)
                        ELSE string_split(t, ',') END AS fs
     FROM (SELECT {keep}, CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1)
                               ELSE line END AS t

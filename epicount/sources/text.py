@@ -17,12 +17,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# One field per match: either a quoted field followed by a comma or the end of
-# the line, or a run of non-comma characters. Each match after the first
-# starts at the comma that separates it from the previous field.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|\z)|[^,]*)'
+# One field per match, with the comma in front of it (the line gets one for its
+# first field): either a quoted field followed by a comma or the end of the
+# line, or a run of non-comma characters. The possessive repeats never go back,
+# so the length of a quoted field is not limited by the stack.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 # A whole field written in quotes.
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"\z'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 
 def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
@@ -76,7 +77,7 @@ def split_csv_line(line: str | Column) -> Column:
     same fields on a line without quotes.
     """
     c = _strip_final_cr(F.col(line) if isinstance(line, str) else line)
-    return F.when(c.contains('"'), F.regexp_extract_all(c, F.lit(FIELD_PATTERN), 1)).otherwise(
+    return F.when(c.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(FIELD_PATTERN), 1)).otherwise(
         F.split(c, ",", -1)
     )
 

@@ -14,6 +14,8 @@ import itertools
 import pytest
 
 from epicount.plans import jobs
+from epicount.sources import population_fields, report_fields
+from tests import bruteforce
 from tests.helpers import lines_df, population_lines_df
 from tests.test_golden import POPULATION_LINES
 
@@ -102,3 +104,22 @@ def test_failed_job_leaves_no_output(spark, tmp_path):
         jobs.deaths_in_range_failfast_job(spark, lines_df(spark, ["2020-03-10,Alpha,4,"]), str(out))
     assert not out.exists()
     assert [p.name for p in tmp_path.iterdir()] == []
+
+
+# Made-up lines for the test: very long quoted fields and quotes in odd places.
+LONG = "a, " * 70_000
+QUOTED = [
+    ',"Alder, North",8,1', '"Alder, North",8', '"",,"x"', 'a,"b""c",d', 'a,"b"c,d', ',,"', '"a"",b', 'a,"",', ",",
+    f'2020-03-10,"{LONG}",8,1,5', f'2020-03-10,"{LONG},8,1', '2020-03-10,"' + '""' * 100_000 + '",8,1,5',
+]
+
+
+def test_quoted_fields_split_as_by_hand(spark):
+    lines = spark.createDataFrame(list(enumerate(QUOTED)), "seq BIGINT, line STRING")
+    names = ("date_text", "location", "new_cases_text", "new_deaths_text", "total_cases_text")
+    for r in report_fields(lines).collect():
+        fields = bruteforce.split_fields(QUOTED[r.seq])[:5]
+        assert [r[n] for n in names] == fields + [None] * (5 - len(fields))
+    for r in population_fields(lines).collect():
+        fields = bruteforce.split_fields(QUOTED[r.seq])
+        assert (r.n_fields, r.location) == (len(fields), fields[1] if len(fields) > 1 else None)
