@@ -2,8 +2,6 @@
 
 from epicount.sinks.tables import latest_version, publish_version, read_latest, read_latest_versioned
 from epicount.sinks.text import (
-    commit_output,
-    read_text_output,
     tsv_line,
     tuple_line,
     write_sorted_tsv,
@@ -11,12 +9,10 @@ from epicount.sinks.text import (
 )
 
 __all__ = [
-    "commit_output",
     "latest_version",
     "publish_version",
     "read_latest",
     "read_latest_versioned",
-    "read_text_output",
     "tsv_line",
     "tuple_line",
     "write_sorted_tsv",
