@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame building blocks shared by the queries."""
 
-from epicount.operators.aggregates import project_measure, sum_counts, sum_rates
+from epicount.operators.aggregates import exact_sum, project_measure, sum_counts, sum_rates
 from epicount.operators.filters import (
     DEFAULT_END,
     DEFAULT_START,
@@ -22,17 +22,12 @@ from epicount.operators.malformed import (
 )
 from epicount.operators.ordering import number_rows
 from epicount.operators.populations import (
-    DEFAULT_BROADCAST_ROWS,
     attach_population,
     drop_incomplete,
-    hot_keys,
     latest_population,
-    salted_join,
-    small_enough_to_broadcast,
 )
 
 __all__ = [
-    "DEFAULT_BROADCAST_ROWS",
     "DEFAULT_END",
     "DEFAULT_START",
     "EARLIEST_DATE",
@@ -41,19 +36,17 @@ __all__ = [
     "defect_flags",
     "drop_headers",
     "drop_incomplete",
+    "exact_sum",
     "exclude_aggregates",
     "exclude_year",
     "fail_on_null",
     "filter_date_range",
     "first_failed_check",
-    "hot_keys",
     "latest_population",
     "number_rows",
     "project_measure",
     "quarantine_reports",
     "range_rule_violation",
-    "salted_join",
-    "small_enough_to_broadcast",
     "split_malformed",
     "sum_counts",
     "sum_rates",

@@ -14,6 +14,20 @@ def project_measure(df: DataFrame, measure: str | Column, out: str, key: str = "
     return df.select(F.col(key), m.alias(out))
 
 
+def exact_sum(count: str | Column) -> Column:
+    """Sum of a BIGINT column as BIGINT; fails where the total does not fit.
+
+    The sum runs in decimals, so neither it nor a partial sum can wrap or
+    overflow, whatever the session's ANSI mode.
+    """
+    c = F.col(count) if isinstance(count, str) else count
+    total = F.sum(c.cast("decimal(19,0)"))
+    fits = total.between(F.lit(-(2**63)).cast("decimal(19,0)"), F.lit(2**63 - 1).cast("decimal(19,0)"))
+    return F.when(total.isNull() | fits, total.cast("bigint")).otherwise(
+        F.raise_error(F.lit("a sum of counts exceeds BIGINT")).cast("bigint")
+    )
+
+
 def sum_counts(df: DataFrame, measure: str, out: str, key: str = "location") -> DataFrame:
     """Sum the integer measure per key over rows with a key and a valid count.
 
@@ -25,7 +39,7 @@ def sum_counts(df: DataFrame, measure: str, out: str, key: str = "location") ->
         project_measure(df, count_value(measure), "_v", key)
         .where(F.col(key).isNotNull() & F.col("_v").isNotNull())
         .groupBy(key)
-        .agg(F.sum("_v").alias(out))
+        .agg(exact_sum("_v").alias(out))
     )
 
 

@@ -7,15 +7,6 @@ from pyspark.sql import functions as F
 
 from epicount.functions import number_value
 
-# Largest number of dimension rows sent to every executor as a broadcast.
-# One row is a location name and a double, so this stays within tens of MB.
-DEFAULT_BROADCAST_ROWS = 200_000
-# In a shuffled join, a key holding at least this share of the fact rows is
-# hot and its rows are spread over SALT_BUCKETS tasks. At most 1 / HOT_SHARE
-# keys can be hot, which bounds the broadcast list of hot keys.
-HOT_SHARE = 0.01
-SALT_BUCKETS = 32
-
 
 def drop_incomplete(population_rows: DataFrame) -> DataFrame:
     """Keep split population lines with five or more fields and a non-blank value.
@@ -57,86 +48,11 @@ def latest_population(
     )
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_population(
-    facts: DataFrame,
-    winners: DataFrame,
-    on: str = "location",
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-    bounded_by: DataFrame | None = None,
-) -> DataFrame:
+def attach_population(facts: DataFrame, winners: DataFrame, on: str = "location") -> DataFrame:
     """Inner many-to-one join of fact rows with one dimension row per key.
 
     ``winners`` must hold at most one row per key, so no fact row is
-    multiplied. When its size is proven below ``max_broadcast_rows`` it is
-    broadcast and the facts are never shuffled for the join; otherwise the
-    join is shuffled with hot keys salted (:func:`salted_join`), or for a
-    stream a plain stream-static join. ``None`` skips the check and leaves
-    the choice to the planner.
-
-    ``bounded_by`` is a table with at least as many rows as ``winners`` (the
-    raw dimension they are computed from). Counting it needs no column
-    decoding or aggregation, so it is tried first; the winners themselves
-    are only counted when that bound is too large.
+    multiplied. Spark broadcasts the dimension when its measured size allows
+    it and otherwise splits skewed partitions of the facts.
     """
-    if max_broadcast_rows is None:
-        return facts.join(winners, on, "inner")
-    if (bounded_by is not None and small_enough_to_broadcast(bounded_by, max_broadcast_rows)) or (
-        small_enough_to_broadcast(winners, max_broadcast_rows)
-    ):
-        return facts.join(F.broadcast(winners), on, "inner")
-    if facts.isStreaming:
-        # A stream cannot be counted ahead of time to find its hot keys.
-        return facts.join(winners, on, "inner")
-    return salted_join(facts, winners, on)
-
-
-def hot_keys(facts: DataFrame, on: str, share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``share`` of the fact rows (at most ``1 / share`` keys).
-
-    Counted with a map-side combine; only one row per key is shuffled.
-    """
-    counts = facts.groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = int(1 / share) + 1
-    return counts.where(F.col("_n") >= F.lit(share * total)).select(on).limit(limit)
-
-
-def salted_join(
-    facts: DataFrame, dim: DataFrame, on: str, buckets: int = SALT_BUCKETS, share: float = HOT_SHARE
-) -> DataFrame:
-    """Shuffled many-to-one inner join that spreads hot keys over many tasks.
-
-    Fact rows of a hot key get a salt from a hash of the whole row (stable
-    when a task is retried), spreading them over ``buckets`` partitions; the
-    dimension row of a hot key is copied once per salt. Other keys join as
-    usual with salt 0. The result equals ``facts.join(dim, on)``.
-    """
-    hot = F.broadcast(hot_keys(facts, on, share).withColumn("_hot", F.lit(True)))
-    salted_facts = facts.join(hot, on, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(buckets))).otherwise(
-            F.lit(0).cast("long")
-        ),
-    )
-    salted_dim = dim.join(hot, on, "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
-                F.array(F.lit(0).cast("long"))
-            )
-        ),
-    )
-    return (
-        salted_facts.drop("_hot")
-        .join(salted_dim.drop("_hot"), [on, "_salt"], "inner")
-        .drop("_salt")
-    )
+    return facts.join(winners, on, "inner")

@@ -35,11 +35,11 @@ from epicount.functions import (
     strict_date,
 )
 from epicount.operators import (
-    DEFAULT_BROADCAST_ROWS,
     DEFAULT_END,
     DEFAULT_START,
     attach_population,
     drop_incomplete,
+    exact_sum,
     fail_on_null,
     number_rows,
     split_malformed,
@@ -151,23 +151,24 @@ def _quarantine_columns(rejected: DataFrame) -> DataFrame:
 
 
 def publish_once(
-    spark: SparkSession, final: str, fingerprint: str, write: Callable[[str], None]
+    spark: SparkSession, final: str, fingerprint: str | None, write: Callable[[str], None]
 ) -> bool:
     """Write a folder with ``write(staging)`` and rename it to ``final``.
 
     Returns False, doing nothing, when ``final`` already holds the complete
     output of a run with the same ``fingerprint``; raises FileExistsError for
-    any other existing ``final``. On failure the staging folder made here is
+    any other existing ``final``, and always without a fingerprint. On failure the staging folder made here is
     removed, so nothing partial is left beside the target either.
     """
     if path_exists(spark, final):
-        if path_exists(spark, f"{final}/_SUCCESS") and read_marker(spark, f"{final}/_JOB") == fingerprint:
+        if fingerprint and path_exists(spark, f"{final}/_SUCCESS") and read_marker(spark, f"{final}/_JOB") == fingerprint:
             return False
         raise FileExistsError(f"output path already exists: {final}")
     staging = f"{final.rstrip('/')}._staging-{uuid.uuid4().hex}"
     try:
         write(staging)
-        write_marker(spark, f"{staging}/_JOB", fingerprint)
+        if fingerprint:
+            write_marker(spark, f"{staging}/_JOB", fingerprint)
     except BaseException:
         remove_own_folder(spark, staging)
         raise
@@ -175,11 +176,15 @@ def publish_once(
     return True
 
 
-def _fingerprint(job: str, **args: object) -> str:
+def _fingerprint(job: str, run_id: str | None, **args: object) -> str | None:
+    """What a restart must have in common with the run it continues; None without a run id."""
+    if run_id is None:
+        return None
+    args["run_id"] = run_id
     return json.dumps({"job": job, **{k: str(v) for k, v in args.items()}}, sort_keys=True)
 
 
-def _publish_quarantine(spark: SparkSession, rejected: DataFrame, path: str | None, fingerprint: str) -> None:
+def _publish_quarantine(spark: SparkSession, rejected: DataFrame, path: str | None, fingerprint: str | None) -> None:
     if path is None:
         return
     publish_once(spark, path, fingerprint, lambda staging: rejected.write.parquet(staging))
@@ -194,7 +199,7 @@ def total_cases_job(
     quarantine: str | None = None,
     year: int = 2019,
     labels: tuple[str, ...] = AGGREGATE_LABELS,
-    source: str = "",
+    run_id: str | None = None,
     after_step: Callable[[str], None] | None = None,
 ) -> bool:
     """Total new cases per location, written as sorted ``location<TAB>total`` lines.
@@ -203,8 +208,10 @@ def total_cases_job(
     without ``include_aggregates`` so are lines whose location carries an
     aggregate label. Lines with no location or a malformed new_cases are
     skipped and, when ``quarantine`` is given, written there with a reason.
-    ``source`` names the input in the run's fingerprint. Returns False when an
-    identical run had already published the output. ``after_step`` is called
+    An existing output is refused. A job that may be stopped and started again
+    gets a ``run_id`` of its own: a restart with the same id and arguments
+    finishes what is missing and returns False if the output was complete.
+    ``after_step`` is called
     with ``validate``, ``quarantine`` and ``result`` as each step completes.
     """
     step = after_step or (lambda name: None)
@@ -217,10 +224,10 @@ def total_cases_job(
 
     good, _ = split_malformed(kept(lines), checks)
     _, rejected = split_malformed(kept(_suspect_lines(lines, 2)), checks)
-    fp = _fingerprint("total_cases", source=source, include_aggregates=include_aggregates, year=year)
+    fp = _fingerprint("total_cases", run_id, include_aggregates=include_aggregates, year=year, labels=labels)
     _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
     step("quarantine")
-    totals = good.groupBy("location").agg(F.sum("cases").alias("total_cases"))
+    totals = good.groupBy("location").agg(exact_sum("cases").alias("total_cases"))
     published = publish_once(
         spark, output, fp, lambda staging: write_sorted_tsv(totals, staging, "location", "total_cases")
     )
@@ -241,7 +248,7 @@ def deaths_in_range_job(
     end: object = DEFAULT_END,
     *,
     quarantine: str | None = None,
-    source: str = "",
+    run_id: str | None = None,
 ) -> bool:
     """Total new deaths per location in ``[start, end]``, malformed lines skipped.
 
@@ -253,9 +260,9 @@ def deaths_in_range_job(
     checks = [(F.col("location").isNull(), "missing_location"), (F.col("deaths").isNull(), "bad_new_deaths")]
     good, _ = split_malformed(_deaths_rows(lines, start, end), checks)
     _, rejected = split_malformed(_deaths_rows(_suspect_lines(lines, 3), start, end), checks)
-    fp = _fingerprint("deaths_in_range", source=source, start=start, end=end)
+    fp = _fingerprint("deaths_in_range", run_id, start=start, end=end)
     _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
-    totals = good.groupBy("location").agg(F.sum("deaths").alias("total_deaths"))
+    totals = good.groupBy("location").agg(exact_sum("deaths").alias("total_deaths"))
     return publish_once(
         spark, output, fp, lambda staging: write_sorted_tsv(totals, staging, "location", "total_deaths")
     )
@@ -268,7 +275,7 @@ def deaths_in_range_failfast_job(
     start: object = DEFAULT_START,
     end: object = DEFAULT_END,
     *,
-    source: str = "",
+    run_id: str | None = None,
 ) -> bool:
     """Total new deaths per location in range, failing on a malformed line.
 
@@ -281,23 +288,21 @@ def deaths_in_range_failfast_job(
         fail_on_null(F.col("location"), "malformed line in range: no location").alias("location"),
         fail_on_null(F.col("deaths"), "malformed line in range: bad new_deaths").alias("deaths"),
     )
-    totals = rows.groupBy("location").agg(F.sum("deaths").alias("total_deaths"))
-    fp = _fingerprint("deaths_in_range_failfast", source=source, start=start, end=end)
+    totals = rows.groupBy("location").agg(exact_sum("deaths").alias("total_deaths"))
+    fp = _fingerprint("deaths_in_range_failfast", run_id, start=start, end=end)
     return publish_once(
         spark, output, fp, lambda staging: write_tuples(totals, staging, "location", "total_deaths")
     )
 
 
-def _matched_rate_rows(
-    lines: DataFrame, pop_lines: DataFrame, max_broadcast_rows: int | None
-) -> DataFrame:
+def _matched_rate_rows(lines: DataFrame, pop_lines: DataFrame) -> DataFrame:
     rows = report_rows(lines)
     ids = [c for c in ("source_file", "line_no") if c in rows.columns]
     facts = rows.select(
         *ids, "date_text", "location", "new_cases_text", "new_deaths_text", "cases_number"
     )
     winners = population_winners_from_lines(pop_lines).select("location", "population_value")
-    return attach_population(facts, winners, max_broadcast_rows=max_broadcast_rows, bounded_by=pop_lines)
+    return attach_population(facts, winners)
 
 
 def cases_per_million_job(
@@ -307,8 +312,7 @@ def cases_per_million_job(
     output: str,
     *,
     quarantine: str | None = None,
-    source: str = "",
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    run_id: str | None = None,
 ) -> bool:
     """Sum of per-line cases per million per location, malformed lines skipped.
 
@@ -318,10 +322,10 @@ def cases_per_million_job(
     ``location<TAB>cases_per_million`` lines.
     """
     good, rejected = split_malformed(
-        _matched_rate_rows(lines, pop_lines, max_broadcast_rows),
+        _matched_rate_rows(lines, pop_lines),
         [(F.col("cases_number").isNull(), "bad_new_cases"), (F.col("population_value").isNull(), "bad_population")],
     )
-    fp = _fingerprint("cases_per_million", source=source)
+    fp = _fingerprint("cases_per_million", run_id)
     _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
     sums = (
         good.select("location", rate_per("cases_number", "population_value").alias("rate"))
@@ -339,14 +343,13 @@ def cases_per_million_failfast_job(
     pop_lines: DataFrame,
     output: str,
     *,
-    source: str = "",
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+    run_id: str | None = None,
 ) -> bool:
     """Cases per million per location, failing on a malformed matched line.
 
     Unmatched lines are never checked. Writes ``(location,value)`` lines.
     """
-    rows = _matched_rate_rows(lines, pop_lines, max_broadcast_rows).select(
+    rows = _matched_rate_rows(lines, pop_lines).select(
         "location",
         fail_on_null(F.col("cases_number"), "malformed matched line: bad new_cases").alias("cases"),
         fail_on_null(F.col("population_value"), "matched line with a non-numeric population").alias("pop"),
@@ -354,7 +357,7 @@ def cases_per_million_failfast_job(
     sums = rows.select("location", rate_per("cases", "pop").alias("rate")).groupBy("location").agg(
         F.sum("rate").alias("cases_per_million")
     )
-    fp = _fingerprint("cases_per_million_failfast", source=source)
+    fp = _fingerprint("cases_per_million_failfast", run_id)
     return publish_once(
         spark, output, fp, lambda staging: write_tuples(sums, staging, "location", "cases_per_million")
     )
@@ -385,7 +388,7 @@ def read_tuple_result(spark: SparkSession, path: str, value: str, value_type: st
 def total_cases_job_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`total_cases_job` on ``report_lines`` and read the result back."""
     out = work_dir(spark, "total_cases")
-    total_cases_job(spark, report_lines(spark, tables_dir), out, quarantine=out + "-quarantine", source=tables_dir)
+    total_cases_job(spark, report_lines(spark, tables_dir), out, quarantine=out + "-quarantine")
     return read_tsv_result(spark, out, "total_cases", "bigint")
 
 
@@ -394,7 +397,7 @@ def total_cases_with_aggregates_job_from_tables(spark: SparkSession, tables_dir:
     out = work_dir(spark, "total_cases_with_aggregates")
     total_cases_job(
         spark, report_lines(spark, tables_dir), out, include_aggregates=True,
-        quarantine=out + "-quarantine", source=tables_dir,
+        quarantine=out + "-quarantine",
     )
     return read_tsv_result(spark, out, "total_cases", "bigint")
 
@@ -402,14 +405,14 @@ def total_cases_with_aggregates_job_from_tables(spark: SparkSession, tables_dir:
 def deaths_in_range_job_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`deaths_in_range_job` with the default range, read back."""
     out = work_dir(spark, "deaths_in_range")
-    deaths_in_range_job(spark, report_lines(spark, tables_dir), out, quarantine=out + "-quarantine", source=tables_dir)
+    deaths_in_range_job(spark, report_lines(spark, tables_dir), out, quarantine=out + "-quarantine")
     return read_tsv_result(spark, out, "total_deaths", "bigint")
 
 
 def deaths_in_range_failfast_job_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run :func:`deaths_in_range_failfast_job`; fails on a malformed line."""
     out = work_dir(spark, "deaths_in_range_failfast")
-    deaths_in_range_failfast_job(spark, report_lines(spark, tables_dir), out, source=tables_dir)
+    deaths_in_range_failfast_job(spark, report_lines(spark, tables_dir), out)
     return read_tuple_result(spark, out, "total_deaths", "bigint")
 
 
@@ -418,7 +421,7 @@ def cases_per_million_job_from_tables(spark: SparkSession, tables_dir: str) -> D
     out = work_dir(spark, "cases_per_million")
     cases_per_million_job(
         spark, report_lines(spark, tables_dir), population_lines(spark, tables_dir), out,
-        quarantine=out + "-quarantine", source=tables_dir,
+        quarantine=out + "-quarantine",
     )
     return read_tsv_result(spark, out, "cases_per_million", "double")
 
@@ -458,7 +461,7 @@ def total_cases_restart_after_stop_from_tables(spark: SparkSession, tables_dir:
     for hook in (stop_after("validate"), stop_after("quarantine"), stop_after("result"), None):
         try:
             total_cases_job(
-                spark, lines, out, quarantine=out + "-quarantine", source=tables_dir, after_step=hook
+                spark, lines, out, quarantine=out + "-quarantine", run_id="restarted", after_step=hook
             )
         except StopRequested:
             continue

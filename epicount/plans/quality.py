@@ -113,9 +113,10 @@ def dedupe_relanded_rows(reports: DataFrame) -> DataFrame:
 
     Copies are identical in every column, so any one of them may stay. Rows
     with the same content at another file or line are separate reports and
-    all stay. Headers are kept. Copies are dropped map-side first.
+    all stay. Headers are kept. Comparing whole rows needs hashing only, no
+    sort, and drops copies before the shuffle.
     """
-    return reports.select(*REPORT_COLUMNS).dropDuplicates(["source_file", "line_no"])
+    return reports.select(*REPORT_COLUMNS).distinct()
 
 
 def dedupe_relanded_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

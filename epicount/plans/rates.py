@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from epicount.functions import number_value, rate_per
 from epicount.operators import (
-    DEFAULT_BROADCAST_ROWS,
     DEFAULT_END,
     DEFAULT_START,
     attach_population,
@@ -15,6 +14,7 @@ from epicount.operators import (
     filter_date_range,
     latest_population,
     sum_counts,
+    sum_rates,
 )
 from epicount.plans.sqltext import NOT_HEADER, sql_count, sql_date, sql_number, sql_winners
 from epicount.sources import daily_reports, populations
@@ -38,7 +38,6 @@ def rate_rows(
     pops: DataFrame,
     measure: str = "new_cases",
     keep: tuple[str, ...] = (),
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per report row, ``measure / population * 1e6`` of its location.
 
@@ -48,9 +47,7 @@ def rate_rows(
     """
     facts = drop_headers(reports).select(*keep, "location", number_value(measure).alias("_v"))
     facts = facts.where(F.col("_v").isNotNull())
-    joined = attach_population(
-        facts, numeric_winners(pops), max_broadcast_rows=max_broadcast_rows, bounded_by=pops
-    )
+    joined = attach_population(facts, numeric_winners(pops))
     return joined.select(*keep, "location", rate_per("_v", "population_value").alias("rate"))
 
 
@@ -59,23 +56,21 @@ def per_million(
     pops: DataFrame,
     measure: str = "new_cases",
     out: str = "cases_per_million",
-    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Sum over report rows of ``measure`` per million inhabitants, per location.
+    """``measure`` per million inhabitants, per location, over all report rows.
 
-    Each row is divided by its location's population before summing; the sum
-    is NULL when every contribution is NULL (population 0). The dimension is
-    broadcast when its size is proven small, so the facts are scanned,
-    joined and partially summed in one stage and only one row per location
-    and task is shuffled.
+    Valid values are summed per location first, so that one row per location
+    meets the population table; the sum is then divided once. It is NULL
+    where the population is 0.
     """
-    rows = rate_rows(reports, pops, measure, max_broadcast_rows=max_broadcast_rows)
-    return rows.groupBy("location").agg(F.sum("rate").alias(out))
+    sums = sum_rates(drop_headers(reports), measure, "_sum")
+    joined = attach_population(sums, numeric_winners(pops))
+    return joined.select("location", rate_per("_sum", "population_value").alias(out))
 
 
-def cases_per_million(reports: DataFrame, pops: DataFrame, **kw) -> DataFrame:
+def cases_per_million(reports: DataFrame, pops: DataFrame) -> DataFrame:
     """Cases per million inhabitants per location (location, cases_per_million)."""
-    return per_million(reports, pops, "new_cases", "cases_per_million", **kw)
+    return per_million(reports, pops, "new_cases", "cases_per_million")
 
 
 def cases_per_million_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,9 +78,9 @@ def cases_per_million_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     return cases_per_million(daily_reports(spark, tables_dir), populations(spark, tables_dir))
 
 
-def deaths_per_million(reports: DataFrame, pops: DataFrame, **kw) -> DataFrame:
+def deaths_per_million(reports: DataFrame, pops: DataFrame) -> DataFrame:
     """Deaths per million inhabitants per location (location, deaths_per_million)."""
-    return per_million(reports, pops, "new_deaths", "deaths_per_million", **kw)
+    return per_million(reports, pops, "new_deaths", "deaths_per_million")
 
 
 def deaths_per_million_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +190,7 @@ def lookup_population(reports: DataFrame, pops: DataFrame) -> DataFrame:
     """
     winners = latest_population(pops).select("location", "population")
     facts = drop_headers(reports).select("source_file", "line_no", "location", "new_cases")
-    return attach_population(facts, winners, bounded_by=pops).select(
+    return attach_population(facts, winners).select(
         "source_file", "line_no", "location", "new_cases", "population"
     )
 

@@ -11,9 +11,12 @@ from epicount.functions import AGGREGATE_LABELS, count_value, strict_date
 from epicount.operators import (
     DEFAULT_END,
     DEFAULT_START,
+    EARLIEST_DATE,
+    LATEST_DATE,
     drop_headers,
     exclude_aggregates,
     exclude_year,
+    exact_sum,
     filter_date_range,
     number_rows,
     range_rule_violation,
@@ -127,7 +130,7 @@ def deaths_per_case(reports: DataFrame) -> DataFrame:
     sums = (
         rows.where(F.col("location").isNotNull() & F.col("_c").isNotNull() & F.col("_d").isNotNull())
         .groupBy("location")
-        .agg(F.sum("_c").alias("total_cases"), F.sum("_d").alias("total_deaths"))
+        .agg(exact_sum("_c").alias("total_cases"), exact_sum("_d").alias("total_deaths"))
     )
     return sums.withColumn(
         "deaths_per_case",
@@ -173,21 +176,22 @@ def deaths_for_requested_ranges(requests: DataFrame, reports: DataFrame) -> Data
         "request_id",
         F.explode(F.sequence(strict_date("start_date"), strict_date("end_date"))).alias("report_date"),
     )
+    # No valid request reaches beyond these days.
     daily = (
-        drop_headers(reports)
+        filter_date_range(drop_headers(reports), EARLIEST_DATE, LATEST_DATE)
         .select(
-            strict_date("report_date").alias("report_date"),
+            "report_date",
             "location",
             count_value("new_deaths").alias("_d"),
         )
         .where(F.col("report_date").isNotNull() & F.col("location").isNotNull() & F.col("_d").isNotNull())
         .groupBy("report_date", "location")
-        .agg(F.sum("_d").alias("_deaths"))
+        .agg(exact_sum("_d").alias("_deaths"))
     )
     return (
         days.join(daily, "report_date")
         .groupBy("request_id", "location")
-        .agg(F.sum("_deaths").alias("total_deaths"))
+        .agg(exact_sum("_deaths").alias("total_deaths"))
     )
 
 

@@ -99,8 +99,14 @@ def test_restart_after_any_stop_gives_one_run(spark, sf0001, tmp_path):
     for step in ("validate", "quarantine", "result"):
         out = str(tmp_path / f"stopped-{step}")
         with pytest.raises(jobs.StopRequested):
-            jobs.total_cases_job(spark, lines, out, quarantine=out + "-q", after_step=jobs.stop_after(step))
-        assert jobs.total_cases_job(spark, lines, out, quarantine=out + "-q") is (step != "result")
+            jobs.total_cases_job(
+                spark, lines, out, quarantine=out + "-q", run_id="a", after_step=jobs.stop_after(step)
+            )
+        assert jobs.total_cases_job(spark, lines, out, quarantine=out + "-q", run_id="a") is (step != "result")
+        with pytest.raises(FileExistsError):
+            jobs.total_cases_job(spark, lines, out, run_id="a", labels=("World",))
+        with pytest.raises(FileExistsError):
+            jobs.total_cases_job(spark, lines, out)
         assert sorted(open(p).read() for p in _parts(out)) == expected
     leftovers = [p.name for p in tmp_path.iterdir() if "_staging" in p.name]
     assert leftovers == []
@@ -186,3 +192,5 @@ def test_fail_on_malformed_passes_clean_rows_typed(spark):
     bad = reports_df(spark, [("2020-03-10", "A", "1", "2"), ("2020-03-11", "A", "1", "2.0")])
     with pytest.raises(Exception, match="malformed"):
         fail_on_malformed_reports(bad).collect()
+    with pytest.raises(Exception, match="malformed report row"):
+        fail_on_malformed_reports(bad).count()

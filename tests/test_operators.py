@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from epicount.operators import (
@@ -86,18 +87,20 @@ def test_number_rows_orders_by_bytes_across_partitions(spark):
     assert sorted(positions) == list(range(1, len(names) + 1))
 
 
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    from epicount.operators import hot_keys, salted_join
-
-    facts = spark.createDataFrame(
-        [("hot", i) for i in range(300)] + [("cold", 1), ("cold", 2), ("none", 3)], "location STRING, v INT"
-    )
-    dim = spark.createDataFrame([("hot", 1.0), ("cold", 2.0), ("unused", 3.0)], "location STRING, p DOUBLE")
-    assert [r["location"] for r in hot_keys(facts, "location", 0.5).collect()] == ["hot"]
-    got = sorted(tuple(r) for r in salted_join(facts, dim, "location", buckets=4, share=0.5).collect())
-    assert got == sorted(tuple(r) for r in facts.join(dim, "location").collect())
-    plan = salted_join(facts, dim, "location", buckets=4, share=0.5)
-    assert "_salt" not in plan.columns
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sums_near_the_bigint_limit_are_exact_or_fail(spark, ansi):
+    most = 2**63 - 1
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = [("a", str(most)), ("a", "5"), ("a", "-5"), ("b", str(-most - 1)), ("b", "1")]
+        fits = spark.createDataFrame(rows, "location STRING, new_cases STRING").repartition(5)
+        assert {tuple(r) for r in sum_counts(fits, "new_cases", "n").collect()} == {("a", most), ("b", -most)}
+        over = spark.createDataFrame([("a", str(most)), ("a", "1")], "location STRING, new_cases STRING")
+        with pytest.raises(Exception, match="exceeds BIGINT"):
+            sum_counts(over, "new_cases", "n").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_number_rows_of_nothing_is_empty(spark):

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from epicount.plans import quality, rates, series, totals
-from epicount.sources import daily_reports, populations
+from epicount.sources import daily_reports, populations, range_requests
 
 
 def _plan(df) -> str:
@@ -36,18 +36,26 @@ def test_scan_reads_only_needed_columns_and_pushes_range(spark, sf0001):
     assert "LessThanOrEqual(report_date,2020-04-05)" in pushed
 
 
-def test_rates_broadcast_the_checked_dimension(spark, sf0001):
-    text = _formatted(rates.cases_per_million(daily_reports(spark, sf0001), populations(spark, sf0001)))
-    assert "BroadcastHashJoin" in text
-    assert "SortMergeJoin" not in text
-    assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+def test_rates_join_one_row_per_location_and_start_no_job(spark, sf0001):
+    tracker = spark.sparkContext.statusTracker()
+    reports, pops = daily_reports(spark, sf0001), populations(spark, sf0001)
+    spark.sparkContext.setJobGroup("building", "building")
+    try:
+        text = _formatted(rates.cases_per_million(reports, pops))
+        assert not tracker.getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert text.index("HashAggregate") > text.index("Join")
+
+
+def test_copies_are_dropped_without_a_sort(spark, sf0001):
+    text = _formatted(quality.dedupe_relanded_rows(daily_reports(spark, sf0001)))
+    assert "HashAggregate" in text and "Sort" not in text
 
 
-def test_rates_fall_back_to_a_shuffled_join_when_dimension_is_large(spark, sf0001):
-    df = rates.cases_per_million(daily_reports(spark, sf0001), populations(spark, sf0001), max_broadcast_rows=1)
-    plan = _formatted(df)
-    assert "ResolvedHint" not in plan
-    assert df.count() > 0
+def test_requested_ranges_reach_the_scan(spark, sf0001):
+    plan = _formatted(totals.deaths_for_requested_ranges(range_requests(spark, sf0001), daily_reports(spark, sf0001)))
+    assert "GreaterThanOrEqual(report_date,2019-12-31)" in plan
 
 
 def test_series_window_runs_after_daily_reduction(spark, sf0001):

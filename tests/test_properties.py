@@ -72,14 +72,6 @@ def test_repartitioning_facts_changes_nothing(spark, sf0001):
     )
 
 
-def test_broadcast_fallback_gives_same_answer(spark, odd):
-    reports, pops = daily_reports(spark, odd), populations(spark, odd)
-    assert_same_rows(
-        rates.cases_per_million(reports, pops, max_broadcast_rows=1).toPandas(),
-        rates.cases_per_million(reports, pops).toPandas(),
-    )
-
-
 def test_dedupe_twice_changes_nothing(spark, odd):
     once = quality.dedupe_relanded_rows(daily_reports(spark, odd))
     assert_same_rows(quality.dedupe_relanded_rows(once).toPandas(), once.toPandas())

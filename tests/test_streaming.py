@@ -117,8 +117,8 @@ def test_watermark_closes_days_and_drops_too_late_rows(spark, tmp_path):
     assert got == {("2020-03-01", "A"): (1, 0), ("2020-03-02", "A"): (2, 1), ("2020-03-10", "A"): (5, 0)}
 
 
-def test_stream_rates_with_a_large_dimension_use_a_plain_join(spark, odd, tmp_path):
+def test_stream_rates_join_the_population_table(spark, odd, tmp_path):
     (tmp_path / "empty").mkdir()
     stream = report_stream(spark, str(tmp_path / "empty"))
-    rows = rates.rate_rows(stream, populations(spark, odd), max_broadcast_rows=1)
+    rows = rates.rate_rows(stream, populations(spark, odd))
     assert rows.isStreaming
