@@ -19,6 +19,7 @@ from epicount.sources.tables import read_table
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
+LEAST_WEIGHT = 2.0  # of the prior, in documents: that of a uniform one
 SYMBOLS = str.maketrans("", "", "#*$%&|<>")
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -76,8 +77,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
 
     Takes ``host`` and ``failed``; returns host, n_docs, n_failed and
     failure_rate. The prior has the mean of all documents, and the weight (in
-    documents) at which its spread equals that of the hosts' own rates beyond
-    what chance alone gives. A single host, or hosts that differ no more than
+    documents, at least two) at which its spread equals that of the hosts' own
+    rates beyond what chance alone gives. A single host, or hosts that differ no more than
     by chance, get the common rate.
     """
     hosts = measured.groupBy("host").agg(
@@ -97,7 +98,9 @@ def host_rates(measured: DataFrame) -> DataFrame:
         F.col("squares") - F.col("n") * F.col("mean") * F.col("mean") - (F.col("k") - 1) * chance,
         F.col("n") - F.col("sizes") / F.col("n") - (F.col("k") - 1),
     )
-    prior = common.select("mean", F.greatest(F.try_divide(chance, F.greatest(spread, F.lit(1e-9))) - 1, F.lit(0.0)).alias("weight"))
+    prior = common.select(
+        "mean", F.greatest(F.try_divide(chance, F.greatest(spread, F.lit(1e-9))) - 1, F.lit(LEAST_WEIGHT)).alias("weight")
+    )
     # One row of two numbers.
     return hosts.crossJoin(F.broadcast(prior)).select(
         "host",
