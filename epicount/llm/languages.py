@@ -25,6 +25,7 @@ from epicount.sources.tables import read_table
 PIECE = 128  # bytes read from a zero state in prediction
 SIDE_BY_SIDE = 2048  # pieces read at a time, which bounds memory
 STATE = 8
+MOST_LANGUAGES = 500  # that can be learned; the most frequent ones
 UNKNOWN = "und"
 
 
@@ -194,11 +195,11 @@ def fitted(docs: DataFrame, per_language: int = 400, most: int = 20_000) -> Netw
     document there is no network.
     """
     usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count()
+    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
     draw = F.xxhash64(F.lit("sample"), "doc_id").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
     place = (F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 2000, F.lit(1))) + 1).cast("int")
     sample = (
-        usable.join(counts, "lang").where(draw < per_language / F.col("count"))
+        usable.join(F.broadcast(counts), "lang").where(draw < per_language / F.col("count"))
         .select("lang", F.substring("text", place, F.lit(2000)).alias("part")).limit(most).collect()
     )
     rows = sorted((r.lang, r.part.encode("utf-8")) for r in sample if r.part)
