@@ -2,35 +2,34 @@
 
 * :func:`land_report_lines` types raw report lines into a table keyed by
   (source_file, line_no), recording why a line is not clean.
-* :func:`landing_reports_to_table` upserts such rows into a stored table.
+* :func:`landing_reports_to_table` adds such rows to a stored table, once each.
 * :func:`merge_total_cases_batch` folds one batch of landed files into stored
   per-location case totals, remembering which files it has merged.
 * :func:`merge_population_batch` upserts population rows into the dimension.
 
 Stored tables are published as numbered versions (``epicount.sinks``): a
-merge reads the latest complete version, writes the next one, and a merge
-stopped half-way leaves the previous version as the current one. Re-running
-a merge is harmless: merged files are skipped and upserts are keyed.
+merge starts from the latest version and publishes the next one, and a merge
+stopped half-way leaves the table as it was. Re-running a merge is harmless:
+landed lines and merged files are skipped and upserts are keyed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicount.functions import HEADER_LOCATION, count_value, number_value, strict_date, utc_day
-from epicount.operators import drop_headers, exclude_aggregates, exclude_year
+from epicount.operators import drop_headers, exact_sum, exclude_aggregates, exclude_year
 from epicount.plans.sqltext import sql_report_line_rows
-from epicount.sinks import publish_version, read_latest, read_latest_versioned
+from epicount.sinks import latest_version, publish_version, read_increments, read_latest, read_latest_versioned
 from epicount.sources import daily_reports, populations, report_fields, report_lines
-from epicount.workspace import work_dir
+from epicount.workspace import list_children, work_dir
 
 LANDED_SCHEMA = (
     "source_file STRING, line_no BIGINT, report_date DATE, location STRING, "
     "new_cases BIGINT, new_deaths BIGINT, problem STRING"
 )
+_LANDED_PARTITIONED_SCHEMA = LANDED_SCHEMA + ", landing_day STRING"
 KEY = ["source_file", "line_no"]
 
 
@@ -67,27 +66,33 @@ def land_report_lines(lines: DataFrame) -> DataFrame:
     return with_problem.dropDuplicates(KEY)
 
 
-def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``existing`` whose key is not in ``incoming``, plus ``incoming``.
-
-    ``incoming`` must be unique on ``key``. The anti-join shuffles both sides
-    on the key; keys are file lines, so no key is hot.
-    """
-    kept = existing.join(incoming.select(*key), key, "left_anti")
-    return kept.unionByName(incoming)
+def landing_day(source_file: str | Column = "source_file") -> Column:
+    """The ``yyyy-MM-dd`` day in a landed file's path, ``none`` where it has none."""
+    day = F.regexp_extract(source_file, r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.when(day != F.lit(""), day).otherwise(F.lit("none"))
 
 
 def landing_reports_to_table(spark: SparkSession, lines: DataFrame, table_dir: str) -> DataFrame:
-    """Upsert landed report lines into the typed table at ``table_dir``.
+    """Add landed report lines to the typed table at ``table_dir``; returns the table.
 
-    Runs over the same or a grown input leave exactly one row per line.
-    Returns the new current version of the table.
+    The table is partitioned by landing day. A run reads the keys of the days
+    its lines belong to, appends the lines that are new there and touches
+    nothing else, so runs over the same or a grown input leave exactly one row
+    per line. Of two runs at the same time the second to finish fails.
     """
-    incoming = land_report_lines(lines)
-    current, existing = read_latest_versioned(spark, table_dir, LANDED_SCHEMA)
-    merged = upsert_by_key(existing.select(*incoming.columns), incoming, KEY)
-    publish_version(merged, table_dir, (current or 0) + 1)
-    return read_latest(spark, table_dir)
+    version = latest_version(spark, table_dir) or 0
+    # One value per landing day reaches the driver.
+    days = [r[0] for r in lines.select(landing_day().alias("d")).distinct().collect()]
+    incoming = land_report_lines(lines).withColumn("landing_day", landing_day())
+    known = read_increments(spark, table_dir, _LANDED_PARTITIONED_SCHEMA).where(F.col("landing_day").isin(days))
+    new = incoming.join(known.select("landing_day", *KEY), ["landing_day", *KEY], "left_anti")
+    publish_version(new.hint("rebalance", "landing_day"), table_dir, version + 1, partition_by=("landing_day",))
+    return read_landed_reports(spark, table_dir)
+
+
+def read_landed_reports(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The typed table kept by :func:`landing_reports_to_table`."""
+    return read_increments(spark, table_dir, _LANDED_PARTITIONED_SCHEMA).drop("landing_day")
 
 
 def landing_reports_to_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +103,9 @@ def landing_reports_to_table_from_tables(spark: SparkSession, tables_dir: str) -
     return landing_reports_to_table(spark, lines, table)
 
 
-# Stored totals and the ledger of merged files share one table, so that a
-# merge publishes both in one atomic step.
-TOTALS_STORE_SCHEMA = "kind STRING, location STRING, total_cases BIGINT, source_file STRING"
+# A merge publishes the new totals and the files it has merged in one step. The
+# totals of the latest version count; the files of all versions are the ledger.
+TOTALS_STORE_SCHEMA = "location STRING, total_cases BIGINT, source_file STRING, kind STRING"
 
 
 def file_contributions(batch: DataFrame) -> DataFrame:
@@ -114,7 +119,7 @@ def file_contributions(batch: DataFrame) -> DataFrame:
     per_file = (
         _counted_rows(lines, keep=("source_file",))
         .groupBy("source_file", "location")
-        .agg(F.sum("_v").alias("total_cases"))
+        .agg(exact_sum("_v").alias("total_cases"))
     )
     files = lines.select("source_file").distinct().select(
         "source_file", F.lit(None).cast("string").alias("location"), F.lit(None).cast("bigint").alias("total_cases")
@@ -131,48 +136,32 @@ def _counted_rows(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     )
 
 
-def merge_contributions(spark: SparkSession, contributions: DataFrame, store_dir: str) -> int:
-    """Fold file contributions into the stored totals and ledger of files.
+def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: str) -> int:
+    """Fold one batch of landed report rows into stored per-location totals.
 
-    Files already in the ledger are skipped, so merging the same batch again
-    (a retry after a failure) adds nothing. The new ledger is the old one
-    plus the batch's file rows (one per file, so no deduplication pass);
-    only the totals need a shuffle. Returns the version published.
+    Rows count as in :func:`~epicount.plans.totals.total_cases`. Files in the
+    ledger are skipped, so merging a batch again after a failure counts
+    nothing twice, and within the batch a line landed twice counts once. Only
+    the totals are written anew; the ledger grows by the batch's files. Of two
+    merges at the same time the second to finish fails and can be run again.
+    Returns the version published.
     """
-    current, store = read_latest_versioned(spark, store_dir, TOTALS_STORE_SCHEMA)
-    # A sort-merge join needs no separate broadcast job per merge and holds
-    # for a ledger of any size.
-    merged_files = store.where(F.col("kind") == F.lit("file")).select("source_file").hint("merge")
-    fresh = contributions.join(merged_files, "source_file", "left_anti")
+    version = latest_version(spark, store_dir) or 0
+    ledger = read_increments(spark, store_dir, TOTALS_STORE_SCHEMA).where(F.col("kind") == F.lit("file"))
+    # A sort-merge join holds for a ledger of any size.
+    fresh = file_contributions(batch).join(ledger.select("source_file").hint("merge"), "source_file", "left_anti")
     totals = (
-        store.where(F.col("kind") == F.lit("total"))
-        .select("location", "total_cases")
+        stored_totals(spark, store_dir)
         .unionByName(fresh.where(F.col("location").isNotNull()).select("location", "total_cases"))
         .groupBy("location")
-        .agg(F.sum("total_cases").alias("total_cases"))
-        .select(
-            F.lit("total").alias("kind"), "location", "total_cases",
-            F.lit(None).cast("string").alias("source_file"),
-        )
+        .agg(exact_sum("total_cases").alias("total_cases"))
+        .select("location", "total_cases", F.lit(None).cast("string").alias("source_file"), F.lit("total").alias("kind"))
     )
-    new_files = fresh.where(F.col("location").isNull()).select(
-        F.lit("file").alias("kind"), "location", "total_cases", "source_file"
+    files = fresh.where(F.col("location").isNull()).select(
+        "location", "total_cases", "source_file", F.lit("file").alias("kind")
     )
-    old_files = store.where(F.col("kind") == F.lit("file"))
-    version = (current or 0) + 1
-    publish_version(totals.unionByName(old_files).unionByName(new_files), store_dir, version)
-    return version
-
-
-def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: str) -> int:
-    """Fold one batch of landed report rows into stored per-location totals.
-
-    Rows count as in :func:`~epicount.plans.totals.total_cases`; files
-    already recorded as merged are skipped, so merging a batch again after a
-    failure counts nothing twice, and within the batch a line landed twice
-    counts once. Returns the version published.
-    """
-    return merge_contributions(spark, file_contributions(batch), store_dir)
+    publish_version(totals.unionByName(files), store_dir, version + 1, partition_by=("kind",))
+    return version + 1
 
 
 def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -181,59 +170,20 @@ def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     return store.where(F.col("kind") == F.lit("total")).select("location", "total_cases")
 
 
-def load_days(reports: DataFrame) -> list[dt.date]:
-    """The distinct UTC load days of a report table, in order.
-
-    One row per calendar day reaches the driver, so the list stays small
-    however many rows a day holds.
-    """
-    days = reports.select(utc_day("loaded_at").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days]
-
-
-def batch_of_day(reports: DataFrame, day: dt.date) -> DataFrame:
-    """Rows of files landed on ``day`` (UTC); the timestamp range reaches the scan."""
-    start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    return reports.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-
-
 def replay_load_days(spark: SparkSession, reports: DataFrame, store_dir: str, retry_first: bool = False) -> None:
-    """Merge a whole report table into the store, one load day at a time.
+    """Merge a whole report table into the store, one load day after the other.
 
-    The file contributions of every day are computed in one distributed pass
-    and checkpointed; each day's merge then reads only that day's small
-    contribution rows instead of rescanning the table. With
-    ``retry_first`` the first day is merged twice, as after a failed run.
+    The table is first laid out in one folder per UTC load day, as files
+    arrive, so each merge reads its own day only. With ``retry_first`` the
+    first day is merged twice, as after a failed run.
     """
-    from epicount.workspace import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
-    by_day = (
-        reports.withColumn("_load_day", utc_day("loaded_at"))
-        .transform(lambda df: _day_contributions(df))
-        .checkpoint(eager=True)
-    )
-    days = [r["_load_day"] for r in by_day.select("_load_day").distinct().orderBy("_load_day").collect()]
-    for i, day in enumerate(days):
-        today = by_day.where(F.col("_load_day") == F.lit(day)).drop("_load_day")
-        merge_contributions(spark, today, store_dir)
-        if retry_first and i == 0:
-            merge_contributions(spark, today, store_dir)
-
-
-def _day_contributions(df: DataFrame) -> DataFrame:
-    lines = df.dropDuplicates(KEY)
-    per_file = (
-        _counted_rows(lines, keep=("_load_day", "source_file"))
-        .groupBy("_load_day", "source_file", "location")
-        .agg(F.sum("_v").alias("total_cases"))
-    )
-    files = lines.select("_load_day", "source_file").distinct().select(
-        "_load_day", "source_file",
-        F.lit(None).cast("string").alias("location"), F.lit(None).cast("bigint").alias("total_cases"),
-    )
-    return per_file.unionByName(files)
+    by_day = work_dir(spark, "reports_by_load_day")
+    rows = reports.select(*KEY, "report_date", "location", "new_cases", utc_day("loaded_at").alias("load_day"))
+    rows.hint("rebalance", "load_day").write.partitionBy("load_day").parquet(by_day)
+    days = sorted(name for name in list_children(spark, by_day) if name.startswith("load_day="))
+    for day in days[:1] * retry_first + days:
+        batch = spark.read.schema(rows.drop("load_day").schema).parquet(f"{by_day}/{day}")
+        merge_total_cases_batch(spark, batch, store_dir)
 
 
 def incremental_total_cases_merge_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,12 @@
 """Writing results: text lines, and tables published atomically by version."""
 
-from epicount.sinks.tables import latest_version, publish_version, read_latest, read_latest_versioned
+from epicount.sinks.tables import (
+    latest_version,
+    publish_version,
+    read_increments,
+    read_latest,
+    read_latest_versioned,
+)
 from epicount.sinks.text import (
     tsv_line,
     tuple_line,
@@ -11,6 +17,7 @@ from epicount.sinks.text import (
 __all__ = [
     "latest_version",
     "publish_version",
+    "read_increments",
     "read_latest",
     "read_latest_versioned",
     "tsv_line",

@@ -8,7 +8,8 @@ checkpoint neither loses nor double counts a file.
 
 Aggregates are kept by :class:`~epicount.streaming.sinks.KeyedUpsert`, which
 publishes every micro-batch as a numbered table version keyed by the batch
-id; appends (quarantine, landing) use Spark's exactly-once file sink.
+id; appends (quarantine, daily totals) use Spark's exactly-once file sink. Landed
+lines go to the table that the batch landing job keeps.
 """
 
 from epicount.streaming.jobs import (
@@ -19,6 +20,7 @@ from epicount.streaming.jobs import (
     start_landing_reports,
     start_quarantine_malformed,
     start_total_cases,
+    start_untimely_rows,
 )
 from epicount.streaming.sinks import KeyedUpsert, read_appended, read_upserted
 from epicount.streaming.sources import (
@@ -43,4 +45,5 @@ __all__ = [
     "start_landing_reports",
     "start_quarantine_malformed",
     "start_total_cases",
+    "start_untimely_rows",
 ]

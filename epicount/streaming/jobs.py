@@ -18,6 +18,7 @@ from epicount.operators import (
     DEFAULT_END,
     DEFAULT_START,
     drop_headers,
+    exact_sum,
     exclude_aggregates,
     exclude_year,
     filter_date_range,
@@ -25,7 +26,7 @@ from epicount.operators import (
     sum_counts,
     validate_date_range,
 )
-from epicount.plans.landing import land_report_lines
+from epicount.plans.landing import landing_reports_to_table
 from epicount.plans.rates import rate_rows
 from epicount.streaming.sinks import KeyedUpsert
 
@@ -37,6 +38,12 @@ QUARANTINE_SCHEMA = (
     "bad_new_cases BOOLEAN, bad_new_deaths BOOLEAN"
 )
 DAILY_TOTALS_SCHEMA = "report_date DATE, location STRING, new_cases BIGINT, new_deaths BIGINT"
+UNTIMELY_SCHEMA = (
+    "source_file STRING, line_no BIGINT, loaded_at TIMESTAMP, report_date DATE, location STRING, "
+    "new_cases BIGINT, new_deaths BIGINT"
+)
+# Reports are revised for up to this many days after their date.
+DEFAULT_ALLOWANCE_DAYS = 40
 
 _AVAILABLE_NOW = {"availableNow": True}
 
@@ -129,43 +136,87 @@ def start_quarantine_malformed(
 
 
 def start_landing_reports(
-    lines: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Land raw report lines as typed rows at ``path``, one row per file line.
+    """Keep the typed table of report lines at ``table_dir`` up to date.
 
-    The stream keeps the (source_file, line_no) keys it has written in its
-    state, so a file that lands again adds nothing.
+    Every micro-batch is added as in
+    :func:`~epicount.plans.landing.landing_reports_to_table`, which knows the
+    lines it has from the table itself. The stream holds no state, and a file
+    that lands again or a replayed micro-batch adds nothing.
     """
-    return _append(land_report_lines(lines), path, checkpoint, trigger)
+    return (
+        lines.writeStream.foreachBatch(
+            lambda batch, _: landing_reports_to_table(batch.sparkSession, batch, table_dir)
+        )
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or _AVAILABLE_NOW))
+        .start()
+    )
+
+
+def _timed_rows(reports: DataFrame, allowance_days: int) -> DataFrame:
+    """Non-header rows with a real date and a location, and whether each came in time.
+
+    A row is in time from its report date on, until ``allowance_days`` days
+    later, by the UTC day it was loaded. This depends on the row alone, not on
+    the file or micro-batch that brings it.
+    """
+    rows = drop_headers(reports).select(
+        "source_file",
+        "line_no",
+        "loaded_at",
+        strict_date("report_date").alias("report_date"),
+        "location",
+        count_value("new_cases").alias("new_cases"),
+        count_value("new_deaths").alias("new_deaths"),
+    )
+    rows = rows.where(F.col("report_date").isNotNull() & F.col("location").isNotNull())
+    days_after = F.date_diff(utc_day("loaded_at"), "report_date")
+    return rows.withColumn("in_time", F.coalesce(days_after.between(0, allowance_days), F.lit(False)))
 
 
 def start_daily_totals_with_watermark(
     reports: DataFrame,
     path: str,
     checkpoint: str,
-    lateness: str = "3 days",
+    allowance_days: int = DEFAULT_ALLOWANCE_DAYS,
+    disorder_days: int = 0,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Daily totals per location by report date, each day closed after ``lateness``.
-
-    The watermark trails the latest report date seen by ``lateness``; a day
-    is written once the watermark passes its end, and rows for a day already
-    closed are dropped. Days still open when the input ends are not written.
-    Days are UTC calendar days whatever the session time zone.
+    """Daily totals per location by report date, each day written once it is closed.
+
+    Rows loaded more than ``allowance_days`` after their report date, or before
+    it, do not count; :func:`start_untimely_rows` keeps them. A day closes when
+    the latest report date among counted rows is more than ``allowance_days``
+    (and ``disorder_days``) past it. Files may be cut and batched in any way as
+    long as they arrive in load order; where they may arrive up to some days out
+    of it, ``disorder_days`` says how many. Days still open when the input ends
+    are not written. Days are UTC calendar days whatever the session time zone.
     """
-    rows = drop_headers(reports).select(
-        F.timestamp_seconds(F.unix_date(strict_date("report_date")).cast("long") * F.lit(86400)).alias(
-            "event_time"
-        ),
-        "location",
-        count_value("new_cases").alias("_c"),
-        count_value("new_deaths").alias("_d"),
-    )
-    rows = rows.where(F.col("event_time").isNotNull() & F.col("location").isNotNull())
+    rows = _timed_rows(reports, allowance_days).where("in_time")
+    # Epoch seconds, as a cast would take midnight in the session's time zone.
+    day = F.timestamp_seconds(F.unix_date("report_date").cast("long") * F.lit(86400))
     daily = (
-        rows.withWatermark("event_time", lateness)
+        rows.withColumn("event_time", day)
+        .withWatermark("event_time", f"{allowance_days + disorder_days} days")
         .groupBy(F.window("event_time", "1 day"), "location")
-        .agg(F.sum("_c").alias("new_cases"), F.sum("_d").alias("new_deaths"))
+        .agg(exact_sum("new_cases").alias("new_cases"), exact_sum("new_deaths").alias("new_deaths"))
         .select(utc_day("window.start").alias("report_date"), "location", "new_cases", "new_deaths")
     )
     return _append(daily, path, checkpoint, trigger)
+
+
+def start_untimely_rows(
+    reports: DataFrame,
+    path: str,
+    checkpoint: str,
+    allowance_days: int = DEFAULT_ALLOWANCE_DAYS,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Append the rows that the watermarked daily totals leave out to ``path``.
+
+    With the same allowance, these rows and the written totals add up to the
+    batch totals of every closed day.
+    """
+    return _append(_timed_rows(reports, allowance_days).where("not in_time").drop("in_time"), path, checkpoint, trigger)

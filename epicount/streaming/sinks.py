@@ -13,10 +13,11 @@ class KeyedUpsert:
 
     Micro-batch ``n`` reads the latest complete table version before
     ``n + 1``, replaces the rows whose key the batch updates and publishes
-    the result as version ``n + 1``. A batch replayed after a failure is
-    computed from the same base and rewrites the same version, so the
-    table never counts a batch twice. Use it with output mode ``update``,
-    where every updated key arrives with its full new value.
+    the result as version ``n + 1``. A batch replayed after a failure finds
+    its version published and leaves it, so the table never counts a batch
+    twice. A query with a new checkpoint on an old table fails: its versions
+    belong to another query. Use it with output mode ``update``, where every
+    updated key arrives with its full new value.
     """
 
     def __init__(self, table_dir: str, key: list[str], schema: str):
@@ -31,7 +32,8 @@ class KeyedUpsert:
         try:
             base = read_latest(spark, self.table_dir, self.schema, before=version)
             kept = base.join(updates.select(*self.key), self.key, "left_anti")
-            publish_version(kept.unionByName(updates.select(*base.columns)), self.table_dir, version)
+            query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            publish_version(kept.unionByName(updates.select(*base.columns)), self.table_dir, version, writer=query)
         finally:
             updates.unpersist()
 

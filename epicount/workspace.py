@@ -58,7 +58,8 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Rename ``src`` to ``dst``; the target must not exist.
 
     A folder rename is atomic on HDFS and local disk, so readers see either
-    no output or all of it.
+    no output or all of it. Of two writers that rename to the same target at
+    once, one succeeds and the other gets a FileExistsError.
     """
     s, fs = _jvm_path(spark, src)
     d, _ = _jvm_path(spark, dst)
@@ -69,6 +70,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         fs.mkdirs(parent)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
+    # A folder that another writer put at dst since the check above takes the
+    # source in as a subfolder.
+    nested = f"{dst.rstrip('/')}/{s.getName()}"
+    if path_exists(spark, nested):
+        remove_own_folder(spark, nested)
+        raise FileExistsError(f"another writer has just made {dst}")
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

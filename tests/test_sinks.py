@@ -5,21 +5,60 @@ from __future__ import annotations
 import pytest
 
 from epicount.plans.jobs import publish_once
-from epicount.sinks import latest_version, publish_version, read_latest
+from epicount.sinks import latest_version, publish_version, read_increments, read_latest
 
 
-def test_versions_replays_and_incomplete_attempts(spark, tmp_path):
+def test_versions_replays_and_stopped_writers(spark, tmp_path):
     table = str(tmp_path / "t")
     assert latest_version(spark, table) is None
     assert read_latest(spark, table, "x INT").count() == 0
     publish_version(spark.createDataFrame([(1,)], "x INT"), table, 1)
-    publish_version(spark.createDataFrame([(2,)], "x INT"), table, 2)
-    publish_version(spark.createDataFrame([(2,)], "x INT"), table, 2)  # a replayed batch: second attempt
-    (tmp_path / "t" / "v=0000000003-dead").mkdir()  # an attempt stopped before it committed
+    publish_version(spark.createDataFrame([(2,)], "x INT"), table, 2, writer="stream")
+    publish_version(spark.createDataFrame([(2,)], "x INT"), table, 2, writer="stream")  # a replayed batch
+    for other in (None, "another stream"):
+        with pytest.raises(FileExistsError):
+            publish_version(spark.createDataFrame([(9,)], "x INT"), table, 2, writer=other)
+    (tmp_path / "t" / "_staging-dead").mkdir()  # a writer stopped before it published
     assert latest_version(spark, table) == 2
     assert [r.x for r in read_latest(spark, table, "x INT").collect()] == [2]
     assert [r.x for r in read_latest(spark, table, "x INT", before=2).collect()] == [1]
-    assert len([p for p in (tmp_path / "t").iterdir() if p.name.startswith("v=0000000002")]) == 2
+    assert sorted(r.x for r in read_increments(spark, table, "x INT").collect()) == [1, 2]
+
+
+def test_second_of_two_renames_to_one_target_fails(spark, tmp_path, monkeypatch):
+    from epicount import workspace
+
+    for name in ("first", "second"):
+        spark.createDataFrame([(name,)], "value STRING").write.text(str(tmp_path / name))
+    target = str(tmp_path / "target")
+    workspace.rename(spark, str(tmp_path / "first"), target)
+    before = sorted(p.name for p in (tmp_path / "target").iterdir())
+
+    class Unseen:
+        """A file system whose first look at the target still finds nothing there."""
+
+        def __init__(self, fs):
+            self.fs, self.looks = fs, 0
+
+        def exists(self, path):
+            self.looks += 1
+            return self.looks > 1 and self.fs.exists(path)
+
+        def __getattr__(self, name):
+            return getattr(self.fs, name)
+
+    real = workspace._jvm_path
+    monkeypatch.setattr(
+        workspace, "_jvm_path",
+        lambda s, path: (real(s, path)[0], Unseen(real(s, path)[1])) if path.endswith("/second") else real(s, path),
+    )
+    monkeypatch.setattr(workspace, "path_exists", lambda s, path: bool(real(s, path)[1].exists(real(s, path)[0])))
+    monkeypatch.setattr(
+        workspace, "remove_own_folder", lambda s, path: real(s, path)[1].delete(real(s, path)[0], True)
+    )
+    with pytest.raises((FileExistsError, OSError)):
+        workspace.rename(spark, str(tmp_path / "second"), target)
+    assert sorted(p.name for p in (tmp_path / "target").iterdir()) == before
 
 
 def test_publish_once_is_idempotent_per_fingerprint(spark, tmp_path):
@@ -50,6 +89,7 @@ def test_keyed_upsert_replayed_batch_counts_once(spark, tmp_path):
     schema = "location STRING, total_cases BIGINT"
     table = str(tmp_path / "totals")
     sink = KeyedUpsert(table, ["location"], schema)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "one query")
     first = spark.createDataFrame([("A", 5), ("B", 1)], schema)
     second = spark.createDataFrame([("A", 7), ("C", 2)], schema)
     sink(first, 0)
@@ -57,7 +97,11 @@ def test_keyed_upsert_replayed_batch_counts_once(spark, tmp_path):
     sink(second, 1)  # the same micro-batch again, as after a failure before its commit
     got = {r["location"]: r["total_cases"] for r in read_upserted(spark, table, schema).collect()}
     assert got == {"A": 7, "B": 1, "C": 2}
-    sink(first, 0)  # a replay of an old batch writes its own version, never the current one
+    sink(first, 0)  # a replay of an old batch leaves the current version as it is
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", "a query with a new checkpoint")
+    with pytest.raises(FileExistsError):
+        sink(first, 0)
+    spark.sparkContext.setLocalProperty("sql.streaming.queryId", None)
     got = {r["location"]: r["total_cases"] for r in read_upserted(spark, table, schema).collect()}
     assert got == {"A": 7, "B": 1, "C": 2}
 
