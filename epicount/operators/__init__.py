@@ -1,6 +1,6 @@
 """DataFrame-to-DataFrame building blocks shared by the queries."""
 
-from epicount.operators.aggregates import exact_sum, project_measure, sum_counts, sum_rates
+from epicount.operators.aggregates import as_bigint, exact_sum, project_measure, sum_counts, sum_rates
 from epicount.operators.filters import (
     DEFAULT_END,
     DEFAULT_START,
@@ -28,6 +28,7 @@ from epicount.operators.populations import (
 )
 
 __all__ = [
+    "as_bigint",
     "DEFAULT_END",
     "DEFAULT_START",
     "EARLIEST_DATE",

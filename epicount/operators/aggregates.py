@@ -21,7 +21,11 @@ def exact_sum(count: str | Column) -> Column:
     overflow, whatever the session's ANSI mode.
     """
     c = F.col(count) if isinstance(count, str) else count
-    total = F.sum(c.cast("decimal(19,0)"))
+    return as_bigint(F.sum(c.cast("decimal(19,0)")))
+
+
+def as_bigint(total: Column) -> Column:
+    """A whole decimal as BIGINT; fails where it does not fit."""
     fits = total.between(F.lit(-(2**63)).cast("decimal(19,0)"), F.lit(2**63 - 1).cast("decimal(19,0)"))
     return F.when(total.isNull() | fits, total.cast("bigint")).otherwise(
         F.raise_error(F.lit("a sum of counts exceeds BIGINT")).cast("bigint")

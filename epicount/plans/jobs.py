@@ -21,7 +21,7 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicount.functions import (
@@ -56,7 +56,7 @@ from epicount.plans.sqltext import (
 )
 from epicount.plans.totals import DEATHS_IN_RANGE_SQL, TOTAL_CASES_SQL
 from epicount.sinks import write_sorted_tsv, write_tuples
-from epicount.sources import population_fields, population_lines, report_fields, report_lines
+from epicount.sources import population_fields, population_lines, read_text_lines, report_fields, report_lines
 from epicount.workspace import path_exists, read_marker, remove_own_folder, rename, work_dir, write_marker
 
 
@@ -70,19 +70,39 @@ def skipped_report_lines(lines: DataFrame, start: object = DEFAULT_START, end: o
     a label, out of range) are not listed. Columns: job, source_file,
     line_no, date_text, location, new_cases_text, new_deaths_text, reason.
     """
+    skips = _skips(report_rows(lines), "job", _counting_checks(start, end))
+    return skips.select("job", *[c for c in ("source_file", "line_no") if c in lines.columns], *_SKIPPED_TEXTS)
+
+
+_SKIPPED_TEXTS = ("date_text", "location", "new_cases_text", "new_deaths_text", "reason")
+
+
+def _counting_checks(start: object, end: object) -> dict[str, tuple[Column, list[tuple[Column, str]]]]:
+    """Per total: the rows it takes, and its reasons to skip one, first match first."""
     s, e = validate_date_range(start, end)
-    rows = report_rows(lines)
-    _, cases_rejected = split_malformed(
-        rows.where(~in_year("date_text", 2019) & ~has_label("location")),
-        [(F.col("location").isNull(), "missing_location"), (F.col("cases").isNull(), "bad_new_cases")],
-    )
-    _, deaths_rejected = split_malformed(
-        rows.where(F.col("report_date").between(F.lit(s), F.lit(e))),
-        [(F.col("location").isNull(), "missing_location"), (F.col("deaths").isNull(), "bad_new_deaths")],
-    )
-    return _quarantine_columns(cases_rejected).select(F.lit("total_cases").alias("job"), "*").unionByName(
-        _quarantine_columns(deaths_rejected).select(F.lit("deaths_in_range").alias("job"), "*")
-    )
+    no_location = (F.col("location").isNull(), "missing_location")
+    return {
+        "total_cases": (
+            ~in_year("date_text", 2019) & ~has_label("location"),
+            [no_location, (F.col("cases").isNull(), "bad_new_cases")],
+        ),
+        "deaths_in_range": (
+            F.coalesce(F.col("report_date").between(F.lit(s), F.lit(e)), F.lit(False)),
+            [no_location, (F.col("deaths").isNull(), "bad_new_deaths")],
+        ),
+    }
+
+
+def _skips(rows: DataFrame, name: str, checks: dict[str, tuple[Column, list[tuple[Column, str]]]]) -> DataFrame:
+    """One row per row and total that skips it, with the total as ``name`` and a reason.
+
+    Every row is tested for all totals at once, so the input is read once.
+    """
+    found = []
+    for total, (taken, reasons) in checks.items():
+        reason = F.coalesce(*[F.when(bad, F.lit(text)) for bad, text in reasons])
+        found.append(F.when(taken & reason.isNotNull(), F.struct(F.lit(total).alias(name), reason.alias("reason"))))
+    return rows.select("*", F.inline(F.array_compact(F.array(*found))))
 
 
 def quarantine_report_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -363,6 +383,65 @@ def cases_per_million_failfast_job(
     )
 
 
+def location_report_job(
+    spark: SparkSession,
+    reports_path: str,
+    populations_path: str,
+    output: str,
+    start: object = DEFAULT_START,
+    end: object = DEFAULT_END,
+    *,
+    quarantine: str | None = None,
+) -> None:
+    """One Parquet table that answers the three questions per location.
+
+    Reads report and population text files (each a file, a folder or a glob)
+    and writes location, total_cases, total_deaths (within ``[start, end]``)
+    and cases_per_million, by the rules of the three single jobs. A column is
+    NULL where its job has no row for the location. A line malformed for one
+    column still counts for the others; with ``quarantine``, skipped lines are
+    written there with the column and a reason. The range is checked and
+    existing output paths are refused before anything is read.
+    """
+    checks = _counting_checks(start, end)
+    for path in (output, quarantine):
+        if path is not None and path_exists(spark, path):
+            raise FileExistsError(f"output path already exists: {path}")
+    rows = report_rows(read_text_lines(spark, reports_path, line_numbers=quarantine is not None))
+    winners = population_winners_from_lines(
+        read_text_lines(spark, populations_path).select(F.struct("source_file", "line_no").alias("seq"), "line")
+    )
+    if quarantine is not None:
+        matched = rows.join(winners.withColumn("_matched", F.lit(True)), "location", "left")
+        checks = {
+            "total_cases": checks["total_cases"],
+            "total_deaths": checks["deaths_in_range"],
+            "cases_per_million": (
+                F.col("_matched").isNotNull(),
+                [(F.col("cases_number").isNull(), "bad_new_cases"), (F.col("population_value").isNull(), "bad_population")],
+            ),
+        }
+        skips = _skips(matched, "column", checks).select("column", "source_file", "line_no", *_SKIPPED_TEXTS)
+        publish_once(spark, quarantine, None, lambda staging: skips.write.parquet(staging))
+    counted, in_range = (taken for taken, _ in _counting_checks(start, end).values())
+    sums = (
+        rows.where(F.col("location").isNotNull())
+        .groupBy("location")
+        .agg(
+            exact_sum(F.when(counted, F.col("cases"))).alias("total_cases"),
+            exact_sum(F.when(in_range, F.col("deaths"))).alias("total_deaths"),
+            F.sum("cases_number").alias("_cases"),
+        )
+    )
+    usable = winners.where(F.col("population_value").isNotNull()).select("location", "population_value")
+    report = sums.join(usable, "location", "left")
+    has_rate = F.col("_cases").isNotNull() & F.col("population_value").isNotNull()
+    report = report.where(F.col("total_cases").isNotNull() | F.col("total_deaths").isNotNull() | has_rate).select(
+        "location", "total_cases", "total_deaths", rate_per("_cases", "population_value").alias("cases_per_million")
+    )
+    publish_once(spark, output, None, lambda staging: report.write.parquet(staging))
+
+
 def read_tsv_result(spark: SparkSession, path: str, value: str, value_type: str) -> DataFrame:
     """Read ``key<TAB>value`` lines back as (location, value) columns."""
     lines = spark.read.text(path)
@@ -430,7 +509,7 @@ def cases_per_million_failfast_job_from_tables(spark: SparkSession, tables_dir:
     """Run :func:`cases_per_million_failfast_job`; fails on a malformed line."""
     out = work_dir(spark, "cases_per_million_failfast")
     cases_per_million_failfast_job(
-        spark, report_lines(spark, tables_dir), population_lines(spark, tables_dir), out, source=tables_dir
+        spark, report_lines(spark, tables_dir), population_lines(spark, tables_dir), out
     )
     return read_tuple_result(spark, out, "cases_per_million", "double")
 
@@ -560,3 +639,11 @@ SELECT 'deaths_in_range', source_file, line_no, date_text, location, new_cases_t
        CASE WHEN location IS NULL THEN 'missing_location' ELSE 'bad_new_deaths' END
 FROM typed
 WHERE d BETWEEN DATE '{DEFAULT_START}' AND DATE '{DEFAULT_END}' AND (location IS NULL OR k IS NULL)"""
+
+
+# A file holds each of its lines once, also where the table has it twice.
+LOCATION_REPORT_SQL = f"""
+WITH report_lines AS (SELECT DISTINCT source_file, line_no, line FROM main.report_lines)
+SELECT location, c.total_cases, d.total_deaths, m.cases_per_million
+FROM ({TOTAL_CASES_JOB_SQL}) c FULL JOIN ({DEATHS_IN_RANGE_JOB_SQL}) d USING (location)
+FULL JOIN ({CASES_PER_MILLION_JOB_SQL}) m USING (location)"""

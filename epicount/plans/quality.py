@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epicount.functions import count_value, has_label, strict_date, utc_day
-from epicount.operators import defect_flags, drop_headers, quarantine_reports
-from epicount.plans.sqltext import NOT_HEADER, sql_count, sql_date, sql_has_label
+from epicount.operators import defect_flags, drop_headers, exact_sum, latest_population, quarantine_reports
+from epicount.plans.sqltext import NOT_HEADER, sql_count, sql_date, sql_has_label, sql_winners
 from epicount.sinks import publish_version, read_latest
-from epicount.sources import daily_reports
+from epicount.sources import daily_reports, populations
 from epicount.workspace import work_dir
 
 REPORT_COLUMNS = (
@@ -48,8 +48,8 @@ def aggregate_vs_location_sums(reports: DataFrame) -> DataFrame:
         F.col("report_date").isNotNull() & F.col("location").isNotNull() & F.col("_c").isNotNull()
     )
     per_day = rows.groupBy("report_date").agg(
-        F.sum(F.when(F.col("location") == F.lit("World"), F.col("_c"))).alias("world_cases"),
-        F.sum(F.when(~has_label("location"), F.col("_c"))).alias("location_cases"),
+        exact_sum(F.when(F.col("location") == F.lit("World"), F.col("_c"))).alias("world_cases"),
+        exact_sum(F.when(~has_label("location"), F.col("_c"))).alias("location_cases"),
     )
     return per_day.withColumn("difference", F.col("world_cases") - F.col("location_cases"))
 
@@ -66,7 +66,7 @@ def reported_totals_mismatch(reports: DataFrame) -> DataFrame:
     """
     rows = drop_headers(reports).where(F.col("location").isNotNull())
     per_loc = rows.groupBy("location").agg(
-        F.sum(count_value("new_cases")).alias("sum_new_cases"),
+        exact_sum(count_value("new_cases")).alias("sum_new_cases"),
         F.max(count_value("total_cases")).alias("max_reported_total"),
     )
     return per_loc.withColumn("difference", F.col("max_reported_total") - F.col("sum_new_cases"))
@@ -226,6 +226,48 @@ def location_name_variants_from_tables(spark: SparkSession, tables_dir: str) ->
     return location_name_variants(daily_reports(spark, tables_dir))
 
 
+def match_locations_to_populations(reports: DataFrame, pops: DataFrame) -> DataFrame:
+    """The population row each reported location spelling belongs to.
+
+    A spelling matches the winning population of the same bytes (``exact``),
+    else of the same name up to case, outer blanks and composition
+    (``normalized``; the highest seq among several), else none. Names are
+    normalised once per distinct spelling. Columns: location, match_kind,
+    population_location, population, n_rows.
+    """
+    spellings = (
+        drop_headers(reports)
+        .where(F.col("location").isNotNull())
+        .groupBy("location")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .withColumn("_name", normalized_name("location"))
+    )
+    winners = latest_population(pops).where(F.col("location").isNotNull())
+    winner = F.struct("seq", F.col("location").alias("name"), "population")
+    exact = winners.select("location", winner.alias("_exact"))
+    similar = winners.groupBy(normalized_name("location").alias("_name")).agg(F.max(winner).alias("_similar"))
+    found = F.coalesce("_exact", "_similar")
+    return (
+        spellings.join(exact, "location", "left")
+        .join(similar, "_name", "left")
+        .select(
+            "location",
+            F.when(F.col("_exact").isNotNull(), "exact")
+            .when(F.col("_similar").isNotNull(), "normalized")
+            .otherwise("none")
+            .alias("match_kind"),
+            found["name"].alias("population_location"),
+            found["population"].alias("population"),
+            "n_rows",
+        )
+    )
+
+
+def match_locations_to_populations_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`match_locations_to_populations` over the landed tables."""
+    return match_locations_to_populations(daily_reports(spark, tables_dir), populations(spark, tables_dir))
+
+
 def quarantine_malformed_reports(reports: DataFrame) -> DataFrame:
     """Non-header rows with a defect, flagged per defect.
 
@@ -310,6 +352,19 @@ WHERE bad_date OR bad_location OR bad_new_cases OR bad_new_deaths"""
 
 # DuckDB's trim removes spaces only, where the query strips all outer white
 # space; the two agree on feeds whose outer blanks are spaces.
+MATCH_LOCATIONS_TO_POPULATIONS_SQL = f"""
+WITH w AS (SELECT *, lower(trim(nfc_normalize(location))) AS name FROM ({sql_winners()}) WHERE location IS NOT NULL),
+spellings AS (
+  SELECT location, lower(trim(nfc_normalize(location))) AS name, COUNT(*) AS n_rows
+  FROM daily_reports WHERE {NOT_HEADER} AND location IS NOT NULL GROUP BY location)
+SELECT s.location,
+       CASE WHEN e.location IS NOT NULL THEN 'exact' WHEN n.name IS NOT NULL THEN 'normalized' ELSE 'none' END
+         AS match_kind,
+       coalesce(e.location, n.location) AS population_location, coalesce(e.population, n.population) AS population,
+       s.n_rows
+FROM spellings s LEFT JOIN w e ON e.location = s.location
+LEFT JOIN (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY name ORDER BY seq DESC) = 1) n ON n.name = s.name"""
+
 LOCATION_NAME_VARIANTS_SQL = f"""
 SELECT normalized, COUNT(*) AS n_variants, list_sort(list(location)) AS variants, SUM(n) AS n_rows
 FROM (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epicount.functions import count_value, strict_date
-from epicount.operators import drop_headers
+from epicount.operators import as_bigint, drop_headers, exact_sum
 from epicount.plans.sqltext import NOT_HEADER, sql_count, sql_date
 from epicount.sources import daily_reports
 
@@ -48,7 +48,7 @@ def daily_totals_per_location(reports: DataFrame) -> DataFrame:
     return (
         dated_rows(reports)
         .groupBy("report_date", "location")
-        .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+        .agg(exact_sum("new_cases").alias("new_cases"), exact_sum("new_deaths").alias("new_deaths"))
     )
 
 
@@ -71,8 +71,8 @@ def cumulative_cases_per_location(reports: DataFrame) -> DataFrame:
         dated_rows(reports)
         .groupBy("report_date", "location")
         .agg(
-            F.coalesce(F.sum("new_cases"), F.lit(0).cast("bigint")).alias("daily_cases"),
-            F.coalesce(F.sum("new_deaths"), F.lit(0).cast("bigint")).alias("daily_deaths"),
+            F.coalesce(exact_sum("new_cases"), F.lit(0).cast("bigint")).alias("daily_cases"),
+            F.coalesce(exact_sum("new_deaths"), F.lit(0).cast("bigint")).alias("daily_deaths"),
         )
     )
     upto = _by_location_in_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -81,8 +81,8 @@ def cumulative_cases_per_location(reports: DataFrame) -> DataFrame:
         "location",
         "daily_cases",
         "daily_deaths",
-        F.sum("daily_cases").over(upto).alias("cumulative_cases"),
-        F.sum("daily_deaths").over(upto).alias("cumulative_deaths"),
+        as_bigint(F.sum(F.col("daily_cases").cast("decimal(19,0)")).over(upto)).alias("cumulative_cases"),
+        as_bigint(F.sum(F.col("daily_deaths").cast("decimal(19,0)")).over(upto)).alias("cumulative_deaths"),
     )
 
 
@@ -97,10 +97,61 @@ def daily_case_sums(reports: DataFrame) -> DataFrame:
         dated_rows(reports)
         .where(F.col("new_cases").isNotNull())
         .groupBy("report_date", "location")
-        .agg(F.sum("new_cases").alias("daily_cases"))
+        .agg(exact_sum("new_cases").alias("daily_cases"))
     )
 
 
+def doubling_days_per_location(reports: DataFrame) -> DataFrame:
+    """Days in which a location's cumulative cases doubled up to its last report.
+
+    They are counted from the latest reported date on which cumulative cases
+    were at most half of today's. NULL when the total is not positive or no such
+    date exists. Columns: location, last_date, total_cases, doubling_days.
+    """
+    everything = Window.partitionBy("location")
+    upto = _by_location_in_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cases = F.col("daily_cases").cast("decimal(19,0)")
+    running = daily_case_sums(reports).select(
+        "location", "report_date", F.sum(cases).over(upto).alias("_sofar"), F.sum(cases).over(everything).alias("_total")
+    )
+    half = F.when((F.col("_total") > 0) & (F.col("_sofar") * 2 <= F.col("_total")), F.col("report_date"))
+    ends = running.groupBy("location").agg(
+        F.max("report_date").alias("last_date"), F.max("_total").alias("_total"), F.max(half).alias("_half_date")
+    )
+    return ends.select(
+        "location",
+        "last_date",
+        as_bigint(F.col("_total")).alias("total_cases"),
+        F.date_diff("last_date", "_half_date").alias("doubling_days"),
+    )
+
+
+def doubling_days_per_location_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`doubling_days_per_location` over ``daily_reports``."""
+    return doubling_days_per_location(daily_reports(spark, tables_dir))
+
+
+def reporting_gaps_per_location(reports: DataFrame) -> DataFrame:
+    """Runs of days without any report between two reported days of a location.
+
+    A row reports its location for its date whatever its counts hold. Columns:
+    location, gap_start, gap_end (the first and last missing day), n_days.
+    """
+    reported = dated_rows(reports).select("location", "report_date").distinct()
+    following = reported.withColumn("_next", F.lead("report_date").over(_by_location_in_time()))
+    return following.where(F.date_diff("_next", "report_date") > 1).select(
+        "location",
+        F.date_add("report_date", 1).alias("gap_start"),
+        F.date_sub("_next", 1).alias("gap_end"),
+        (F.date_diff("_next", "report_date") - 1).alias("n_days"),
+    )
+
+
+def reporting_gaps_per_location_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`reporting_gaps_per_location` over ``daily_reports``."""
+    return reporting_gaps_per_location(daily_reports(spark, tables_dir))
+
+
 def rolling_7day_average_cases(reports: DataFrame) -> DataFrame:
     """Seven-day rolling average of daily new cases per location.
 
@@ -162,7 +213,7 @@ def weekly_new_cases_per_location(reports: DataFrame) -> DataFrame:
         dated_rows(reports)
         .withColumn("week_start", week_start("report_date"))
         .groupBy("week_start", "location")
-        .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+        .agg(exact_sum("new_cases").alias("new_cases"), exact_sum("new_deaths").alias("new_deaths"))
     )
 
 
@@ -183,7 +234,7 @@ def weekly_deaths_per_case(reports: DataFrame) -> DataFrame:
     weekly = (
         rows.withColumn("week_start", week_start("report_date"))
         .groupBy("week_start", "location")
-        .agg(F.sum("new_cases").alias("new_cases"), F.sum("new_deaths").alias("new_deaths"))
+        .agg(exact_sum("new_cases").alias("new_cases"), exact_sum("new_deaths").alias("new_deaths"))
     )
     return weekly.withColumn(
         "deaths_per_case",
@@ -288,6 +339,31 @@ _DAILY_CASES = f"""
   SELECT report_date, location, CAST(SUM(c) AS BIGINT) AS daily_cases
   FROM ({_DATED_ROWS}) WHERE c IS NOT NULL GROUP BY report_date, location"""
 
+DOUBLING_DAYS_PER_LOCATION_SQL = f"""
+WITH daily AS ({_DAILY_CASES}), running AS (
+  SELECT a.location, a.report_date, SUM(b.daily_cases) AS sofar
+  FROM daily a JOIN daily b ON a.location = b.location AND b.report_date <= a.report_date
+  GROUP BY a.location, a.report_date
+), last AS (
+  SELECT location, MAX(report_date) AS last_date, CAST(SUM(daily_cases) AS BIGINT) AS total_cases
+  FROM daily GROUP BY location)
+SELECT location, last_date, total_cases,
+       CAST(last_date - (SELECT MAX(r.report_date) FROM running r
+                         WHERE r.location = last.location AND 2 * r.sofar <= total_cases AND total_cases > 0)
+            AS INTEGER) AS doubling_days
+FROM last"""
+
+REPORTING_GAPS_PER_LOCATION_SQL = f"""
+WITH reported AS (SELECT DISTINCT location, report_date AS d FROM ({_DATED_ROWS})),
+missing AS (
+  SELECT location, d FROM (
+    SELECT location, CAST(unnest(generate_series(MIN(d), MAX(d), INTERVAL 1 DAY)) AS DATE) AS d
+    FROM reported GROUP BY location)
+  EXCEPT SELECT location, d FROM reported)
+SELECT location, MIN(d) AS gap_start, MAX(d) AS gap_end, CAST(COUNT(*) AS INTEGER) AS n_days
+FROM (SELECT location, d, d - CAST(row_number() OVER (PARTITION BY location ORDER BY d) AS INTEGER) AS run FROM missing)
+GROUP BY location, run"""
+
 ROLLING_7DAY_AVERAGE_CASES_SQL = f"""
 SELECT a.report_date, a.location, a.daily_cases, SUM(b.daily_cases) / 7.0 AS avg_7d
 FROM ({_DAILY_CASES}) a JOIN ({_DAILY_CASES}) b

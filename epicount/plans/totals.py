@@ -200,6 +200,44 @@ def deaths_for_requested_ranges_from_tables(spark: SparkSession, tables_dir: str
     return deaths_for_requested_ranges(range_requests(spark, tables_dir), daily_reports(spark, tables_dir))
 
 
+def requested_deaths_then_and_now(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Deaths of every valid range request as known when it was made, and now.
+
+    Report rows are first summed per (date, location, load time); each request
+    then meets only the sums of its own days. Columns: request_id, location,
+    deaths_then (rows loaded until the request was made), deaths_now, revision
+    (what later reports added).
+    """
+    valid = requests.where(range_rule_violation("start_date", "end_date").isNull())
+    days = valid.select(
+        "request_id",
+        "requested_at",
+        F.explode(F.sequence(strict_date("start_date"), strict_date("end_date"))).alias("report_date"),
+    )
+    loads = (
+        filter_date_range(drop_headers(reports), EARLIEST_DATE, LATEST_DATE)
+        .select("report_date", "location", "loaded_at", count_value("new_deaths").alias("_d"))
+        .where(F.col("location").isNotNull() & F.col("_d").isNotNull())
+        .groupBy("report_date", "location", "loaded_at")
+        .agg(exact_sum("_d").alias("_deaths"))
+    )
+    known = F.when(F.col("loaded_at") <= F.col("requested_at"), F.col("_deaths"))
+    sums = (
+        days.join(loads, "report_date")
+        .groupBy("request_id", "location")
+        .agg(
+            F.coalesce(exact_sum(known), F.lit(0).cast("bigint")).alias("deaths_then"),
+            exact_sum("_deaths").alias("deaths_now"),
+        )
+    )
+    return sums.withColumn("revision", F.col("deaths_now") - F.col("deaths_then"))
+
+
+def requested_deaths_then_and_now_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`requested_deaths_then_and_now` over the stored requests."""
+    return requested_deaths_then_and_now(range_requests(spark, tables_dir), daily_reports(spark, tables_dir))
+
+
 _YEAR_KEPT = f"coalesce(year({sql_date('report_date')}) <> 2019, true)"
 
 TOTAL_CASES_SQL = f"""
@@ -264,6 +302,22 @@ FROM req JOIN rows ON rows.d BETWEEN req.s AND req.e
 WHERE location IS NOT NULL AND v IS NOT NULL
 GROUP BY request_id, location"""
 
+REQUESTED_DEATHS_THEN_AND_NOW_SQL = f"""
+WITH req AS (
+  SELECT request_id, requested_at, {sql_date('start_date')} AS s, {sql_date('end_date')} AS e
+  FROM range_requests WHERE ({_REQUEST_REASON}) IS NULL
+), rows AS (
+  SELECT {sql_date('report_date')} AS d, location, loaded_at, {sql_count('new_deaths')} AS v
+  FROM daily_reports WHERE {NOT_HEADER}
+)
+SELECT request_id, location,
+       CAST(coalesce(SUM(v) FILTER (loaded_at <= requested_at), 0) AS BIGINT) AS deaths_then,
+       CAST(SUM(v) AS BIGINT) AS deaths_now,
+       CAST(coalesce(SUM(v) FILTER (loaded_at > requested_at), 0) AS BIGINT) AS revision
+FROM req JOIN rows ON rows.d BETWEEN req.s AND req.e
+WHERE location IS NOT NULL AND v IS NOT NULL
+GROUP BY request_id, location"""
+
 SUM_RATES_SQL = f"""
 SELECT location, SUM(v) AS sum_new_cases FROM (
   SELECT location, {sql_number('new_cases')} AS v

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epicount.workspace import work_dir
+
 # One field per match, with the comma in front of it (the line gets one for its
 # first field): either a quoted field followed by a comma or the end of the
 # line, or a run of non-comma characters. The possessive repeats never go back,
@@ -29,36 +31,45 @@ QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
     """Read a file, folder or glob of text files as ``source_file, line_no, line``.
 
-    Spark splits large files across tasks; ``source_file`` comes from the
-    file metadata so each line keeps its origin. ``line_no`` (1-based, per
-    file) is computed without gathering a file in one task: row ids grow
-    along each split, so one small row per split (its first id and line
-    count) gives every split's offset within its file, and a line's number
-    is its split's offset plus its place in the split. The file scan is
-    read twice and must see the same files both times.
+    ``source_file`` is the file's full path. A line ends at a newline, a
+    carriage return or both together; a byte-order mark at the start of a file
+    is not part of its first line. A path that matches nothing is an error.
+
+    ``line_no`` counts each file's lines from 1, however Spark splits the
+    file. The files are read once, into a table in the work folder that keeps
+    every line with its split and its place there. A second, small table holds
+    the number of lines before each split. Spark knows both tables' sizes, so
+    it broadcasts the small one, and no line is shuffled. Where numbers are not
+    needed, ``line_numbers=False`` reads the files directly.
     """
-    raw = spark.read.text(path).select(
+    lines = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
     if not line_numbers:
-        return raw.select("source_file", "line")
-    splits = raw.groupBy("source_file", "_block").agg(
-        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
+        return lines.select("source_file", "line")
+    lines = _stored(lines, work_dir(spark, "text_lines"))
     before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select(
-        "source_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    # Ids grow by one from line to line within a split.
+    splits = (
+        lines.groupBy("source_file", "_block")
+        .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        .drop("_n")
     )
-    return raw.join(offsets, ["source_file", "_block"]).select(
-        "source_file",
-        (F.col("_offset") + F.col("_id") - F.col("_first") + F.lit(1)).alias("line_no"),
-        "line",
+    splits = _stored(splits, work_dir(spark, "text_splits"))
+    return lines.join(splits, ["source_file", "_block"]).select(
+        "source_file", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line"
     )
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _strip_final_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
