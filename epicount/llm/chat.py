@@ -1,11 +1,12 @@
 """Format conversations as training windows of a bounded number of tokens.
 
-A conversation is a sequence of turns. Prefix sums of the turns' tokens cut it
-into windows: a window holds the turns that begin within one stretch of
-``fresh`` tokens, each turn whole. Later windows repeat the system turn and the
-last turns before them, as far as ``history`` tokens reach back. What the model
-is to learn, the text of assistant turns, is listed as spans; repeated turns
-are never in them, so each assistant text is learned once.
+A conversation is a sequence of turns, which are never split. A window takes
+turns as long as they fit its budget; the next one begins with the system turns
+and the last turns before it, so far as these fit beside its first new turn.
+Only a turn that is longer than the budget makes a longer window, which it has
+for itself. What the model is to learn, the text of assistant turns, is listed
+as spans; repeated turns are never in them, so each assistant text is learned
+once.
 
 In a window every turn reads ``<|turn|>role<|text|>text<|end|>``. Strings that
 control this or other usual templates are defused inside roles and texts by a
@@ -15,15 +16,19 @@ restored exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicount.llm.common import count_words
-
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # What follows the first character of a control string: that of <|...|>, <s>,
 # </s>, [INST] and [/INST].
 CONTROL_REST = r"\||/?s>|/?INST\]"
+MARKS = 3  # tokens of TURN, TEXT and END
+# A token is a word of at most 24 characters, or one character of anything
+# longer and of scripts that put no blanks between words.
+BLANKS = r"\x20\x09-\x0D"
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+TOKEN = rf"(?<![^{BLANKS}])[^{BLANKS}{UNSPACED}]{{1,24}}(?![^{BLANKS}])|[^{BLANKS}]"
 
 
 def escape(text: Column) -> Column:
@@ -36,68 +41,132 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])(\\*)\\(?={CONTROL_REST})", "$1$2")
 
 
+def count_tokens(text: Column) -> Column:
+    """Number of tokens of a text, estimated by ``TOKEN``; null has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0))
+
+
+def _cuts(turns: Column, system: Column, other: Column, budget: int, history: int) -> Column:
+    """First turn of each window and the earlier turns that it repeats, as places from 1.
+
+    ``system`` and ``other`` are the places of the system turns and of all others.
+    """
+
+    def last(places: Column, n: Column, tokens: int) -> Column:
+        """The last of the first ``n`` places, latest first; more turns do not fit in ``tokens``."""
+        most = tokens // MARKS
+        return F.reverse(F.slice(places, F.greatest(n - most + 1, F.lit(1)), F.least(n, F.lit(most))))
+
+    def repeat(so_far: Column, place: Column) -> Column:
+        turn = F.get(turns, place - 1)
+        fits = (so_far.filled + turn.tokens <= budget) & (turn.system | (so_far.history + turn.tokens <= history))
+        return F.struct(
+            F.when(fits, F.array_append(so_far.again, place)).otherwise(so_far.again).alias("again"),
+            F.when(fits, so_far.filled + turn.tokens).otherwise(so_far.filled).alias("filled"),
+            # History has no gaps: it ends at the first turn that does not fit.
+            F.when(turn.system, so_far.history).when(fits, so_far.history + turn.tokens)
+            .otherwise(F.lit(history + 1)).alias("history"),
+        )
+
+    def take(so_far: Column, turn: Column) -> Column:
+        place = so_far.place + 1
+        n_system = so_far.n_system + turn.system.cast("int")
+
+        def state(filled: Column, cuts: Column) -> Column:
+            return F.struct(place.alias("place"), n_system.alias("n_system"), filled.alias("filled"), cuts.alias("cuts"))
+
+        begun = F.aggregate(
+            F.concat(
+                last(system, so_far.n_system, budget), last(other, so_far.place - so_far.n_system, history)
+            ),
+            F.struct(
+                F.array().cast("array<int>").alias("again"), turn.tokens.alias("filled"), F.lit(0).alias("history")
+            ),
+            repeat,
+            lambda new: state(
+                new.filled,
+                F.array_append(so_far.cuts, F.struct(place.alias("first"), F.sort_array(new.again).alias("again"))),
+            ),
+        )
+        filled = so_far.filled + turn.tokens
+        return F.when(filled > budget, begun).otherwise(state(filled, so_far.cuts))
+
+    start = F.struct(
+        F.lit(0).alias("place"), F.lit(0).alias("n_system"), F.lit(budget).alias("filled"),
+        F.array().cast("array<struct<first:int,again:array<int>>>").alias("cuts"),
+    )
+    return F.aggregate(turns, start, take, lambda end: end.cuts)
+
+
+def _loss_spans(parts: Column, n_repeated: Column) -> Column:
+    """Start and length of the texts to be learned in the joined ``parts``."""
+
+    def step(so_far: Column, part: Column) -> Column:
+        start, length = so_far.at + F.length(part.head), F.length(part.body)
+        span = F.struct(start.alias("start"), length.alias("length"))
+        return F.struct(
+            (so_far.place + 1).alias("place"), (start + length + len(END)).alias("at"),
+            F.when(part.learned & (so_far.place >= n_repeated), F.array_append(so_far.spans, span))
+            .otherwise(so_far.spans).alias("spans"),
+        )
+
+    none = F.array().cast("array<struct<start:int,length:int>>")
+    start = F.struct(F.lit(0).alias("place"), F.lit(1).alias("at"), none.alias("spans"))
+    return F.aggregate(parts, start, step, lambda end: end.spans)
+
+
 def windows(turns: DataFrame, fresh: int = 1024, history: int = 256) -> DataFrame:
     """Training windows: conv_id, window, text, n_repeated and loss_spans.
 
-    Takes ``conv_id``, ``turn``, ``role`` and ``text``. Tokens are counted as
-    words plus three for the marks of a turn. ``n_repeated`` is the number of
-    turns at the start of ``text`` that earlier windows hold already;
-    ``loss_spans`` are the start (from 1) and length, in characters of
-    ``text``, of what is to be learned. Null texts and roles are empty. Turns
-    with equal numbers are ordered by role and text, and repeated rows stay.
-    Turns without conv_id form one conversation. An empty table gives no
-    windows.
+    Takes ``conv_id``, ``turn``, ``role`` and ``text``. A window has at most
+    ``fresh + history`` tokens, unless a single turn has more; at most
+    ``history`` of them are repeated turns other than system turns. Tokens are
+    those of role and text by :func:`count_tokens` and the marks of a turn.
+    ``n_repeated`` is the number of turns at the start of ``text`` that earlier
+    windows hold already; ``loss_spans`` are the start (from 1) and length, in
+    characters of ``text``, of what is to be learned. Null texts and roles are
+    empty. Turns with equal numbers are ordered by role and text, and repeated
+    rows stay. Turns without conv_id form one conversation. An empty table
+    gives no windows. All turns of a conversation meet in one row.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tokens = count_words(F.col("text")) + 3
-    placed = turns.select(
-        "conv_id",
-        F.row_number().over(order).alias("place"),
-        (F.sum(tokens).over(upto) - tokens).alias("before"),
-        F.coalesce("role", F.lit("")).alias("role"),
-        "text",
+    tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + MARKS
+    talks = turns.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text", tokens.alias("tokens")))).alias("turns")
     )
-    own = F.floor(F.col("before") / fresh).cast("int")
-    last = F.max(own).over(Window.partitionBy("conv_id"))
-    # The windows that a turn is part of: its own; all later ones for the
-    # system turn; the next one if it begins close enough to its start.
-    later = F.when((F.col("role") == "system") & (last > own), F.sequence(own + 1, last)).when(
-        (last > own) & (F.col("before") >= (own + 1) * fresh - history), F.array(own + 1)
+    is_role = lambda turn, role: F.coalesce(turn.role == role, F.lit(False))
+    places = lambda wanted: F.filter(
+        F.transform("turns", lambda turn, i: F.when(wanted(turn), i + 1)), lambda place: place.isNotNull()
     )
-    parts = placed.select(
-        "conv_id", "place", "role", own.alias("own"),
-        F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT)).alias("head"),
-        escape(F.col("text")).alias("body"),
-        F.coalesce(later, F.array().cast("array<int>")).alias("later"),
+    # Through a generator of one row, so that the arrays are made once and not
+    # again wherever they are looked up.
+    talks = talks.select("conv_id", F.inline(F.array(F.struct(
+        F.transform("turns", lambda turn: F.struct(
+            turn.tokens.alias("tokens"),
+            is_role(turn, "system").alias("system"),
+            is_role(turn, "assistant").alias("learned"),
+            F.concat(F.lit(TURN), escape(turn.role), F.lit(TEXT)).alias("head"),
+            escape(turn.text).alias("body"),
+        )).alias("turns"),
+        places(lambda turn: is_role(turn, "system")).alias("system"),
+        places(lambda turn: ~is_role(turn, "system")).alias("other"),
+    ))))
+    cuts = _cuts(F.col("turns"), F.col("system"), F.col("other"), fresh + history, history)
+
+    def window(cut: Column, i: Column) -> Column:
+        end = F.coalesce(F.get("cuts", i + 1).first, F.size("turns") + 1)
+        again = F.transform(cut.again, lambda place: F.get("turns", place - 1))
+        return F.struct(
+            i.alias("window"), F.size(cut.again).alias("n_repeated"),
+            F.concat(again, F.slice("turns", cut.first, end - cut.first)).alias("parts"),
+        )
+
+    return talks.select("conv_id", "turns", cuts.alias("cuts")).select(
+        "conv_id", F.inline(F.transform("cuts", window))
     ).select(
-        "conv_id", "place", "role", "own", "head", "body",
-        F.explode(F.concat(F.array("own"), "later")).alias("window"),
-    )
-    inside = Window.partitionBy("conv_id", "window").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    length = F.length("head") + F.length("body") + len(END)
-    repeated = F.col("window") > F.col("own")
-    spans = parts.select(
-        "conv_id", "window", "place", repeated.alias("repeated"),
-        F.concat("head", "body", F.lit(END)).alias("part"),
-        F.when(
-            ~repeated & (F.col("role") == "assistant"),
-            F.struct(
-                (F.coalesce(F.sum(length).over(inside), F.lit(0)) + F.length("head") + 1).cast("int").alias("start"),
-                F.length("body").alias("length"),
-            ),
-        ).alias("span"),
-    )
-    whole = spans.groupBy("conv_id", "window").agg(
-        F.sort_array(F.collect_list(F.struct("place", "part", "span"))).alias("parts"),
-        F.sum(F.col("repeated").cast("int")).cast("int").alias("n_repeated"),
-    )
-    # A stretch in which no turn begins has no window of its own.
-    return whole.where(F.size("parts") > F.col("n_repeated")).select(
         "conv_id", "window",
-        F.array_join(F.col("parts.part"), "").alias("text"),
+        F.array_join(F.transform("parts", lambda part: F.concat(part.head, part.body, F.lit(END))), "").alias("text"),
         "n_repeated",
-        F.filter(F.col("parts.span"), lambda s: s.isNotNull()).alias("loss_spans"),
+        _loss_spans(F.col("parts"), F.col("n_repeated")).alias("loss_spans"),
     )
 
 

@@ -119,6 +119,28 @@ def test_windows_give_back_every_turn_once(spark):
         assert r.loss == "".join(t[3] for t in own if t[2] == "assistant")
 
 
+def test_windows_keep_their_budget(spark):
+    # Made-up turns: twelve long ones; many short ones after a system turn; one
+    # over the budget between short ones; text without blanks.
+    sizes = {1: [600] * 12, 2: [30] + [5, 90, 200, 40] * 20, 3: [50, 50, 2000, 50, 1270], 4: [300] * 12}
+    turns = [
+        (conv, i, "system" if conv == 2 and not i else ("user", "assistant")[i % 2], ("字" if conv == 4 else f"w{i} ") * n)
+        for conv, of in sizes.items() for i, n in enumerate(of)
+    ]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    got: dict[int, list] = {}
+    for r in chat.windows(table).orderBy("conv_id", "window").collect():
+        parts = r.text.split("<|turn|>")[1:]
+        lengths = [(p.count("字") or p.count(" ")) + 4 for p in parts]
+        assert sum(lengths) <= 1280 or len(parts) == 1
+        assert sum(n for n, p in zip(lengths[: r.n_repeated], parts) if not p.startswith("system")) <= 256
+        got.setdefault(r.conv_id, []).append((len(parts), r.n_repeated))
+    assert got[1] == [(2, 0)] * 6
+    assert all(repeated > 1 for _, repeated in got[2][1:])
+    assert got[3] == [(2, 0), (1, 0), (1, 0), (1, 0)]
+    assert got[4] == [(4, 0)] * 3
+
+
 def test_empty_tables(spark, tmp_path):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert vectors.near_vectors(spark, none).isEmpty()
