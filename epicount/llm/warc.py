@@ -11,6 +11,8 @@ the two and checks every payload against its address.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +42,17 @@ def record_id(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("none")), F.lit(">"))
 
 
-def write_archive(spark: SparkSession, pages: DataFrame, path: str, least_bytes: int = 0) -> None:
+def warc_date(time: Column) -> Column:
+    """A timestamp as WARC dates are written, in UTC whatever the session's time zone."""
+    seconds = F.unix_seconds(time)
+    clock = [F.pmod(F.floor(seconds / unit), F.lit(most)) for unit, most in ((3600, 24), (60, 60), (1, 60))]
+    day = F.date_from_unix_date(F.floor(seconds / 86400).cast("int")).cast("string")
+    return F.concat(day, F.format_string("T%02d:%02d:%02dZ", *clock))
+
+
+def write_archive(
+    spark: SparkSession, pages: DataFrame, path: str, least_bytes: int = 0, archived_at: datetime | None = None
+) -> None:
     """Archive ``page_id``, ``url`` and ``html`` under the new folder ``path``.
 
     The payload is the html in UTF-8; null counts as empty. Payloads shorter
@@ -48,13 +60,20 @@ def write_archive(spark: SparkSession, pages: DataFrame, path: str, least_bytes:
     page that comes first are all responses and share one stored payload. A
     page without page_id is a response only if all pages with its payload lack
     one. Line ends in an url are written as blanks.
+
+    A record's date is the page's ``fetched_at``, if there is such a column and
+    it holds a time, and else ``archived_at``, by default the present time.
     """
+    date = F.lit((archived_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    if "fetched_at" in [c.lower() for c in pages.columns]:
+        date = F.coalesce(warc_date(F.col("fetched_at").try_cast("timestamp")), date)
     body = F.coalesce("html", F.lit("")).cast("binary")
     hashed = stored(
         spark,
         pages.select(
             "page_id", F.translate(F.coalesce("url", F.lit("")), LINE, "  ").alias("url"),
             F.sha2(body, 256).alias("address"), base32_sha1(body).alias("digest"), F.octet_length(body).alias("bytes"),
+            date.alias("date"),
         ),
         "digests",
     )
@@ -63,6 +82,7 @@ def write_archive(spark: SparkSession, pages: DataFrame, path: str, least_bytes:
     fields = [
         ("WARC-Type", F.when(again, "revisit").otherwise("response")),
         ("WARC-Record-ID", record_id(F.col("page_id"))),
+        ("WARC-Date", F.col("date")),
         ("WARC-Target-URI", F.col("url")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         ("WARC-Refers-To", F.when(again, record_id(F.col("first_id")))),

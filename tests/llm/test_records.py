@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -46,6 +47,20 @@ def test_warc_files_hold_whole_records(spark, tmp_path):
     assert sorted(lengths) == [0, 6]
 
 
+def test_every_record_has_a_date(spark, tmp_path):
+    archived_at = datetime(2024, 2, 29, 23, 5, 9, tzinfo=timezone.utc)
+    pages = spark.createDataFrame([(1, "u", "a"), (2, "u", "a"), (3, "u", "b")], "page_id long, url string, html string")
+    seconds = "case page_id when 1 then -1 when 2 then 1710054000 end"
+    fetched = pages.selectExpr("*", f"timestamp_seconds({seconds}) fetched_at")
+    for name, table, dates in (
+        ("plain", pages, ["2024-02-29T23:05:09Z"] * 3),
+        ("fetched", fetched, ["1969-12-31T23:59:59Z", "2024-03-10T07:00:00Z", "2024-02-29T23:05:09Z"]),
+    ):
+        warc.write_archive(spark, table, str(tmp_path / name), archived_at=archived_at)
+        records = warc.read_archive(spark, str(tmp_path / name)).orderBy("page_id")
+        assert [r[0] for r in records.select(warc.header_field("WARC-Date")).collect()] == dates
+
+
 def test_damaged_payloads_are_refused(spark, tmp_path):
     path = str(tmp_path / "archive")
     warc.write_archive(spark, spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), path)
