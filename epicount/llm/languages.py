@@ -186,21 +186,42 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def even_share(counts: list[int], most: int) -> float:
+    """The largest number that each may give so that all together give at most ``most``.
+
+    Who has fewer gives all, and leaves the rest to the others.
+    """
+    left = most
+    for i, n in enumerate(sorted(counts)):
+        others = len(counts) - i
+        if n * others > left:
+            return left / others
+        left -= n
+    return float(max(counts, default=0))
+
+
 def fitted(docs: DataFrame, per_language: int = 400, most: int = 20_000) -> Network | None:
     """Train on documents that are not held out and have a language and a letter.
 
     The sample is bounded: about ``per_language`` documents of each language,
-    chosen by a hash of the id, at most ``most`` in all, and of each at most
-    2,000 characters from a place that the hash chooses. Without any such
+    chosen by a hash of the id, and of each at most 2,000 characters from a
+    place that the hash chooses. Where that would be more than ``most`` in all,
+    every language gives fewer, so that none is left out. Without any such
     document there is no network.
     """
     usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
+    found = counts.collect()
+    if not found:
+        return None
+    share = min(per_language, even_share([min(r["count"], per_language) for r in found], most))
+    counts = docs.sparkSession.createDataFrame(found, counts.schema)
     draw = F.xxhash64(F.lit("sample"), "doc_id").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
     place = (F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 2000, F.lit(1))) + 1).cast("int")
+    # The limit only bounds memory where many rows have the same id, and so the same draw.
     sample = (
-        usable.join(F.broadcast(counts), "lang").where(draw < per_language / F.col("count"))
-        .select("lang", F.substring("text", place, F.lit(2000)).alias("part")).limit(most).collect()
+        usable.join(F.broadcast(counts), "lang").where(draw < share / F.col("count"))
+        .select("lang", F.substring("text", place, F.lit(2000)).alias("part")).limit(2 * most).collect()
     )
     rows = sorted((r.lang, r.part.encode("utf-8")) for r in sample if r.part)
     return train([t for _, t in rows], [la for la, _ in rows]) if rows else None

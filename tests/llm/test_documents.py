@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -82,6 +83,18 @@ def test_gradient_equals_finite_differences():
             assert gradient[at] == pytest.approx((above - below) / 2e-2, abs=2e-4)
 
 
+def test_no_language_is_left_out_of_a_full_sample(spark, monkeypatch):
+    learned: list[str] = []
+    monkeypatch.setattr(languages, "train", lambda texts, names: learned.extend(names))
+    # Made-up texts, in a table ordered by language; the last language is rare.
+    rows = [(i, f"text {i}", f"l{min(i // 200, 10):02}") for i in range(2010)]
+    languages.fitted(spark.createDataFrame(rows, "doc_id long, text string, lang string"), per_language=80, most=300)
+    counts = [learned.count(f"l{k:02}") for k in range(11)]
+    rare = sum(1 for i in range(2000, 2010) if zlib.crc32(str(i).encode()) % 5)
+    assert min(counts[:10]) >= 10 and counts[10] == rare
+    assert languages.even_share([5, 100, 100], 105) == 50 and languages.even_share([5, 7], 100) == 7
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(4)
     words = {"x1": ["the", "and", "of", "with"], "x2": ["und", "der", "für", "straße"], "x3": ["él", "año", "que", "y"]}
