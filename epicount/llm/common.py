@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicount.workspace import work_dir
+from epicount.workspace import remove_own_folder, work_dir
 
 # What separates words: the blank and U+0009 to U+000D. In Python,
 # ``bytes.split()`` splits UTF-8 text at exactly these.
 BREAKS = r"[\x20\x09-\x0D]+"
 
 
+# Folders written by :func:`stored` within each open :func:`passing_tables`.
+_passing: list[list[str]] = []
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of shared storage and return the table read back.
 
@@ -19,10 +26,37 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     also after an executor is lost.
     """
     path = work_dir(spark, name)
+    if _passing:
+        _passing[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Delete the tables that :func:`stored` writes within the block when it ends.
+
+    Yields a function that stores a result like :func:`stored` but keeps it.
+    Nothing that reads the other tables may be used after the block.
+    """
+    made: list[str] = []
+    _passing.append(made)
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        _passing.remove(made)
+        try:
+            return stored(spark, df, name)
+        finally:
+            _passing.append(made)
+
+    try:
+        yield keep
+    finally:
+        _passing.remove(made)
+        for path in made:
+            remove_own_folder(spark, path)
+
+
 def one_spaced(text: Column) -> Column:
     """The words of a text joined by one blank; null gives the empty string."""
     return F.coalesce(F.btrim(F.regexp_replace(text, BREAKS, " ")), F.lit(""))
