@@ -14,6 +14,7 @@ import base64
 import os
 import struct
 from array import array
+from collections.abc import Iterable
 from contextlib import suppress
 from functools import cache
 
@@ -24,6 +25,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epicount.llm.common import spare_name
 from epicount.sources.tables import read_table
 
 # What the vocabulary treats as one pre-token: English contractions, letters,
@@ -34,7 +36,8 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How a byte is written as a character: letters without any special meaning to
 # SentencePiece.
 CHARACTERS = [chr(0x4E00 + byte) for byte in range(256)]
-REMEMBERED = 200_000  # pre-tokens whose ids a worker keeps
+REMEMBERED = 100_000  # pre-tokens whose ids a worker keeps
+LONGEST = 64  # characters of a pre-token worth keeping
 # Field values of the SentencePiece model format.
 PIECE_NORMAL, PIECE_UNKNOWN, MODEL_BPE = 1, 2, 2
 
@@ -108,7 +111,9 @@ class Codec:
     def _ids(self, token: str) -> bytes:
         ids = self.known.get(token)
         if ids is None:
-            ids = self.known[token] = array("i", self.model.EncodeAsIds(_characters(token.encode("utf-8")))).tobytes()
+            ids = array("i", self.model.EncodeAsIds(_characters(token.encode("utf-8")))).tobytes()
+            if len(token) <= LONGEST:
+                self.known[token] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
@@ -124,7 +129,7 @@ class Codec:
             found = [ids or self._ids(token) for token, ids in zip(tokens, found)]
         return b"".join(found)
 
-    def decode(self, ids: list[int]) -> bytes:
+    def decode(self, ids: Iterable[int]) -> bytes:
         """The bytes that the ids stand for."""
         return b"".join(map(self.ranks.__getitem__, ids))
 
@@ -134,29 +139,22 @@ def _codec(ranks: tuple[bytes, ...]) -> Codec:
     return Codec(list(ranks))
 
 
-def encode(text: Column, codec: Codec) -> Column:
-    """ARRAY<INT> of the token ids of a text."""
+def coded(text: Column, codec: Codec) -> Column:
+    """Struct of the token ids of a text and, decoded from them, the bytes they stand for."""
 
-    def ids(texts: pa.Array) -> pa.Array:
-        packed, ends = bytearray(), [0]
+    def both(texts: pa.Array) -> pa.Array:
+        packed, ends, decoded = bytearray(), [0], []
         for text in texts:
-            packed += codec.encode(text.as_py())
+            ids = codec.encode(text.as_py())
+            packed += ids
             ends.append(len(packed) // 4)
-        return pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(packed, np.int32))
+            decoded.append(codec.decode(array("i", ids)))
+        ids = pa.ListArray.from_arrays(np.array(ends, np.int32), np.frombuffer(packed, np.int32))
+        return pa.StructArray.from_arrays([ids, pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
 
-    # Marked as not deterministic so that Spark runs it once per row even where
-    # the ids are used twice.
-    return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
-
-
-def decode(ids: Column, codec: Codec) -> Column:
-    """BINARY that the token ids stand for."""
-
-    def pieces(rows: pa.Array) -> pa.Array:
-        flat, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
-        return pa.array((codec.decode(r.tolist()) for r in np.split(flat, ends[:-1])), pa.binary())
-
-    return F.arrow_udf(pieces, "binary")(ids)
+    # Marked as not deterministic so that Spark runs it once per row, and in one
+    # Python worker, although both fields are used.
+    return F.arrow_udf(both, "token_ids array<int>, decoded binary").asNondeterministic()(text)
 
 
 def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -168,9 +166,10 @@ def tokenized(docs: DataFrame, vocabulary: str) -> DataFrame:
     of the two names are replaced.
     """
     codec = _codec(tuple(read_ranks(vocabulary)))
-    return docs.withColumn("token_ids", encode(F.col("text"), codec)).withColumn(
-        "decoded", decode(F.col("token_ids"), codec)
-    )
+    both = spare_name(docs, "both")
+    return docs.withColumn(both, coded(F.col("text"), codec)).withColumns(
+        {"token_ids": F.col(both).token_ids, "decoded": F.col(both).decoded}
+    ).drop(both)
 
 
 def tokenized_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,11 +24,9 @@ TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 # </s>, [INST] and [/INST].
 CONTROL_REST = r"\||/?s>|/?INST\]"
 MARKS = 3  # tokens of TURN, TEXT and END
-# A token is a word of at most 24 characters, or one character of anything
-# longer and of scripts that put no blanks between words.
-BLANKS = r"\x20\x09-\x0D"
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
-TOKEN = rf"(?<![^{BLANKS}])[^{BLANKS}{UNSPACED}]{{1,24}}(?![^{BLANKS}])|[^{BLANKS}]"
+# What byte-level vocabularies never merge across: a run of letters, digits or
+# other characters with the blank before it, or white space.
+PIECE = r" ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 
 
 def escape(text: Column) -> Column:
@@ -42,8 +40,14 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """Number of tokens of a text, estimated by ``TOKEN``; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(TOKEN)), F.lit(0))
+    """Number of tokens of a text, estimated from above; null has none.
+
+    Each ``PIECE`` counts as a token for every two bytes, the last may be
+    alone. Vocabularies of some ten thousand pieces rarely need more.
+    """
+    pieces = F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
+    count = F.aggregate(pieces, F.lit(0), lambda n, piece: n + ((F.octet_length(piece) + 1) / 2).cast("int"))
+    return F.coalesce(count, F.lit(0))
 
 
 def _cuts(turns: Column, system: Column, other: Column, budget: int, history: int) -> Column:
@@ -118,10 +122,12 @@ def _loss_spans(parts: Column, n_repeated: Column) -> Column:
 def windows(turns: DataFrame, fresh: int = 1024, history: int = 256) -> DataFrame:
     """Training windows: conv_id, window, text, n_repeated and loss_spans.
 
-    Takes ``conv_id``, ``turn``, ``role`` and ``text``. A window has at most
+    Takes ``conv_id``, ``turn``, ``role``, ``text`` and, if there is one,
+    ``n_tokens`` with the exact number of tokens of role and text. A window has at most
     ``fresh + history`` tokens, unless a single turn has more; at most
     ``history`` of them are repeated turns other than system turns. Tokens are
-    those of role and text by :func:`count_tokens` and the marks of a turn.
+    ``n_tokens``, else those of role and text by :func:`count_tokens`, and the
+    marks of a turn.
     ``n_repeated`` is the number of turns at the start of ``text`` that earlier
     windows hold already; ``loss_spans`` are the start (from 1) and length, in
     characters of ``text``, of what is to be learned. Null texts and roles are
@@ -129,7 +135,10 @@ def windows(turns: DataFrame, fresh: int = 1024, history: int = 256) -> DataFram
     rows stay. Turns without conv_id form one conversation. An empty table
     gives no windows. All turns of a conversation meet in one row.
     """
-    tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + MARKS
+    tokens = count_tokens(escape(F.col("role"))) + count_tokens(escape(F.col("text")))
+    if "n_tokens" in turns.columns:
+        tokens = F.coalesce(F.col("n_tokens").cast("int"), tokens)
+    tokens = tokens + MARKS
     talks = turns.groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text", tokens.alias("tokens")))).alias("turns")
     )

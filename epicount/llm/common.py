@@ -43,7 +43,7 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
     _passing.append(made)
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        _passing.remove(made)
+        _passing.pop()
         try:
             return stored(spark, df, name)
         finally:
@@ -52,7 +52,7 @@ def passing_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
     try:
         yield keep
     finally:
-        _passing.remove(made)
+        _passing.pop()
         for path in made:
             remove_own_folder(spark, path)
 

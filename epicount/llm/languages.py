@@ -11,6 +11,7 @@ pieces of ``PIECE`` bytes, and thousands of pieces are read side by side.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +26,7 @@ from epicount.sources.tables import read_table
 PIECE = 128  # bytes read from a zero state in prediction
 SIDE_BY_SIDE = 2048  # pieces read at a time, which bounds memory
 STATE = 8
-MOST_LANGUAGES = 500  # that can be learned; the most frequent ones
+MOST_LANGUAGES = 500  # that one network learns; the most frequent ones
 UNKNOWN = "und"
 
 
@@ -206,21 +207,25 @@ def fitted(docs: DataFrame, per_language: int = 400, most: int = 20_000) -> Netw
     The sample is bounded: about ``per_language`` documents of each language,
     chosen by a hash of the id, and of each at most 2,000 characters from a
     place that the hash chooses. Where that would be more than ``most`` in all,
-    every language gives fewer, so that none is left out. Without any such
-    document there is no network.
+    every language gives fewer. A table of more than ``MOST_LANGUAGES`` gives a
+    warning, and the rarest are not learned. Without any such document there is
+    no network.
     """
-    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES)
-    found = counts.collect()
+    usable = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("doc_id", "lang", "text")
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs")).orderBy(F.desc("n_docs"), "lang")
+    found = counts.limit(MOST_LANGUAGES + 1).collect()
     if not found:
         return None
-    share = min(per_language, even_share([min(r["count"], per_language) for r in found], most))
+    if len(found) > MOST_LANGUAGES:
+        found.pop()
+        warnings.warn(f"more than {MOST_LANGUAGES} languages; the rarest are not learned", stacklevel=2)
+    share = min(per_language, even_share([min(r.n_docs, per_language) for r in found], most))
     counts = docs.sparkSession.createDataFrame(found, counts.schema)
     draw = F.xxhash64(F.lit("sample"), "doc_id").bitwiseAND(F.lit((1 << 30) - 1)) / float(1 << 30)
     place = (F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 2000, F.lit(1))) + 1).cast("int")
     # The limit only bounds memory where many rows have the same id, and so the same draw.
     sample = (
-        usable.join(F.broadcast(counts), "lang").where(draw < share / F.col("count"))
+        usable.join(F.broadcast(counts), "lang").where(draw < share / F.col("n_docs"))
         .select("lang", F.substring("text", place, F.lit(2000)).alias("part")).limit(2 * most).collect()
     )
     rows = sorted((r.lang, r.part.encode("utf-8")) for r in sample if r.part)

@@ -6,8 +6,8 @@ inside the ranges that hold a boundary, in ever finer ranges, until each
 boundary has its share of the bytes below it. The documents are exchanged once,
 to the shard between whose boundaries their key lies.
 
-The upper half of the key comes from the text, so copies of a text stay
-together unless a boundary has to pass through a very large group of them.
+The upper half of the key comes from the text, so copies of a text stay together.
+Only groups of copies larger than ``LARGE_GROUP`` of a shard may be parted.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from epicount.llm.common import spare_name, stored
 from epicount.sources.tables import read_table
 
+TEXT_BITS = 32  # upper bits of a key, those that come from the text
+LARGE_GROUP = 0.05  # of a shard's size, up to which equal texts share a shard
 STEP = 10  # bits by which a range of keys is refined: 1,024 counts each
 PIECE_BYTES = 64_000_000  # of a shard, numbered and written by one task
 LEAST_PIECES = 16
@@ -38,9 +40,10 @@ def boundaries(keys: DataFrame, shards: int, tolerance: float = 0.001) -> list[i
     """The ``shards - 1`` keys at which a new shard starts.
 
     Takes ``key`` and ``size``. The bytes below each boundary are within
-    ``tolerance`` of a shard's size of the exact share, or as near as whole
-    keys allow. The driver only sees up to 1,024 counts for each boundary and
-    pass, and there are at most seven passes.
+    ``tolerance`` of a shard's size of the exact share, or as near as groups
+    of equal texts (up to ``LARGE_GROUP`` of a shard) and whole keys allow. The
+    driver only sees up to 1,024 counts for each boundary and pass, and there
+    are at most eight passes.
     """
     total = keys.agg(F.sum("size")).first()[0] or 0
     # For each boundary: the bytes wanted below it, those known to lie below
@@ -49,14 +52,14 @@ def boundaries(keys: DataFrame, shards: int, tolerance: float = 0.001) -> list[i
     found: dict[int, int] = {}
     bits = 64
     while wanted:
-        finer = max(bits - STEP, 0)
+        finer = max(bits - STEP, TEXT_BITS if bits > TEXT_BITS else 0)
         ranges = {held for _, _, held in wanted.values()} - {None}
         inside = keys.where(F.shiftright("key", bits).isin(sorted(ranges))) if ranges else keys
         counts = inside.groupBy(F.shiftright("key", finer).alias("part")).agg(F.sum("size").alias("bytes")).collect()
         counts.sort()
         for j, (want, below, held) in list(wanted.items()):
             for part, size in counts:
-                if held is not None and part >> STEP != held and part >> (bits - finer) != held:
+                if held is not None and part >> (bits - finer) != held:
                     continue
                 if below + size >= want:
                     break
@@ -66,7 +69,8 @@ def boundaries(keys: DataFrame, shards: int, tolerance: float = 0.001) -> list[i
                 del wanted[j]
                 continue
             over, under = below + size - want, want - below
-            if min(over, under) <= tolerance * total / shards or not finer:
+            near = tolerance if finer != TEXT_BITS else max(tolerance, LARGE_GROUP)
+            if min(over, under) <= tolerance * total / shards or size <= near * total / shards or not finer:
                 found[j] = (part if under <= over else part + 1) << finer
                 del wanted[j]
             else:
@@ -79,7 +83,8 @@ def sharded(spark: SparkSession, docs: DataFrame, shards: int = 8) -> DataFrame:
     """``docs`` with the ``shard`` (0 to ``shards - 1``) and ``slot`` of every document.
 
     Slots number the documents of a shard from 0 without gaps. Null texts
-    count one byte. Rows that agree in doc_id and text always share a shard.
+    count one byte. Equal texts share a shard unless together they are larger
+    than ``LARGE_GROUP`` of one; with an equal doc_id they always do.
     Input columns named shard or slot are replaced. An empty table gives an
     empty result.
     """

@@ -8,8 +8,7 @@ the distance, and fingerprints are brought together where a variant is equal.
 Variants are not shuffled one by one. A fingerprint is sent once for every
 possible beginning of its variants (their first bits), and the variants with
 that beginning are made and matched in the task that receives it. Beginnings
-that collect more than ``group_rows`` fingerprints are lengthened and dealt
-out again; at full length only the few thousand fingerprints around one value
+that collect more than ``group_variants`` are lengthened and dealt out again; at full length only the few thousand fingerprints around one value
 can meet, so every group is bounded whatever the data.
 """
 
@@ -65,7 +64,7 @@ def fingerprint(text: Column, shingle: int = 4) -> Column:
 
 
 def near_duplicates(
-    spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4, group_rows: int = 32768
+    spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits: int = 4, group_variants: int = 1 << 22
 ) -> DataFrame:
     """Group documents whose fingerprints link at ``max_bits`` or fewer differing bits.
 
@@ -77,8 +76,13 @@ def near_duplicates(
     null component_id. An empty table gives an empty result.
     """
     prints = stored(spark, docs.select("doc_id", fingerprint(F.col("text"), shingle).alias("simhash")), "simhash")
+    return grouped(spark, prints, max_bits, group_variants)
+
+
+def grouped(spark: SparkSession, prints: DataFrame, max_bits: int = 4, group_variants: int = 1 << 22) -> DataFrame:
+    """:func:`near_duplicates` from stored fingerprints (``doc_id`` and ``simhash``)."""
     distinct = stored(spark, prints.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    roots = connected_components(spark, links(spark, distinct.select("simhash"), max_bits, group_rows))
+    roots = connected_components(spark, links(spark, distinct.select("simhash"), max_bits, group_variants))
     rooted = distinct.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").select(
         "simhash", "first_id", F.coalesce("root", "simhash").alias("root")
     )
@@ -95,17 +99,17 @@ def keep_first(spark: SparkSession, docs: DataFrame, shingle: int = 4, max_bits:
     Documents without a doc_id cannot be named as the one to keep and are
     returned as they are.
     """
-    groups = near_duplicates(spark, docs, shingle, max_bits)
     mark = spare_name(docs, "simhash")
+    marked = stored(spark, docs.withColumn(mark, fingerprint(F.col("text"), shingle)), "marked")
+    groups = grouped(spark, marked.select("doc_id", F.col(mark).alias("simhash")), max_bits)
     kept = groups.where("doc_id = component_id").groupBy("root").agg(
         F.min("doc_id").alias("doc_id"), F.min("simhash").alias(mark)
     )
-    named = docs.where("doc_id is not null").withColumn(mark, fingerprint(F.col("text"), shingle))
-    first = named.join(kept.drop("root"), ["doc_id", mark], "left_semi").dropDuplicates(["doc_id", mark])
-    return first.select(docs.columns).union(docs.where("doc_id is null"))
+    first = marked.where("doc_id is not null").join(kept.drop("root"), ["doc_id", mark], "left_semi").dropDuplicates(["doc_id", mark])
+    return first.select(docs.columns).union(marked.where("doc_id is null").select(docs.columns))
 
 
-def links(spark: SparkSession, prints: DataFrame, max_bits: int, group_rows: int) -> DataFrame:
+def links(spark: SparkSession, prints: DataFrame, max_bits: int, group_variants: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect all fingerprints at most ``max_bits`` apart.
 
     Every edge joins two fingerprints within the distance, and any two within
@@ -118,13 +122,14 @@ def links(spark: SparkSession, prints: DataFrame, max_bits: int, group_rows: int
     radius = max_bits // 2
     # Beginnings are long enough for groups to have a quarter of that on average.
     n, width = prints.count(), LEAST_WIDTH
-    while width < 24 and 4 * n * _ball(width, radius) > group_rows * 2**width:
+    while width < 24 and 4 * n * _ball(BITS, radius) > group_variants * 2**width:
         width += 1
     rows = prints.select("simhash", F.lit(0).cast("long").alias("start"), F.lit(radius).alias("flips"))
     rows, edges = _lengthen(rows, 0, width, radius), None
     while True:
-        counts = rows.groupBy("start").count()
-        crowded = stored(spark, counts.where(F.col("count") > group_rows).select("start"), "crowded")
+        made = F.get(F.array(*[F.lit(_ball(BITS - width, k)) for k in range(radius + 1)]), F.col("flips"))
+        counts = rows.groupBy("start").agg(F.sum(made).alias("variants"))
+        crowded = stored(spark, counts.where(F.col("variants") > group_variants).select("start"), "crowded")
         if width == BITS or crowded.isEmpty():
             crowded = None
         ready = rows.join(crowded, "start", "left_anti") if crowded else rows

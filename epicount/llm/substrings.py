@@ -14,6 +14,7 @@ graph, and a passage that several documents share is a path they all take.
 * Only where paths with the same anchor branch, so that they may share some of
   their edges, is the first document of each path looked up again by its
   coordinates, and the single edges compared.
+* Paths and edges are equal only if cryptographic digests of their words are.
 
 Texts are moved twice, keys a few times; a passage shared by a third of all
 documents is combined before it is shuffled or split by Spark's skewed joins.
@@ -21,6 +22,8 @@ documents is combined before it is shuffled or split by Spark's skewed joins.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +36,8 @@ WINDOW = 50
 ANCHOR = 8
 BLOCK = 1 << 18  # edges looked at together, which bounds memory for long texts
 ODD = 0x9E3779B97F4A7C15  # base of the rolling hash, odd and so invertible
-PATHS = "array<struct<anchor:long,path:long,start:int,length:int>>"
-EDGES = "array<struct<anchor:long,edge:long,start:int>>"
+PATHS = "array<struct<anchor:long,path:long,path2:long,start:int,length:int>>"
+EDGES = "array<struct<anchor:long,edge:long,edge2:long,start:int>>"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -49,7 +52,11 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 class _Runs:
-    """Hashes of any runs of words of one text, from prefix sums."""
+    """Hashes of any runs of words of one text, from prefix sums.
+
+    They only choose anchors: different runs with equal hashes can be made on
+    purpose, so nothing is removed on their word.
+    """
 
     def __init__(self, words: list[bytes]):
         n = len(words)
@@ -62,8 +69,18 @@ class _Runs:
         return _mixed((self.sums[starts + lengths] - self.sums[starts]) * self.inverse[starts])
 
 
-def paths_of(text: str | None) -> list[tuple[int, int, int, int]]:
-    """Anchor, path hash, first edge and number of edges of each path of a text."""
+def _digests(words: list[bytes], starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Cryptographic digests of runs of words, as two numbers each."""
+    line = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    firsts = np.concatenate([[0], ends])[starts].tolist()
+    spans = zip(firsts, (ends[starts + lengths - 1] - 1).tolist())
+    found = b"".join([hashlib.blake2b(line[a:b], digest_size=16).digest() for a, b in spans])
+    return np.frombuffer(found, "<i8").reshape(-1, 2)
+
+
+def paths_of(text: str | None) -> list[tuple[int, int, int, int, int]]:
+    """Anchor, digest (two numbers), first edge and number of edges of each path of a text."""
     words = (text or "").encode("utf-8").split()
     edges = len(words) - WINDOW + 1
     if edges < 1:
@@ -78,20 +95,20 @@ def paths_of(text: str | None) -> list[tuple[int, int, int, int]]:
     ])
     starts = np.flatnonzero(np.diff(nearest, prepend=-1))
     lengths = np.diff(starts, append=edges)
-    paths = runs.of(starts, lengths + WINDOW - 1)
+    paths = _digests(words, starts, lengths + WINDOW - 1)
     return list(zip(
-        anchors[nearest[starts]].view("i8").tolist(), paths.view("i8").tolist(), starts.tolist(), lengths.tolist()
+        anchors[nearest[starts]].view("i8").tolist(), *paths.T.tolist(), starts.tolist(), lengths.tolist()
     ))
 
 
-def edges_of(text: str | None, paths: list) -> list[tuple[int, int, int]]:
-    """Anchor, hash and place of every single edge of some paths of a text."""
+def edges_of(text: str | None, paths: list) -> list[tuple[int, int, int, int]]:
+    """Anchor, digest (two numbers) and place of every single edge of some paths of a text."""
     words = (text or "").encode("utf-8").split()
     lengths = np.array([p.length for p in paths])
     firsts = np.repeat([p.start for p in paths], lengths)
     places = firsts + np.arange(len(firsts)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     anchors = np.repeat(np.array([p.anchor for p in paths], "i8"), lengths)
-    return list(zip(anchors.tolist(), _Runs(words).of(places, WINDOW).view("i8").tolist(), places.tolist()))
+    return list(zip(anchors.tolist(), *_digests(words, places, np.full(len(places), WINDOW)).T.tolist(), places.tolist()))
 
 
 def without(text: str | None, spans: list | None) -> tuple[str, int] | None:
@@ -123,8 +140,8 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Edges of each document that also occur in a document with a smaller doc_id.
 
     Takes ``doc_id``, ``content`` (a hash of the text) and ``text``; returns
-    doc_id, content, start and length. Equal edges have equal 64-bit hashes
-    and equal 64-bit anchors.
+    doc_id, content, start and length. What counts as equal has the same
+    128-bit digest of its words.
     """
     split = F.udf(paths_of, PATHS, useArrow=False)
     paths = stored(
@@ -134,13 +151,13 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # rows of a very frequent key only in a join of its own.
     anchors = paths.groupBy("anchor").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
-        (F.min("path") < F.max("path")).alias("branches"),
+        ((F.min("path") < F.max("path")) | (F.min("path2") < F.max("path2"))).alias("branches"),
     )
     anchors = stored(spark, anchors.where("first_id < last_id").drop("last_id"), "anchors")
     shared = stored(spark, paths.join(anchors, "anchor"), "shared-paths")
-    heads = shared.where("branches").groupBy("anchor", "path").agg(F.min("doc_id").alias("head_id"))
+    heads = shared.where("branches").groupBy("anchor", "path", "path2").agg(F.min("doc_id").alias("head_id"))
     heads = stored(spark, heads, "heads")
-    forks = stored(spark, shared.where("branches").join(heads, ["anchor", "path"]), "forks")
+    forks = stored(spark, shared.where("branches").join(heads, ["anchor", "path", "path2"]), "forks")
     whole = shared.where("not branches and doc_id > first_id").union(
         forks.where("doc_id > head_id").select(shared.columns)
     )
@@ -155,9 +172,9 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .select("doc_id", "content", F.inline(open_up("text", "paths"))),
         "edges",
     )
-    earliest = edges.groupBy("anchor", "edge").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    earliest = edges.groupBy("anchor", "edge", "edge2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     earliest = stored(spark, earliest.where("first_id < last_id"), "earliest")
-    single = edges.join(earliest, ["anchor", "edge"]).where("doc_id > first_id")
+    single = edges.join(earliest, ["anchor", "edge", "edge2"]).where("doc_id > first_id")
     return whole.select("doc_id", "content", "start", "length").union(
         single.select("doc_id", "content", "start", F.lit(1).alias("length"))
     )

@@ -202,14 +202,15 @@ def _compared(
             yield pd.DataFrame({
                 "node": batch["node"],
                 "cells": [list(index.visits(a, b)) for a, b in zip(first, second)],
+                "lives": index.home([first, second]) if len(batch) else [],
             })
 
     # The first cell visited is the vector's own.
     visits = stored(
         spark,
-        points.select("node", "embedding").mapInPandas(visit, "node long, cells array<int>")
+        points.select("node", "embedding").mapInPandas(visit, "node long, cells array<int>, lives int")
         .join(points.select("node", "label", "n"), "node")
-        .select("node", "label", "n", F.posexplode("cells").alias("turn", "cell")),
+        .select("node", "label", "n", "lives", F.posexplode("cells").alias("turn", "cell")),
         "visits",
     )
     # A crowded cell is cut into blocks of those who live there and of those
@@ -222,11 +223,11 @@ def _compared(
     upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
     guests = dealt.select(
-        "node", "label", "cell", "n", F.lit(False).alias("home"), own("guests").alias("guest_block"),
+        "node", "label", "cell", "n", "lives", F.lit(False).alias("home"), own("guests").alias("guest_block"),
         F.explode(upto("homes")).alias("home_block"),
     )
     homes = dealt.where("turn = 0").select(
-        "node", "label", "cell", "n", F.lit(True).alias("home"), F.explode(upto("guests")).alias("guest_block"),
+        "node", "label", "cell", "n", "lives", F.lit(True).alias("home"), F.explode(upto("guests")).alias("guest_block"),
         own("homes").alias("home_block"),
     )
     pairs = guests.union(homes).join(points.select("node", "embedding"), "node")
@@ -240,12 +241,19 @@ def _compared(
         near &= nodes[visitors][:, None] != nodes[residents]
         numbers, place = np.unique(nodes, return_inverse=True)
         a, b = np.nonzero(near)
+        # A visitor may be too far for its neighbour to visit it in turn; that
+        # link is counted here for both.
+        gaps = index.gaps(vectors[residents]) if len(a) else [np.zeros((0, 1))] * 2
+        i, j = np.divmod(group["lives"].to_numpy()[visitors[a]], len(index.words[1]))
+        alone = gaps[0][b, i] + gaps[1][b, j] > index.reach
+        unmet = np.bincount(b[alone], weights[visitors[a[alone]]], len(residents)).astype("i8")
+        missed = unmet > 0
         low, tied = spanning_edges(np.stack([place[visitors[a]], place[residents[b]]], 1), len(numbers))
         linked = near.any(1)
         return pd.DataFrame({
-            "node": np.concatenate([nodes[visitors[linked]], numbers[tied]]),
-            "n_links": np.concatenate([(near @ weights[residents])[linked], np.zeros(len(tied), np.int64)]),
-            "root": np.concatenate([nodes[visitors[linked]], numbers[low]]),
+            "node": np.concatenate([nodes[visitors[linked]], nodes[residents[missed]], numbers[tied]]),
+            "n_links": np.concatenate([(near @ weights[residents])[linked], unmet[missed], np.zeros(len(tied), np.int64)]),
+            "root": np.concatenate([nodes[visitors[linked]], nodes[residents[missed]], numbers[low]]),
         })
 
     return pairs.groupBy("label", "cell", "guest_block", "home_block").applyInPandas(

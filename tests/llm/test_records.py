@@ -123,7 +123,7 @@ def test_windows_give_back_every_turn_once(spark):
             turns.append((conv, turn, role, " ".join(rng.choices(parts, k=rng.randrange(30))), "x"))
     turns += [(50, 0, None, None, ""), (50, 0, "assistant", "", ""), (50, 0, "assistant", "b", ""), (None, None, "assistant", "n", "")]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, window string")
-    windows = chat.windows(table, fresh=60, history=25)
+    windows = chat.windows(table, fresh=240, history=75)
     rows = windows.collect()
     assert max(r.window for r in rows) > 3 and max(r.n_repeated for r in rows) > 1
     assert all(r.text.startswith("<|turn|>system") for r in rows if r.conv_id in (1, 3, 5, 7, 9, 11))
@@ -139,10 +139,10 @@ def test_windows_keep_their_budget(spark):
     # over the budget between short ones; text without blanks.
     sizes = {1: [600] * 12, 2: [30] + [5, 90, 200, 40] * 20, 3: [50, 50, 2000, 50, 1270], 4: [300] * 12}
     turns = [
-        (conv, i, "system" if conv == 2 and not i else ("user", "assistant")[i % 2], ("字" if conv == 4 else f"w{i} ") * n)
+        (conv, i, "system" if conv == 2 and not i else ("user", "assistant")[i % 2], ("字" if conv == 4 else f"w{i} ") * n, n + 1)
         for conv, of in sizes.items() for i, n in enumerate(of)
     ]
-    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, n_tokens int")
     got: dict[int, list] = {}
     for r in chat.windows(table).orderBy("conv_id", "window").collect():
         parts = r.text.split("<|turn|>")[1:]

@@ -84,9 +84,9 @@ def same_groups(a: list, b: list) -> bool:
     return len(set(zip(a, b))) == len(set(a)) == len(set(b))
 
 
-@pytest.mark.parametrize(("max_bits", "group_rows"), [(4, 8192), (4, 60), (2, 20), (0, 8192)])
-def test_links_connect_what_comparing_all_pairs_connects(spark, max_bits, group_rows):
-    rng = random.Random(max_bits + group_rows)
+@pytest.mark.parametrize(("max_bits", "group_variants"), [(4, 1 << 22), (4, 8000), (2, 400), (0, 8192)])
+def test_links_connect_what_comparing_all_pairs_connects(spark, max_bits, group_variants):
+    rng = random.Random(max_bits + group_variants % 97)
     centre, prints = rng.getrandbits(64), set()
     for _ in range(120):
         value = centre
@@ -95,7 +95,7 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, max_bits, group_
         prints |= {value, rng.getrandbits(64)}
     prints = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
     table = spark.createDataFrame([(p,) for p in prints], "simhash long")
-    roots = connected_components(spark, simhash.links(spark, table, max_bits, group_rows))
+    roots = connected_components(spark, simhash.links(spark, table, max_bits, group_variants))
     root = {r.node: r.root for r in roots.collect()}
     assert same_groups([root.get(p, p) for p in prints], components_by_hand(prints, max_bits))
 
