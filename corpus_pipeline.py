@@ -14,15 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicount.llm import bpe, languages, mixing, simhash, substrings
-from epicount.llm.common import spare_name, stored
+from epicount.llm.common import passing_tables, spare_name
 from epicount.sources.tables import read_table
 
 
 def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents whose text is in some language; null texts and texts without a letter go."""
+    """Documents whose text is in some language, each with its language.
+
+    Null texts and texts without a letter go. Where ``lang`` is null it becomes
+    the predicted one.
+    """
     found = spare_name(docs, "found")
     marked = docs.withColumn(found, languages.language(F.col("text"), languages.fitted(docs)))
-    return marked.where(~F.col(found).lang_pred.eqNullSafe(languages.UNKNOWN)).select(docs.columns)
+    known = F.coalesce("lang", F.col(found).lang_pred)
+    return marked.where(~F.col(found).lang_pred.eqNullSafe(languages.UNKNOWN)).select(
+        *[known.alias(c) if c == "lang" else c for c in docs.columns]
+    )
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,8 +52,8 @@ def encoded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.tokenized(docs.select("doc_id", "source", "text"), vocabulary).select(
-        "doc_id", "source", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("restores_text")
+    return bpe.tokenized(docs.select("doc_id", "source", "lang", "text"), vocabulary).select(
+        "doc_id", "source", "lang", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("restores_text")
     )
 
 
@@ -61,7 +68,14 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the stored documents."""
-    docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(spark, stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    return applied(spark, read_table(spark, tables_dir, "documents"), tables_dir)
+
+
+def applied(spark: SparkSession, docs: DataFrame, tables_dir: str = "") -> DataFrame:
+    """Apply all stages to ``docs``; of all tables written on the way only the result stays."""
+    with passing_tables(spark) as keep_result:
+        for name, stage in STAGES[:-1]:
+            with passing_tables(spark) as keep:
+                docs = keep(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        name, stage = STAGES[-1]
+        return keep_result(stage(spark, docs, tables_dir), name.replace(" ", "-"))
