@@ -24,6 +24,7 @@ from epicount.llm.common import spare_name
 from epicount.sources.tables import read_table
 
 PIECE = 128  # bytes read from a zero state in prediction
+TEXTS = 500  # looked at together
 SIDE_BY_SIDE = 2048  # pieces read at a time, which bounds memory
 STATE = 8
 MOST_LANGUAGES = 500  # that one network learns; the most frequent ones
@@ -167,7 +168,7 @@ def language(text: Column, net: Network | None) -> Column:
     """
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
+        for texts in (batch[i : i + TEXTS] for batch in batches for i in range(0, len(batch) or 1, TEXTS)):
             p = probabilities(net, [(t or "").encode("utf-8") for t in texts])
             best = p.argmax(1)
             yield pd.DataFrame({
@@ -176,7 +177,9 @@ def language(text: Column, net: Network | None) -> Column:
 
     known = F.lit(None).cast("struct<lang_pred:string,score:double>")
     if net is not None:
-        known = F.pandas_udf(predict, "lang_pred string, score double")(text)
+        # Marked as not deterministic so that Spark runs it once per row even where
+        # a filter and a result both use it.
+        known = F.pandas_udf(predict, "lang_pred string, score double").asNondeterministic()(text)
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), known).otherwise(
         F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     )
