@@ -17,11 +17,18 @@ def project_measure(df: DataFrame, measure: str | Column, out: str, key: str = "
 def exact_sum(count: str | Column) -> Column:
     """Sum of a BIGINT column as BIGINT; fails where the total does not fit.
 
-    The sum runs in decimals, so neither it nor a partial sum can wrap or
-    overflow, whatever the session's ANSI mode.
+    Three parts of 21, 21 and 22 bits are summed as BIGINTs, none of which can
+    overflow below 2**42 rows, and put together once per group. So no partial
+    sum can wrap, whatever the session's ANSI mode.
     """
     c = F.col(count) if isinstance(count, str) else count
-    return as_bigint(F.sum(c.cast("decimal(19,0)")))
+    part = F.lit((1 << 21) - 1).cast("bigint")
+    low, middle, high = (
+        F.sum(x).cast("decimal(19,0)")
+        for x in (c.bitwiseAND(part), F.shiftright(c, 21).bitwiseAND(part), F.shiftright(c, 42))
+    )
+    step = F.lit(1 << 21).cast("decimal(7,0)")
+    return as_bigint((high * step + middle) * step + low)
 
 
 def as_bigint(total: Column) -> Column:
