@@ -315,14 +315,33 @@ def deaths_in_range_failfast_job(
     )
 
 
-def _matched_rate_rows(lines: DataFrame, pop_lines: DataFrame) -> DataFrame:
-    rows = report_rows(lines)
-    ids = [c for c in ("source_file", "line_no") if c in rows.columns]
-    facts = rows.select(
-        *ids, "date_text", "location", "new_cases_text", "new_deaths_text", "cases_number"
+def _matched_case_sums(rows: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per location with a population: its summed cases and its count of malformed lines.
+
+    Lines are summed first, so only one row per location meets the populations.
+    Columns: location, cases (NULL without a valid line), malformed, population_value.
+    """
+    sums = (
+        rows.where(F.col("location").isNotNull())
+        .groupBy("location")
+        .agg(F.sum("cases_number").alias("cases"), F.count_if(F.col("cases_number").isNull()).alias("malformed"))
     )
-    winners = population_winners_from_lines(pop_lines).select("location", "population_value")
-    return attach_population(facts, winners)
+    return attach_population(sums, winners.select("location", "population_value"))
+
+
+def _skipped_rate_lines(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Matched lines without a readable number of cases or of inhabitants, with the reason.
+
+    The first kind is looked for among suspect lines only. The second is every
+    other line of the locations whose population is no number; where there is
+    no such location, adaptive execution leaves that part out.
+    """
+    suspects = report_rows(_suspect_lines(lines, 2)).where(F.col("cases_number").isNull())
+    bad_cases = suspects.join(winners, "location", "left_semi").withColumn("reason", F.lit("bad_new_cases"))
+    unreadable = winners.where(F.col("population_value").isNull())
+    valid = report_rows(lines).where(F.col("cases_number").isNotNull())
+    bad_population = valid.join(unreadable, "location", "left_semi").withColumn("reason", F.lit("bad_population"))
+    return bad_cases.unionByName(bad_population)
 
 
 def cases_per_million_job(
@@ -334,26 +353,22 @@ def cases_per_million_job(
     quarantine: str | None = None,
     run_id: str | None = None,
 ) -> bool:
-    """Sum of per-line cases per million per location, malformed lines skipped.
+    """Cases per million inhabitants per location, malformed lines skipped.
 
-    Report lines join the winning population line of their location; lines
+    Report lines belong to the winning population line of their location; lines
     without one drop unchecked. A matched line with a malformed new_cases or
     a non-numeric population is skipped and quarantined. Writes sorted
     ``location<TAB>cases_per_million`` lines.
     """
-    good, rejected = split_malformed(
-        _matched_rate_rows(lines, pop_lines),
-        [(F.col("cases_number").isNull(), "bad_new_cases"), (F.col("population_value").isNull(), "bad_population")],
-    )
+    winners = population_winners_from_lines(pop_lines)
     fp = _fingerprint("cases_per_million", run_id)
-    _publish_quarantine(spark, _quarantine_columns(rejected), quarantine, fp)
-    sums = (
-        good.select("location", rate_per("cases_number", "population_value").alias("rate"))
-        .groupBy("location")
-        .agg(F.sum("rate").alias("cases_per_million"))
+    _publish_quarantine(spark, _quarantine_columns(_skipped_rate_lines(lines, winners)), quarantine, fp)
+    sums = _matched_case_sums(report_rows(lines), winners)
+    rates = sums.where(F.col("cases").isNotNull() & F.col("population_value").isNotNull()).select(
+        "location", rate_per("cases", "population_value").alias("cases_per_million")
     )
     return publish_once(
-        spark, output, fp, lambda staging: write_sorted_tsv(sums, staging, "location", "cases_per_million")
+        spark, output, fp, lambda staging: write_sorted_tsv(rates, staging, "location", "cases_per_million")
     )
 
 
@@ -365,21 +380,22 @@ def cases_per_million_failfast_job(
     *,
     run_id: str | None = None,
 ) -> bool:
-    """Cases per million per location, failing on a malformed matched line.
+    """Cases per million per location, failing if any matched line is malformed.
 
     Unmatched lines are never checked. Writes ``(location,value)`` lines.
     """
-    rows = _matched_rate_rows(lines, pop_lines).select(
+    sums = _matched_case_sums(report_rows(lines), population_winners_from_lines(pop_lines))
+    all_valid = F.when(F.col("malformed") == 0, F.col("cases"))
+    rates = sums.select(
         "location",
-        fail_on_null(F.col("cases_number"), "malformed matched line: bad new_cases").alias("cases"),
-        fail_on_null(F.col("population_value"), "matched line with a non-numeric population").alias("pop"),
-    )
-    sums = rows.select("location", rate_per("cases", "pop").alias("rate")).groupBy("location").agg(
-        F.sum("rate").alias("cases_per_million")
+        rate_per(
+            fail_on_null(all_valid, "malformed matched line: bad new_cases"),
+            fail_on_null(F.col("population_value"), "matched line with a non-numeric population"),
+        ).alias("cases_per_million"),
     )
     fp = _fingerprint("cases_per_million_failfast", run_id)
     return publish_once(
-        spark, output, fp, lambda staging: write_tuples(sums, staging, "location", "cases_per_million")
+        spark, output, fp, lambda staging: write_tuples(rates, staging, "location", "cases_per_million")
     )
 
 

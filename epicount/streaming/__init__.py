@@ -17,6 +17,7 @@ from epicount.streaming.jobs import (
     start_cases_per_million,
     start_daily_totals_with_watermark,
     start_deaths_in_range,
+    start_feed_reconciliation,
     start_landing_reports,
     start_quarantine_malformed,
     start_total_cases,
@@ -42,6 +43,7 @@ __all__ = [
     "start_cases_per_million",
     "start_daily_totals_with_watermark",
     "start_deaths_in_range",
+    "start_feed_reconciliation",
     "start_landing_reports",
     "start_quarantine_malformed",
     "start_total_cases",

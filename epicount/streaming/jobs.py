@@ -26,6 +26,7 @@ from epicount.operators import (
     sum_counts,
     validate_date_range,
 )
+from epicount.plans.jobs import report_rows
 from epicount.plans.landing import landing_reports_to_table
 from epicount.plans.rates import rate_rows
 from epicount.streaming.sinks import KeyedUpsert
@@ -42,6 +43,9 @@ UNTIMELY_SCHEMA = (
     "source_file STRING, line_no BIGINT, loaded_at TIMESTAMP, report_date DATE, location STRING, "
     "new_cases BIGINT, new_deaths BIGINT"
 )
+RECONCILIATION_SCHEMA = (
+    "report_date DATE, location STRING, table_cases BIGINT, line_cases BIGINT, difference BIGINT"
+)
 # Reports are revised for up to this many days after their date.
 DEFAULT_ALLOWANCE_DAYS = 40
 
@@ -220,3 +224,32 @@ def start_untimely_rows(
     batch totals of every closed day.
     """
     return _append(_timed_rows(reports, allowance_days).where("not in_time").drop("in_time"), path, checkpoint, trigger)
+
+
+def start_feed_reconciliation(
+    reports: DataFrame, lines: DataFrame, table_dir: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep new cases per day and location of the typed feed and the line feed side by side.
+
+    Both feeds are one stream of counts, each from its feed. A file line counts
+    once however often it lands, and either feed may be any time ahead of the
+    other. The stream therefore remembers the name and number of every line it
+    has counted, and the sums of every day; with long feeds, keep its state in
+    RocksDB (``spark.sql.streaming.stateStore.providerClass``). A feed without a
+    valid row for a day and location has NULL there, and so has the difference.
+    """
+    typed = drop_headers(reports).select(
+        F.lit("table").alias("feed"), "source_file", "line_no", "location",
+        strict_date("report_date").alias("report_date"), count_value("new_cases").alias("cases"),
+    )
+    split = report_rows(lines).select(
+        F.lit("lines").alias("feed"), "source_file", "line_no", "location", "report_date", "cases"
+    )
+    rows = typed.unionByName(split).where("location is not null and report_date is not null and cases is not null")
+    counted = rows.dropDuplicates(["feed", "source_file", "line_no"])
+    sums = counted.groupBy("report_date", "location").agg(
+        *[exact_sum(F.when(F.col("feed") == feed, F.col("cases"))).alias(out)
+          for feed, out in (("table", "table_cases"), ("lines", "line_cases"))]
+    )
+    compared = sums.withColumn("difference", F.col("table_cases") - F.col("line_cases"))
+    return _upsert(compared, table_dir, ["report_date", "location"], RECONCILIATION_SCHEMA, checkpoint, trigger)
