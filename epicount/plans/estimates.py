@@ -53,10 +53,12 @@ def nowcast_daily_cases(reports: DataFrame) -> DataFrame:
     age = F.date_diff(F.max("loaded").over(everything), "report_date")
     aged = cells.select("report_date", "delay", "cases", F.least(age, F.lit(LATEST_DELAY)).alias("age"))
     # What is known at delay k is all that came with a delay of at most k.
+    came = F.col("cases").cast("decimal(19,0)")
     steps = aged.where("age > 0").select(
-        "delay", "cases", F.explode(F.sequence(F.greatest("delay", F.lit(1)), "age")).alias("k")
+        "delay", came.alias("cases"), F.explode(F.sequence(F.greatest("delay", F.lit(1)), "age")).alias("k")
     ).groupBy("k").agg(
-        F.sum("cases").cast("double").alias("then"), F.sum(F.when(F.col("delay") < F.col("k"), F.col("cases"))).alias("before")
+        F.sum("cases").cast("double").alias("then"),
+        F.sum(F.when(F.col("delay") < F.col("k"), F.col("cases"))).cast("double").alias("before"),
     )
     factor = F.when(F.col("before") > 0, F.col("then") / F.col("before")).otherwise(1.0)
     to_come = (

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from epicount.functions import HEADER_LOCATION, count_value, number_value, strict_date, utc_day
 from epicount.operators import drop_headers, exact_sum, exclude_aggregates, exclude_year
 from epicount.plans.sqltext import sql_report_line_rows
-from epicount.sinks import latest_version, publish_version, read_increments, read_latest, read_latest_versioned
+from epicount.sinks import (
+    latest_version, publish_version, read_increments, read_latest, read_latest_versioned, read_versions,
+)
 from epicount.sources import daily_reports, populations, report_fields, report_lines
 from epicount.workspace import list_children, work_dir
 
@@ -104,8 +106,11 @@ def landing_reports_to_table_from_tables(spark: SparkSession, tables_dir: str) -
 
 
 # A merge publishes the new totals and the files it has merged in one step. The
-# totals of the latest version count; the files of all versions are the ledger.
+# totals of the latest version count. The ledger of merged files is spread over
+# versions: one in LEDGER_SPAN lists all files so far, the others only their own,
+# so a merge reads few folders however many there have been.
 TOTALS_STORE_SCHEMA = "location STRING, total_cases BIGINT, source_file STRING, kind STRING"
+LEDGER_SPAN = 32
 
 
 def file_contributions(batch: DataFrame) -> DataFrame:
@@ -142,14 +147,14 @@ def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: st
     Rows count as in :func:`~epicount.plans.totals.total_cases`. Files in the
     ledger are skipped, so merging a batch again after a failure counts
     nothing twice, and within the batch a line landed twice counts once. Only
-    the totals are written anew; the ledger grows by the batch's files. Of two
-    merges at the same time the second to finish fails and can be run again.
-    Returns the version published.
+    the totals are written anew; the ledger grows by the batch's files and is put
+    together every ``LEDGER_SPAN`` merges. Of two merges at the same time the
+    second to finish fails and can be run again. Returns the version published.
     """
     version = latest_version(spark, store_dir) or 0
-    ledger = read_increments(spark, store_dir, TOTALS_STORE_SCHEMA).where(F.col("kind") == F.lit("file"))
+    ledger = merged_files(spark, store_dir, version)
     # A sort-merge join holds for a ledger of any size.
-    fresh = file_contributions(batch).join(ledger.select("source_file").hint("merge"), "source_file", "left_anti")
+    fresh = file_contributions(batch).join(ledger.hint("merge"), "source_file", "left_anti")
     totals = (
         stored_totals(spark, store_dir)
         .unionByName(fresh.where(F.col("location").isNotNull()).select("location", "total_cases"))
@@ -157,13 +162,23 @@ def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: st
         .agg(exact_sum("total_cases").alias("total_cases"))
         .select("location", "total_cases", F.lit(None).cast("string").alias("source_file"), F.lit("total").alias("kind"))
     )
-    files = fresh.where(F.col("location").isNull()).select(
-        "location", "total_cases", "source_file", F.lit("file").alias("kind")
+    files = fresh.where(F.col("location").isNull()).select("source_file")
+    if (version + 1) % LEDGER_SPAN == 0:
+        files = files.unionByName(ledger)
+    entries = files.withColumn("kind", F.lit("file"))
+    publish_version(
+        totals.unionByName(entries, allowMissingColumns=True), store_dir, version + 1, partition_by=("kind",)
     )
-    publish_version(totals.unionByName(files), store_dir, version + 1, partition_by=("kind",))
     return version + 1
 
 
+def merged_files(spark: SparkSession, store_dir: str, version: int) -> DataFrame:
+    """The files (``source_file``) merged up to ``version``, each once."""
+    complete = version - version % LEDGER_SPAN
+    store = read_versions(spark, store_dir, TOTALS_STORE_SCHEMA, max(complete, 1), version)
+    return store.where(F.col("kind") == F.lit("file")).select("source_file")
+
+
 def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current stored totals: location, total_cases."""
     store = read_latest(spark, store_dir, TOTALS_STORE_SCHEMA)

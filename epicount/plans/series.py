@@ -152,6 +152,11 @@ def reporting_gaps_per_location_from_tables(spark: SparkSession, tables_dir: str
     return reporting_gaps_per_location(daily_reports(spark, tables_dir))
 
 
+def _per_day(week: Window) -> Column:
+    """A week's ``daily_cases`` over seven; seven BIGINTs always fit a decimal."""
+    return F.sum(F.col("daily_cases").cast("decimal(19,0)")).over(week).cast("double") / F.lit(7.0)
+
+
 def rolling_7day_average_cases(reports: DataFrame) -> DataFrame:
     """Seven-day rolling average of daily new cases per location.
 
@@ -165,7 +170,7 @@ def rolling_7day_average_cases(reports: DataFrame) -> DataFrame:
         "report_date",
         "location",
         "daily_cases",
-        (F.sum("daily_cases").over(week) / F.lit(7.0)).alias("avg_7d"),
+        _per_day(week).alias("avg_7d"),
     )
 
 
@@ -185,8 +190,8 @@ def growth_7day_per_location(reports: DataFrame) -> DataFrame:
     """
     daily = daily_case_sums(reports).withColumn("_day", F.unix_date("report_date"))
     by_day = Window.partitionBy("location").orderBy("_day")
-    cur = F.sum("daily_cases").over(by_day.rangeBetween(-6, 0)) / F.lit(7.0)
-    prev = F.coalesce(F.sum("daily_cases").over(by_day.rangeBetween(-13, -7)), F.lit(0)) / F.lit(7.0)
+    cur = _per_day(by_day.rangeBetween(-6, 0))
+    prev = F.coalesce(_per_day(by_day.rangeBetween(-13, -7)), F.lit(0.0))
     averaged = daily.select("report_date", "location", cur.alias("avg_7d"), prev.alias("prev_avg_7d"))
     return averaged.withColumn(
         "growth", F.when(F.col("prev_avg_7d") != 0, F.col("avg_7d") / F.col("prev_avg_7d") - F.lit(1.0))

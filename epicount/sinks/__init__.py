@@ -6,6 +6,7 @@ from epicount.sinks.tables import (
     read_increments,
     read_latest,
     read_latest_versioned,
+    read_versions,
 )
 from epicount.sinks.text import (
     tsv_line,
@@ -20,6 +21,7 @@ __all__ = [
     "read_increments",
     "read_latest",
     "read_latest_versioned",
+    "read_versions",
     "tsv_line",
     "tuple_line",
     "write_sorted_tsv",

@@ -89,6 +89,14 @@ def read_latest(
     return reader.parquet(version_path(table_dir, version))
 
 
+def read_versions(spark: SparkSession, table_dir: str, schema: str, first: int, last: int) -> DataFrame:
+    """The rows of the versions from ``first`` to ``last`` together; no other folder is listed."""
+    paths = [version_path(table_dir, n) for n in range(first, last + 1)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table_dir).parquet(*paths).drop("v")
+
+
 def read_increments(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The rows of all versions together; an absent table reads as empty."""
     if latest_version(spark, table_dir) is None:

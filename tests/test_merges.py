@@ -9,7 +9,7 @@ from epicount.functions import utc_day
 from epicount.plans import landing
 from epicount.plans.rates import latest_population_per_location_from_tables
 from epicount.sources import daily_reports
-from tests.helpers import assert_same_rows, lines_df
+from tests.helpers import assert_same_rows, lines_df, reports_df
 
 
 def _load_days(reports):
@@ -31,6 +31,20 @@ def test_merging_batches_twice_counts_each_line_once(spark, odd, tmp_path):
     assert_same_rows(landing.stored_totals(spark, store).toPandas(), expected.toPandas())
 
 
+def test_ledger_is_put_together_and_forgets_no_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LEDGER_SPAN", 3)
+    store = str(tmp_path / "store")
+    rows = [reports_df(spark, [("2020-03-01", "A", str(10**i), "0")]).withColumn("source_file", F.lit(f"{i}.csv")) for i in range(5)]
+    # Every file is merged again after each new one.
+    for i in range(5):
+        for batch in rows[: i + 1]:
+            version = landing.merge_total_cases_batch(spark, batch, store)
+            files = landing.merged_files(spark, store, version)
+            assert sorted(r.source_file for r in files.collect()) == sorted({f"{k}.csv" for k in range(i + (batch is rows[i]))})
+            assert len({path.split("/v=")[1].split("/")[0] for path in files.inputFiles()}) <= 3
+    assert [tuple(r) for r in landing.stored_totals(spark, store).collect()] == [("A", 11111)]
+
+
 def test_stopped_merge_leaves_previous_version(spark, sf0001, tmp_path):
     from epicount.sinks import latest_version
 

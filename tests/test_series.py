@@ -49,6 +49,18 @@ def test_growth_of_the_seven_day_average(spark):
     assert rows[D("2020-03-08")][-1] == pytest.approx(1.0)
 
 
+def test_weekly_averages_of_the_largest_counts(spark):
+    most = 2**63 - 1
+    reports = reports_df(spark, [(f"2020-03-0{day}", "A", str(most), "0") for day in range(1, 8)])
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rolling = series.rolling_7day_average_cases(reports).orderBy("report_date").collect()
+        growth = series.growth_7day_per_location(reports).orderBy("report_date").collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert rolling[-1]["avg_7d"] == growth[-1]["avg_7d"] == pytest.approx(most)
+
+
 def test_doubling_days(spark):
     reports = reports_df(spark, [
         ("2020-03-01", "A", "5", "0"), ("2020-03-04", "A", "1", "0"), ("2020-03-10", "A", "6", "0"),
