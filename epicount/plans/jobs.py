@@ -20,6 +20,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,14 +156,15 @@ def _surely_clean(measure_field: int) -> str:
     return f"^{before}[ \\r]*[+-]?[0-9]{{1,18}}[ \\r]*(,[^\"]*)?\\z"
 
 
-def _suspect_lines(lines: DataFrame, measure_field: int) -> DataFrame:
-    """Lines that might be skipped as malformed: all but the surely clean ones.
+def _suspect_lines(lines: DataFrame, *measure_fields: int) -> DataFrame:
+    """Lines that might be skipped for one of these fields: all but the surely clean ones.
 
-    One pattern test per line in the scan replaces the full split for the
-    (usually few) lines that are clean, so writing the quarantine costs far
+    One pattern test per line and field in the scan replaces the full split for
+    the (usually many) lines that are clean, so writing the quarantine costs far
     less than a second full parse.
     """
-    return lines.where(~F.col("line").rlike(_surely_clean(measure_field)))
+    clean = [F.col("line").rlike(_surely_clean(field)) for field in measure_fields]
+    return lines.where(~reduce(Column.__and__, clean))
 
 
 def _quarantine_columns(rejected: DataFrame) -> DataFrame:
@@ -399,6 +401,19 @@ def cases_per_million_failfast_job(
     )
 
 
+def _skipped_for_columns(lines: DataFrame, winners: DataFrame, checks: dict) -> DataFrame:
+    """Lines that :func:`location_report_job` skips, with the column that lacks them and the reason.
+
+    Only suspect lines are parsed and only those without a readable number meet
+    the populations, so the feed itself is not shuffled.
+    """
+    by_column = {"total_cases": checks["total_cases"], "total_deaths": checks["deaths_in_range"]}
+    counts = _skips(report_rows(_suspect_lines(lines, 2, 3)), "column", by_column)
+    rates = _skipped_rate_lines(lines, winners).withColumn("column", F.lit("cases_per_million"))
+    kept = ["column", "source_file", "line_no", *_SKIPPED_TEXTS]
+    return counts.select(kept).unionByName(rates.select(kept))
+
+
 def location_report_job(
     spark: SparkSession,
     reports_path: str,
@@ -423,23 +438,15 @@ def location_report_job(
     for path in (output, quarantine):
         if path is not None and path_exists(spark, path):
             raise FileExistsError(f"output path already exists: {path}")
-    rows = report_rows(read_text_lines(spark, reports_path, line_numbers=quarantine is not None))
+    lines = read_text_lines(spark, reports_path, line_numbers=quarantine is not None)
     winners = population_winners_from_lines(
         read_text_lines(spark, populations_path).select(F.struct("source_file", "line_no").alias("seq"), "line")
     )
     if quarantine is not None:
-        matched = rows.join(winners.withColumn("_matched", F.lit(True)), "location", "left")
-        checks = {
-            "total_cases": checks["total_cases"],
-            "total_deaths": checks["deaths_in_range"],
-            "cases_per_million": (
-                F.col("_matched").isNotNull(),
-                [(F.col("cases_number").isNull(), "bad_new_cases"), (F.col("population_value").isNull(), "bad_population")],
-            ),
-        }
-        skips = _skips(matched, "column", checks).select("column", "source_file", "line_no", *_SKIPPED_TEXTS)
+        skips = _skipped_for_columns(lines, winners, checks)
         publish_once(spark, quarantine, None, lambda staging: skips.write.parquet(staging))
-    counted, in_range = (taken for taken, _ in _counting_checks(start, end).values())
+    rows = report_rows(lines)
+    counted, in_range = (taken for taken, _ in checks.values())
     sums = (
         rows.where(F.col("location").isNotNull())
         .groupBy("location")
