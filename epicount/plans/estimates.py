@@ -24,6 +24,7 @@ from epicount.sources import daily_reports
 LATEST_DELAY = 40  # days after which a date counts as complete
 SERIAL_DAYS = 20  # longest time between two infections
 SHORTEST_PERIOD = 7  # reported dates of a trend period
+SERIES_AT_ONCE = 500  # cut together
 PERIOD_COST = 3.0
 HORIZON = 7  # days forecast
 
@@ -168,68 +169,98 @@ def reconciled_cumulative_cases_from_tables(spark: SparkSession, tables_dir: str
     return reconciled_cumulative_cases(daily_reports(spark, tables_dir))
 
 
-def trend_periods(day: np.ndarray, y: np.ndarray) -> list[tuple[int, int, float | None]]:
-    """First and last place and slope of each period of the cheapest cut.
+def _slope_and_residuals(m, sx, sv, sxx, sxv, svv) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes and squared residuals of straight lines, from the sums over their ``m`` points."""
+    spread, shared = sxx - sx * sx / m, sxv - sx * sv / m
+    slope = np.divide(shared, spread, out=np.zeros(spread.shape), where=spread > 0)
+    return slope, np.maximum(svv - sv * sv / m - slope * shared, 0)
+
+
+def trend_periods_of_all(days: list[np.ndarray], ys: list[np.ndarray]) -> list[list[tuple[int, int, float | None]]]:
+    """For each series, first and last place and slope of each period of the cheapest cut.
 
     A period costs ``PERIOD_COST`` plus the squared residuals of its straight
     line. Cuts are compared from the last date backwards, so that of equally
     cheap ones the one with fewer periods and then earlier changes is found.
+    All series are cut together: they end in the same column, the longest first.
     """
-    n, t = len(y), day - day[0]
-
-    def lines(i: int, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Residuals and slopes of the lines from place i to each of ``ends``."""
-        x, v = (t[i:] - t[i]).astype(float), y[i:] - y[i]
-        m, at = ends - i + 1, ends - i
-        sx, sv, sxx, sxv, svv = (np.cumsum(q)[at] for q in (x, v, x * x, x * v, v * v))
-        spread, shared = sxx - sx * sx / m, sxv - sx * sv / m
-        slope = np.divide(shared, spread, out=np.zeros(len(m)), where=spread > 0)
-        return np.maximum(svv - sv * sv / m - slope * shared, 0), slope
-
-    cost, periods, to, slopes = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int), np.zeros(n + 1)
-    cost[n] = 0
-    shortest = min(SHORTEST_PERIOD, n)
-    for i in range(n - shortest, -1, -1):
-        ends = np.arange(i + shortest - 1, n)
-        if n < 2 * SHORTEST_PERIOD:
-            ends = ends[-1:]
-        left, slope = lines(i, ends)
-        total = PERIOD_COST + left + cost[ends + 1]
-        cheapest = np.flatnonzero(total <= total.min() + 1e-9)
-        best = cheapest[np.argmin(periods[ends[cheapest] + 1])]
-        cost[i], periods[i], to[i], slopes[i] = total[best], periods[ends[best] + 1] + 1, ends[best], slope[best]
-    found, i = [], 0
-    while i < n:
-        found.append((i, int(to[i]), float(slopes[i]) if to[i] > i else None))
-        i = int(to[i]) + 1
+    order = sorted(range(len(ys)), key=lambda k: -len(ys[k]))
+    lengths = np.array([len(ys[k]) for k in order])
+    m, n = len(order), int(lengths[0])
+    t, y = np.zeros((m, n)), np.zeros((m, n))
+    for row, k in enumerate(order):
+        t[row, n - lengths[row] :], y[row, n - lengths[row] :] = days[k] - days[k][0], ys[k]
+    cost, periods = np.full((m, n + 1), np.inf), np.zeros((m, n + 1), int)
+    to, slopes = np.full((m, n + 1), n - 1), np.zeros((m, n + 1))
+    cost[:, n] = 0
+    for i in range(n - 1, -1, -1):
+        # Series too short to be cut need the line over all their dates only.
+        whole = np.flatnonzero((lengths == n - i) & (lengths < 2 * SHORTEST_PERIOD))
+        if len(whole):
+            x, v = t[whole, i:] - t[whole, i : i + 1], y[whole, i:] - y[whole, i : i + 1]
+            slopes[whole, i], _ = _slope_and_residuals(n - i, *(q.sum(1) for q in (x, v, x * x, x * v, v * v)))
+        r = np.count_nonzero(lengths >= max(n - i, 2 * SHORTEST_PERIOD))
+        if n - i < SHORTEST_PERIOD or not r:
+            continue
+        x, v = t[:r, i:] - t[:r, i : i + 1], y[:r, i:] - y[:r, i : i + 1]
+        sums = (np.cumsum(q, axis=1)[:, SHORTEST_PERIOD - 1 :] for q in (x, v, x * x, x * v, v * v))
+        slope, left = _slope_and_residuals(np.arange(SHORTEST_PERIOD, n - i + 1), *sums)
+        after = slice(i + SHORTEST_PERIOD, n + 1)
+        total = PERIOD_COST + left + cost[:r, after]
+        cheapest = total <= total.min(axis=1, keepdims=True) + 1e-9
+        best = np.where(cheapest, periods[:r, after], n + 1).argmin(axis=1)
+        rows = np.arange(r)
+        cost[:r, i], slopes[:r, i] = total[rows, best], slope[rows, best]
+        to[:r, i] = best + i + SHORTEST_PERIOD - 1
+        periods[:r, i] = periods[rows, to[:r, i] + 1] + 1
+    found: list = [None] * m
+    for row, k in enumerate(order):
+        first = i = n - int(lengths[row])
+        found[k] = []
+        while i < n:
+            j = int(to[row, i])
+            found[k].append((i - first, j - first, float(slopes[row, i]) if j > i else None))
+            i = j + 1
     return found
 
 
+def trend_periods(day: np.ndarray, y: np.ndarray) -> list[tuple[int, int, float | None]]:
+    """:func:`trend_periods_of_all` for a single series."""
+    return trend_periods_of_all([day], [y])[0]
+
+
 def trend_changes_per_location(reports: DataFrame) -> DataFrame:
     """Each location's history cut into periods of steady growth or decline.
 
-    Fits straight lines to ln(1 + daily cases) over the reported dates.
-    Columns: location, start_date, end_date, growth_factor (per day; NULL for a
-    single date).
+    Fits straight lines to ln(1 + daily cases) over the reported dates, for
+    some hundred locations at a time. Columns: location, start_date, end_date,
+    growth_factor (per day; NULL for a single date).
     """
-    daily = daily_case_sums(reports).select(
-        "location", "report_date", F.log1p(F.greatest("daily_cases", F.lit(0)).cast("double")).alias("y")
+    y = F.log1p(F.greatest("daily_cases", F.lit(0)).cast("double"))
+    series = daily_case_sums(reports).groupBy("location").agg(
+        F.array_sort(F.collect_list(F.struct(F.unix_date("report_date").alias("day"), y.alias("y")))).alias("s")
     )
 
-    def cut(days: pd.DataFrame) -> pd.DataFrame:
-        days = days.sort_values("report_date")
-        dates = days["report_date"].to_numpy()
-        day = dates.astype("datetime64[D]").astype(np.int64)
-        found = trend_periods(day, days["y"].to_numpy())
-        return pd.DataFrame({
-            "location": days["location"].iloc[0],
-            "start_date": [dates[i] for i, _, _ in found],
-            "end_date": [dates[j] for _, j, _ in found],
-            "growth_factor": [None if slope is None else math.exp(slope) for _, _, slope in found],
-        })
-
-    return daily.groupBy("location").applyInPandas(
-        cut, "location string, start_date date, end_date date, growth_factor double"
+    def cut(batches):
+        for batch in batches:
+            for i in range(0, len(batch), SERIES_AT_ONCE):
+                some = batch.iloc[i : i + SERIES_AT_ONCE]
+                days = some["days"].tolist()
+                yield pd.DataFrame(
+                    [
+                        (place, of[first], of[last], None if slope is None else math.exp(slope))
+                        for place, of, found in zip(some["location"], days, trend_periods_of_all(days, some["ys"].tolist()))
+                        for first, last, slope in found
+                    ],
+                    columns=["location", "start", "end", "growth_factor"],
+                )
+
+    found = series.select("location", F.col("s.day").alias("days"), F.col("s.y").alias("ys")).mapInPandas(
+        cut, "location string, start int, end int, growth_factor double"
+    )
+    return found.select(
+        "location", F.date_from_unix_date("start").alias("start_date"), F.date_from_unix_date("end").alias("end_date"),
+        "growth_factor",
     )
 
 

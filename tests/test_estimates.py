@@ -180,3 +180,10 @@ def test_forecasts_beat_the_median_and_ignore_the_future(spark, folder):
     past = daily_reports(spark, folder).where(F.col("report_date") <= "2020-04-07")
     again = estimates.forecast_daily_cases(past).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, rows))
+
+
+def test_series_cut_together_are_cut_as_alone():
+    rng = np.random.default_rng(4)
+    days = [np.sort(rng.choice(100, n, replace=False)) for n in (1, 40, 6, 13, 100, 14, 7)]
+    ys = [rng.poisson(3, len(d)).cumsum() / 9 for d in days]
+    assert estimates.trend_periods_of_all(days, ys) == [estimates.trend_periods(*one) for one in zip(days, ys)]
