@@ -105,10 +105,10 @@ def landing_reports_to_table_from_tables(spark: SparkSession, tables_dir: str) -
     return landing_reports_to_table(spark, lines, table)
 
 
-# A merge publishes the new totals and the files it has merged in one step. The
-# totals of the latest version count. The ledger of merged files is spread over
-# versions: one in LEDGER_SPAN lists all files so far, the others only their own,
-# so a merge reads few folders however many there have been.
+# A merge publishes what it adds to the totals and the files it has merged in one
+# step. Both are spread over versions: one in LEDGER_SPAN holds the totals and all
+# files so far, the others only what their own batch adds. So a merge writes no
+# more than its batch, and readers see few folders however many there have been.
 TOTALS_STORE_SCHEMA = "location STRING, total_cases BIGINT, source_file STRING, kind STRING"
 LEDGER_SPAN = 32
 
@@ -146,25 +146,21 @@ def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: st
 
     Rows count as in :func:`~epicount.plans.totals.total_cases`. Files in the
     ledger are skipped, so merging a batch again after a failure counts
-    nothing twice, and within the batch a line landed twice counts once. Only
-    the totals are written anew; the ledger grows by the batch's files and is put
-    together every ``LEDGER_SPAN`` merges. Of two merges at the same time the
+    nothing twice, and within the batch a line landed twice counts once. The
+    batch's own sums and files are added to the store, which is put together every
+    ``LEDGER_SPAN`` merges. Of two merges at the same time the
     second to finish fails and can be run again. Returns the version published.
     """
     version = latest_version(spark, store_dir) or 0
     ledger = merged_files(spark, store_dir, version)
     # A sort-merge join holds for a ledger of any size.
     fresh = file_contributions(batch).join(ledger.hint("merge"), "source_file", "left_anti")
-    totals = (
-        stored_totals(spark, store_dir)
-        .unionByName(fresh.where(F.col("location").isNotNull()).select("location", "total_cases"))
-        .groupBy("location")
-        .agg(exact_sum("total_cases").alias("total_cases"))
-        .select("location", "total_cases", F.lit(None).cast("string").alias("source_file"), F.lit("total").alias("kind"))
-    )
+    added = fresh.where(F.col("location").isNotNull()).select("location", "total_cases")
     files = fresh.where(F.col("location").isNull()).select("source_file")
     if (version + 1) % LEDGER_SPAN == 0:
+        added = _stored_sums(spark, store_dir, version).unionByName(added)
         files = files.unionByName(ledger)
+    totals = _total_per_location(added).withColumn("kind", F.lit("total"))
     entries = files.withColumn("kind", F.lit("file"))
     publish_version(
         totals.unionByName(entries, allowMissingColumns=True), store_dir, version + 1, partition_by=("kind",)
@@ -172,17 +168,28 @@ def merge_total_cases_batch(spark: SparkSession, batch: DataFrame, store_dir: st
     return version + 1
 
 
-def merged_files(spark: SparkSession, store_dir: str, version: int) -> DataFrame:
-    """The files (``source_file``) merged up to ``version``, each once."""
+def _total_per_location(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("location").agg(exact_sum("total_cases").alias("total_cases"))
+
+
+def _store_since_put_together(spark: SparkSession, store_dir: str, version: int, kind: str) -> DataFrame:
     complete = version - version % LEDGER_SPAN
     store = read_versions(spark, store_dir, TOTALS_STORE_SCHEMA, max(complete, 1), version)
-    return store.where(F.col("kind") == F.lit("file")).select("source_file")
+    return store.where(F.col("kind") == F.lit(kind))
+
+
+def _stored_sums(spark: SparkSession, store_dir: str, version: int) -> DataFrame:
+    return _store_since_put_together(spark, store_dir, version, "total").select("location", "total_cases")
+
+
+def merged_files(spark: SparkSession, store_dir: str, version: int) -> DataFrame:
+    """The files (``source_file``) merged up to ``version``, each once."""
+    return _store_since_put_together(spark, store_dir, version, "file").select("source_file")
 
 
 def stored_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     """The current stored totals: location, total_cases."""
-    store = read_latest(spark, store_dir, TOTALS_STORE_SCHEMA)
-    return store.where(F.col("kind") == F.lit("total")).select("location", "total_cases")
+    return _total_per_location(_stored_sums(spark, store_dir, latest_version(spark, store_dir) or 0))
 
 
 def replay_load_days(spark: SparkSession, reports: DataFrame, store_dir: str, retry_first: bool = False) -> None:

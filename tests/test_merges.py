@@ -93,3 +93,14 @@ def test_landing_appends_only_new_lines(spark, tmp_path):
     ]
     written = {v.name: sum(1 for _ in v.glob("*/*.parquet")) for v in (tmp_path / "landed").glob("v=*")}
     assert written == {"v=0000000001": 1, "v=0000000002": 0, "v=0000000003": 1, "v=0000000004": 1}
+
+
+def test_a_merge_writes_only_what_its_batch_adds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "LEDGER_SPAN", 4)
+    store = str(tmp_path / "store")
+    for i, place in enumerate("ABCDE"):
+        rows = reports_df(spark, [("2020-03-01", place, "1", "0")]).withColumn("source_file", F.lit(f"{i}.csv"))
+        landing.merge_total_cases_batch(spark, rows, store)
+    written = [spark.read.parquet(str(v / "kind=total")).count() for v in sorted((tmp_path / "store").glob("v=*"))]
+    assert written == [1, 1, 1, 4, 1]
+    assert sorted(map(tuple, landing.stored_totals(spark, store).collect())) == [(p, 1) for p in "ABCDE"]
