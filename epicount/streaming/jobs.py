@@ -29,6 +29,7 @@ from epicount.operators import (
 from epicount.plans.jobs import report_rows
 from epicount.plans.landing import landing_reports_to_table
 from epicount.plans.rates import rate_rows
+from epicount.sinks import publish_version, read_latest, read_versions
 from epicount.streaming.sinks import KeyedUpsert
 
 TOTAL_CASES_SCHEMA = "location STRING, total_cases BIGINT"
@@ -46,6 +47,9 @@ UNTIMELY_SCHEMA = (
 RECONCILIATION_SCHEMA = (
     "report_date DATE, location STRING, table_cases BIGINT, line_cases BIGINT, difference BIGINT"
 )
+COUNTED_LINES_SCHEMA = (
+    "feed STRING, source_file STRING, line_no BIGINT, location STRING, report_date DATE, cases BIGINT"
+)
 # Reports are revised for up to this many days after their date.
 DEFAULT_ALLOWANCE_DAYS = 40
 
@@ -233,10 +237,10 @@ def start_feed_reconciliation(
 
     Both feeds are one stream of counts, each from its feed. A file line counts
     once however often it lands, and either feed may be any time ahead of the
-    other. The stream therefore remembers the name and number of every line it
-    has counted, and the sums of every day; with long feeds, keep its state in
-    RocksDB (``spark.sql.streaming.stateStore.providerClass``). A feed without a
-    valid row for a day and location has NULL there, and so has the difference.
+    other. Counted lines are kept as a table of their own in ``table_dir``, which
+    each micro-batch is compared with as a whole, so the stream holds no state and
+    its work follows the new lines. A feed without a valid row for a day and
+    location has NULL there, and so has the difference.
     """
     typed = drop_headers(reports).select(
         F.lit("table").alias("feed"), "source_file", "line_no", "location",
@@ -246,10 +250,37 @@ def start_feed_reconciliation(
         F.lit("lines").alias("feed"), "source_file", "line_no", "location", "report_date", "cases"
     )
     rows = typed.unionByName(split).where("location is not null and report_date is not null and cases is not null")
-    counted = rows.dropDuplicates(["feed", "source_file", "line_no"])
-    sums = counted.groupBy("report_date", "location").agg(
-        *[exact_sum(F.when(F.col("feed") == feed, F.col("cases"))).alias(out)
-          for feed, out in (("table", "table_cases"), ("lines", "line_cases"))]
+    return (
+        rows.writeStream.foreachBatch(lambda batch, batch_id: _compare_new_lines(batch, batch_id, table_dir))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or _AVAILABLE_NOW))
+        .start()
+    )
+
+
+def _compare_new_lines(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Add the lines of a micro-batch that are new to the compared sums.
+
+    Both the counted lines and the sums get version ``batch_id + 1``, made from
+    earlier versions alone: a replayed micro-batch leaves what it has published
+    and does the rest.
+    """
+    spark, version, line = batch.sparkSession, batch_id + 1, ["feed", "source_file", "line_no"]
+    writer = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    counted = f"{table_dir.rstrip('/')}/counted"
+    known = read_versions(spark, counted, COUNTED_LINES_SCHEMA, 1, batch_id).select(line)
+    # Only files that land again have known lines.
+    landed_again = known.join(batch.select(line[:2]).distinct(), line[:2], "left_semi")
+    new = batch.dropDuplicates(line).join(landed_again, line, "left_anti")
+    path = publish_version(new, counted, version, writer=writer)
+    added = spark.read.schema(COUNTED_LINES_SCHEMA).parquet(path)
+    sides = {"table": "table_cases", "lines": "line_cases"}
+    counts = added.select(
+        "report_date", "location", *[F.when(F.col("feed") == feed, F.col("cases")).alias(out) for feed, out in sides.items()]
+    )
+    before = read_latest(spark, table_dir, RECONCILIATION_SCHEMA, before=version).drop("difference")
+    sums = before.unionByName(counts).groupBy("report_date", "location").agg(
+        *[exact_sum(out).alias(out) for out in sides.values()]
     )
     compared = sums.withColumn("difference", F.col("table_cases") - F.col("line_cases"))
-    return _upsert(compared, table_dir, ["report_date", "location"], RECONCILIATION_SCHEMA, checkpoint, trigger)
+    publish_version(compared, table_dir, version, writer=writer)
