@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,15 +108,47 @@ def repeated_report_keys_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return repeated_report_keys(daily_reports(spark, tables_dir))
 
 
+def _line_block() -> Column:
+    """The block of 64 neighbouring line numbers that a line belongs to."""
+    return F.shiftright("line_no", 6)
+
+
+def _line_bit() -> Column:
+    """The line's own bit among those of its block; lines without a number share one."""
+    place = F.coalesce(F.col("line_no").bitwiseAND(F.lit(63)), F.lit(0)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+
+def files_with_repeated_lines(reports: DataFrame) -> DataFrame:
+    """The files (``source_file``) with a line number on more than one row, each once.
+
+    Lines are counted and marked in blocks of 64, so neighbouring lines are
+    put together inside their task and hardly anything is shuffled.
+    """
+    blocks = reports.groupBy("source_file", _line_block().alias("_block")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.bit_or(_line_bit()).alias("_lines")
+    )
+    return blocks.where(F.col("_rows") > F.bit_count("_lines")).select("source_file").distinct()
+
+
+def split_by_repeated_lines(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of files whose lines all differ in number, and rows of the other files."""
+    # One name per file that landed twice goes to every task.
+    repeated = F.broadcast(files_with_repeated_lines(reports).withColumnRenamed("source_file", "_file"))
+    same_file = F.col("source_file").eqNullSafe(F.col("_file"))
+    return reports.join(repeated, same_file, "left_anti"), reports.join(repeated, same_file, "left_semi")
+
+
 def dedupe_relanded_rows(reports: DataFrame) -> DataFrame:
     """One row per (source_file, line_no): copies of re-landed lines go.
 
     Copies are identical in every column, so any one of them may stay. Rows
     with the same content at another file or line are separate reports and
-    all stay. Headers are kept. Comparing whole rows needs hashing only, no
-    sort, and drops copies before the shuffle.
+    all stay. Headers are kept. Only files that hold a line number twice are
+    compared row by row; the rows of all others stay where they are.
     """
-    return reports.select(*REPORT_COLUMNS).distinct()
+    single, repeated = split_by_repeated_lines(reports.select(*REPORT_COLUMNS))
+    return single.unionByName(repeated.distinct())
 
 
 def dedupe_relanded_rows_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
