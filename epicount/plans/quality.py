@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epicount.functions import count_value, has_label, strict_date, utc_day
+from epicount.functions import count_value, has_label, is_header, strict_date, utc_day
 from epicount.operators import defect_flags, drop_headers, exact_sum, latest_population, quarantine_reports
 from epicount.plans.sqltext import NOT_HEADER, sql_count, sql_date, sql_has_label, sql_winners
 from epicount.sinks import publish_version, read_latest
@@ -188,32 +188,38 @@ def source_file_quality(reports: DataFrame) -> DataFrame:
     n_lines and n_bad_lines count distinct non-header line numbers; a line
     is bad with an unreadable date, a NULL or blank location, or a malformed
     new_cases or new_deaths. n_landings is the most rows sharing one line
-    number (headers included). The first stage groups by (file, line), so a
-    file holding a large share of the rows is spread over many tasks; the
-    second stage sees one row per line, combined map-side per file.
+    number (headers included). Lines are marked by a bit in blocks of 64, so a
+    task holds one entry per block and a file with a large share of the rows is
+    spread over many tasks; rows per line are counted only in files that hold
+    a line number twice.
     Columns: source_file, loaded_at, n_lines, n_bad_lines, n_landings.
     """
-    flagged = defect_flags(reports).select(
+    bad = F.col("bad_date") | F.col("bad_location") | F.col("bad_new_cases") | F.col("bad_new_deaths")
+    data_line = ~is_header("location")
+    marked = defect_flags(reports).select(
         "source_file",
-        "line_no",
         "loaded_at",
-        F.col("location").eqNullSafe(F.lit("location")).alias("_header"),
-        (F.col("bad_date") | F.col("bad_location") | F.col("bad_new_cases") | F.col("bad_new_deaths")).alias(
-            "_bad"
-        ),
+        _line_block().alias("_block"),
+        F.when(data_line, _line_bit()).alias("_data"),
+        F.when(bad, _line_bit()).alias("_bad"),
     )
-    per_line = flagged.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"),
+    per_block = marked.groupBy("source_file", "_block").agg(
         F.max("loaded_at").alias("loaded_at"),
-        F.bool_and("_header").alias("_header"),
-        F.bool_or("_bad").alias("_bad"),
+        F.coalesce(F.bit_or("_data"), F.lit(0)).alias("_data"),
+        F.coalesce(F.bit_or("_bad"), F.lit(0)).alias("_bad"),
     )
-    data_line = ~F.col("_header")
-    return per_line.groupBy("source_file").agg(
+    per_file = per_block.groupBy("source_file").agg(
         F.max("loaded_at").alias("loaded_at"),
-        F.count(F.when(data_line, F.lit(1))).alias("n_lines"),
-        F.count(F.when(data_line & F.col("_bad"), F.lit(1))).alias("n_bad_lines"),
-        F.max("_copies").alias("n_landings"),
+        F.sum(F.bit_count("_data")).alias("n_lines"),
+        F.sum(F.bit_count(F.col("_data").bitwiseAND(F.col("_bad")))).alias("n_bad_lines"),
+    )
+    _, repeated = split_by_repeated_lines(reports.select("source_file", "line_no"))
+    landings = (
+        repeated.groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(F.col("source_file").alias("_file")).agg(F.max("_copies").alias("_landings"))
+    )
+    return per_file.join(landings, F.col("source_file").eqNullSafe(F.col("_file")), "left").select(
+        "source_file", "loaded_at", "n_lines", "n_bad_lines", F.coalesce("_landings", F.lit(1)).alias("n_landings")
     )
 
 

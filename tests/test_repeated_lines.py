@@ -27,3 +27,9 @@ def test_rows_of_files_landed_once_are_not_shuffled(spark):
     assert single.count() == 199
     assert "hashpartitioning(source_file" in _formatted(deduplicated)
     assert "LeftAnti" in _formatted(single) and "SortMergeJoin" not in _formatted(single)
+
+
+def test_file_quality_counts_lines_and_landings_across_blocks(spark):
+    reports = landed(spark, ("once", range(1, 200)), ("thrice", [63, 64, 64, 64, 65]), ("no-numbers", [None, None]))
+    got = {r.source_file: (r.n_lines, r.n_bad_lines, r.n_landings) for r in quality.source_file_quality(reports).collect()}
+    assert got == {"once": (199, 0, 1), "thrice": (3, 0, 3), "no-numbers": (1, 0, 2)}
