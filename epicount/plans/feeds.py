@@ -54,19 +54,21 @@ def one_row_per_place_and_day(rows: DataFrame) -> DataFrame:
 
     Spellings that differ in case, outer white space or Unicode form are one
     place, named by the spelling with the most rows (then the first in byte
-    order). Rows are summed per spelling and day before names are compared. A
+    order). Rows are summed per spelling and day before names are compared, and
+    dealt by name once for all that follows. A
     sum is NULL where no row has a valid count; running sums take it as 0.
     """
     daily = rows.groupBy("location", "report_date").agg(
-        exact_sum("cases").alias("cases"), exact_sum("deaths").alias("deaths"), F.count(F.lit(1)).alias("n_rows")
+        exact_sum("cases").alias("cases"), exact_sum("deaths").alias("deaths")
     )
-    spellings = daily.groupBy("location").agg(F.sum("n_rows").alias("n_rows"))
+    spellings = rows.groupBy("location").agg(F.count(F.lit(1)).alias("n_rows"))
     same_place = Window.partitionBy("place").orderBy(F.desc("n_rows"), "location")
     names = spellings.withColumn("place", normalized_name("location")).select(
         "location", F.first("location").over(same_place).alias("name")
     )
     merged = (
         daily.join(names, "location")
+        .repartition("name")
         .groupBy("name", "report_date")
         .agg(exact_sum("cases").alias("new_cases"), exact_sum("deaths").alias("new_deaths"))
     )
