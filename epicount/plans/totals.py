@@ -168,7 +168,8 @@ def deaths_for_requested_ranges(requests: DataFrame, reports: DataFrame) -> Data
     Report rows are first reduced to one row per (date, location) with a
     map-side combine. Each valid request is expanded into its days (at most
     the hundred days the range rules allow) and equi-joined on the date, so
-    the range join never pairs a request with rows outside its days.
+    the range join never pairs a request with rows outside its days. Sums are
+    dealt by location before, so a task holds the totals of its own places only.
     Columns: request_id, location, total_deaths.
     """
     valid = requests.where(range_rule_violation("start_date", "end_date").isNull())
@@ -189,7 +190,7 @@ def deaths_for_requested_ranges(requests: DataFrame, reports: DataFrame) -> Data
         .agg(exact_sum("_d").alias("_deaths"))
     )
     return (
-        days.join(daily, "report_date")
+        days.join(daily.repartition("location"), "report_date")
         .groupBy("request_id", "location")
         .agg(exact_sum("_deaths").alias("total_deaths"))
     )
