@@ -205,7 +205,8 @@ def requested_deaths_then_and_now(requests: DataFrame, reports: DataFrame) -> Da
     """Deaths of every valid range request as known when it was made, and now.
 
     Report rows are first summed per (date, location, load time); each request
-    then meets only the sums of its own days. Columns: request_id, location,
+    then meets only the sums of its own days, dealt by location so that a task
+    holds the totals of its own places only. Columns: request_id, location,
     deaths_then (rows loaded until the request was made), deaths_now, revision
     (what later reports added).
     """
@@ -224,7 +225,7 @@ def requested_deaths_then_and_now(requests: DataFrame, reports: DataFrame) -> Da
     )
     known = F.when(F.col("loaded_at") <= F.col("requested_at"), F.col("_deaths"))
     sums = (
-        days.join(loads, "report_date")
+        days.join(loads.repartition("location"), "report_date")
         .groupBy("request_id", "location")
         .agg(
             F.coalesce(exact_sum(known), F.lit(0).cast("bigint")).alias("deaths_then"),
